@@ -12,7 +12,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ingestlens.operators import counts
+from ingestlens.operators import counts, growth, headline, volume
 from ingestlens.sources.tables import read_table
 
 # Report time of the standard runs; every clock-dependent report takes it as
@@ -80,3 +80,54 @@ def type_started_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def type_started_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.type_counts(_t(spark, data_dir, "tasks"), _t(spark, data_dir, "dict_codes"), "hour",
                               time_col="task_start_time")
+
+
+# --- volume -------------------------------------------------------------------
+
+def volume_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return volume.history_rollup(_t(spark, data_dir, "tasks"))
+
+
+def month_over_month_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return volume.month_over_month(_t(spark, data_dir, "tasks"))
+
+
+def volume_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return volume.moving_average(_t(spark, data_dir, "tasks"))
+
+
+def cumulative_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return volume.cumulative_by_day(_t(spark, data_dir, "tasks"))
+
+
+def volume_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return volume.anomaly_days(_t(spark, data_dir, "tasks"))
+
+
+# --- customers ----------------------------------------------------------------
+
+GROWTH_DAY = date(2026, 12, 24)
+
+
+def new_customers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.new_customers(_t(spark, data_dir, "registrations"), "day")
+
+
+def new_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.new_customers(_t(spark, data_dir, "registrations"), "mon")
+
+
+def new_customers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.new_customers(_t(spark, data_dir, "registrations"), "year")
+
+
+def cumulative_customers(spark: SparkSession, data_dir: str, day: date = GROWTH_DAY) -> DataFrame:
+    return growth.cumulative_customers(_t(spark, data_dir, "registrations"), day)
+
+
+def customer_growth_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.growth_series(_t(spark, data_dir, "registrations"))
+
+
+def customer_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.segment_cube(_t(spark, data_dir, "registrations"))
