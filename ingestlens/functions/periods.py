@@ -102,9 +102,12 @@ def key_bounds(time_type: str | Column, key: str | Column) -> tuple[Column, Colu
     comparing keys.
     """
     tt, k = _c(time_type), _c(key)
-    day = F.to_timestamp_ntz(F.try_to_timestamp(k, F.lit("yyyy-MM-dd")))
-    mon = F.to_timestamp_ntz(F.try_to_timestamp(k, F.lit("yyyy-MM")))
-    hour = F.to_timestamp_ntz(F.try_to_timestamp(k, F.lit("yyyy-MM-dd HH")))
+    # Parsed without the session time zone: dates, then whole hours added.
+    day_date = F.try_to_date(F.substring(k, 1, 10), "yyyy-MM-dd")
+    day = day_date.cast("timestamp_ntz")
+    mon = F.try_to_date(F.concat(F.substring(k, 1, 7), F.lit("-01")), "yyyy-MM-dd").cast("timestamp_ntz")
+    hour_of_day = F.substring(k, 12, 2).try_cast("int")
+    hour = day + F.make_dt_interval(F.lit(0), hour_of_day, F.lit(0), F.lit(0))
     wy = F.substring(k, 1, 4).try_cast("int")
     ww = F.substring(k, 5, 3).try_cast("int")
     jan1 = F.make_timestamp_ntz(wy, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))

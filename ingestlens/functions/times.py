@@ -20,3 +20,22 @@ def day_lit(value: date | datetime | str) -> Column:
         value = value.date()
     text = value.isoformat() if isinstance(value, date) else value
     return F.lit(text).cast("date")
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """``end - start`` in seconds (DOUBLE, microsecond fraction), wall clock.
+
+    Computed from the day-time interval of the two ``TIMESTAMP_NTZ`` values,
+    so a daylight-saving gap of the session time zone cannot distort it.
+    """
+    return (end - start).cast("interval second").cast("decimal(24,6)").cast("double")
+
+
+def parse_wall_clock(text: Column) -> Column:
+    """Parse exactly ``yyyy-MM-dd HH:mm:ss`` into ``TIMESTAMP_NTZ``; NULL if invalid."""
+    def part(pos: int, n: int) -> Column:
+        return F.substring(text, pos, n).try_cast("int")
+
+    well_formed = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    stamp = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
+    return F.when(well_formed, stamp)

@@ -12,7 +12,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ingestlens.operators import counts, growth, headline, volume
+from ingestlens.operators import (approx, counts, current_state, growth, headline, ledger, quality,
+                                  sources_activity, text, volume)
 from ingestlens.sources.tables import read_table
 
 # Report time of the standard runs; every clock-dependent report takes it as
@@ -131,3 +132,115 @@ def customer_growth_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.segment_cube(_t(spark, data_dir, "registrations"))
+
+
+# --- current state ------------------------------------------------------------
+
+UPSERT_SPLIT = datetime(2026, 7, 1)
+
+
+def task_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_state.current_state(_t(spark, data_dir, "tasks"))
+
+
+def stuck_tasks(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    return current_state.stuck_tasks(_t(spark, data_dir, "tasks"), as_of)
+
+
+def current_status_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_state.current_status_by_day(_t(spark, data_dir, "tasks"), _t(spark, data_dir, "dict_codes"))
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_state.status_transitions(_t(spark, data_dir, "tasks"))
+
+
+# --- data quality -------------------------------------------------------------
+
+FUTURE_AFTER = datetime(2027, 1, 1)
+
+
+def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_summary(_t(spark, data_dir, "tasks"), _t(spark, data_dir, "dict_codes"), FUTURE_AFTER)
+
+
+def dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dictionary_coverage(_t(spark, data_dir, "tasks"), _t(spark, data_dir, "dict_codes"))
+
+
+# --- ledger -------------------------------------------------------------------
+
+LEDGER_WINDOW = (datetime(2025, 1, 1), datetime(2027, 1, 1))
+
+
+def next_pending_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.next_pending(_t(spark, data_dir, "period_ledger"))
+
+
+def oldest_pending_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    led = _t(spark, data_dir, "period_ledger")
+    return ledger.pending_counts(_t(spark, data_dir, "tasks"), _t(spark, data_dir, "dict_codes"),
+                                 ledger.oldest_pending(led), "status_update_time", "task_status")
+
+
+def ledger_missing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.missing_periods(_t(spark, data_dir, "tasks"), _t(spark, data_dir, "period_ledger"),
+                                  *LEDGER_WINDOW)
+
+
+# --- sources ------------------------------------------------------------------
+
+def source_task_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sources_activity.task_frequency(_t(spark, data_dir, "tasks"))
+
+
+def failure_rate_by_source_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sources_activity.failure_rate_by_day(_t(spark, data_dir, "tasks"))
+
+
+def volume_by_source_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sources_activity.volume_by_source_month(_t(spark, data_dir, "tasks"), _t(spark, data_dir, "datasources"))
+
+
+def top_sources_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sources_activity.top_sources_by_month(_t(spark, data_dir, "tasks"))
+
+
+def idle_sources(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    return sources_activity.idle_sources(_t(spark, data_dir, "datasources"), _t(spark, data_dir, "tasks"), as_of)
+
+
+def hourly_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sources_activity.hourly_heatmap(_t(spark, data_dir, "tasks"))
+
+
+def task_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sources_activity.duration_percentiles(_t(spark, data_dir, "tasks"))
+
+
+def failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sources_activity.failure_reasons(_t(spark, data_dir, "tasks"))
+
+
+def size_threshold_filter(spark: SparkSession, data_dir: str, predicate: str = "task_in_size > 100") -> DataFrame:
+    return sources_activity.size_threshold(_t(spark, data_dir, "tasks"), predicate)
+
+
+# --- text ---------------------------------------------------------------------
+
+def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text.log_levels(_t(spark, data_dir, "task_logs"))
+
+
+# --- approximate --------------------------------------------------------------
+
+def approx_distinct_tasks_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.distinct_tasks_by_day(_t(spark, data_dir, "tasks"))
+
+
+def approx_size_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.size_quantiles_by_type(_t(spark, data_dir, "tasks"))
+
+
+def approx_distinct_customers_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.distinct_customers_by_area(_t(spark, data_dir, "registrations"))
