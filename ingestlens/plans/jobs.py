@@ -11,9 +11,12 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ingestlens.operators import (approx, counts, current_state, growth, headline, ledger, quality,
                                   sources_activity, text, volume)
+from ingestlens.plans import reports
+from ingestlens.plans.publish import Warehouse
 from ingestlens.sources.tables import read_table
 
 # Report time of the standard runs; every clock-dependent report takes it as
@@ -244,3 +247,104 @@ def approx_size_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_distinct_customers_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.distinct_customers_by_area(_t(spark, data_dir, "registrations"))
+
+
+# --- published reports --------------------------------------------------------
+#
+# These runs write their results into a Warehouse (by default the catalog
+# database ``ingestlens_reports``).  Ledgers are seeded from the data folder,
+# the operational copy, so every run reports the periods pending there.
+
+def _wh(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
+    return warehouse or Warehouse(spark)
+
+
+def status_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return reports.status_report(_wh(spark, warehouse), _t(spark, data_dir, "tasks"),
+                                 _t(spark, data_dir, "dict_codes"), _t(spark, data_dir, "period_ledger"))
+
+
+def type_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return reports.type_report(_wh(spark, warehouse), _t(spark, data_dir, "tasks"),
+                               _t(spark, data_dir, "dict_codes"), _t(spark, data_dir, "period_ledger"))
+
+
+def volume_report(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME,
+                  warehouse: Warehouse | None = None) -> DataFrame:
+    return reports.volume_report(_wh(spark, warehouse), _t(spark, data_dir, "tasks"), as_of)
+
+
+def change_ratio_report(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME,
+                        warehouse: Warehouse | None = None) -> DataFrame:
+    return reports.change_ratio_report(_wh(spark, warehouse), _t(spark, data_dir, "tasks"), as_of)
+
+
+def lifetime_totals_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return reports.lifetime_totals_report(_wh(spark, warehouse), _t(spark, data_dir, "tasks"))
+
+
+def today_report(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME,
+                 warehouse: Warehouse | None = None) -> DataFrame:
+    return reports.today_report(_wh(spark, warehouse), _t(spark, data_dir, "tasks"), as_of)
+
+
+def source_share_report(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME,
+                        warehouse: Warehouse | None = None) -> DataFrame:
+    return reports.source_share_report(_wh(spark, warehouse), _t(spark, data_dir, "tasks"),
+                                       _t(spark, data_dir, "dict_codes"), as_of)
+
+
+def customer_growth_report(spark: SparkSession, data_dir: str, generated_at: datetime = REPORT_TIME,
+                           warehouse: Warehouse | None = None) -> DataFrame:
+    return reports.customer_growth_report(_wh(spark, warehouse), _t(spark, data_dir, "registrations"),
+                                          _t(spark, data_dir, "day_ledger"), generated_at)
+
+
+NOTE_PERIODS = [("day", "2026-12-24"), ("day", "2026-12-25")]
+COMPLETE_PERIODS = [("mon", "2026-12"), ("week", "202652")]
+
+
+def ledger_note(spark: SparkSession, data_dir: str, periods: list[tuple[str, str]] = NOTE_PERIODS,
+                info: str = "status counts written", warehouse: Warehouse | None = None) -> DataFrame:
+    led = _t(spark, data_dir, "period_ledger")
+    new = ledger.note(led, ledger.periods_frame(spark, periods), info)
+    return _wh(spark, warehouse).replace_all(new, reports.LEDGER_TABLE)
+
+
+def ledger_complete(spark: SparkSession, data_dir: str, periods: list[tuple[str, str]] = COMPLETE_PERIODS,
+                    info: str = "done", warehouse: Warehouse | None = None) -> DataFrame:
+    led = _t(spark, data_dir, "period_ledger")
+    new = ledger.complete(led, ledger.periods_frame(spark, periods), info)
+    return _wh(spark, warehouse).replace_all(new, reports.LEDGER_TABLE)
+
+
+def pending_backfill(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                     resume: bool = False, per_round: int = 100) -> DataFrame:
+    """Backfill a copy of the ledger; with ``resume`` an existing copy is continued."""
+    wh = _wh(spark, warehouse)
+    if not (resume and wh.exists("backfill_ledger")):
+        wh.replace_all(_t(spark, data_dir, "period_ledger"), "backfill_ledger")
+    return reports.backfill(wh, _t(spark, data_dir, "tasks"), _t(spark, data_dir, "dict_codes"),
+                            per_round=per_round)
+
+
+def report_run_entry(spark: SparkSession, data_dir: str, grain: str = "day", as_of: datetime = REPORT_TIME,
+                     warehouse: Warehouse | None = None) -> DataFrame:
+    """One launch for ``grain``: volume, lifetime totals and source share, then the
+    status and type reports for that grain's pending periods.
+
+    Returns the published status and type counts of the grain, tagged by report.
+    """
+    wh = _wh(spark, warehouse)
+    tasks, codes = _t(spark, data_dir, "tasks"), _t(spark, data_dir, "dict_codes")
+    led = _t(spark, data_dir, "period_ledger")
+    reports.volume_report(wh, tasks, as_of)
+    reports.lifetime_totals_report(wh, tasks)
+    reports.source_share_report(wh, tasks, codes, as_of)
+    periods = ledger.pending_periods(led, grains=(grain,))
+    status = reports.status_report(wh, tasks, codes, led, periods=periods)
+    types = reports.type_report(wh, tasks, codes, wh.read(reports.LEDGER_TABLE), periods=periods)
+    return (status.select(F.lit("status").alias("report"), "time_type", "sta_time",
+                          F.col("task_status").alias("code"), "dic_name", "cn")
+            .unionByName(types.select(F.lit("type").alias("report"), "time_type", "sta_time",
+                                      F.col("task_schedule_type").alias("code"), "dic_name", "cn")))
