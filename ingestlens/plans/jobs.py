@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from ingestlens.operators import (approx, counts, current_state, growth, headline, ledger, quality,
                                   sources_activity, text, volume)
-from ingestlens.plans import reports
+from ingestlens.plans import exports, loads, reports
 from ingestlens.plans.publish import Warehouse
-from ingestlens.sources.tables import read_table
+from ingestlens.sources import jdbc
+from ingestlens.sources.tables import read_table, table_path
 
 # Report time of the standard runs; every clock-dependent report takes it as
 # ``as_of`` so that results are reproducible.
@@ -348,3 +349,49 @@ def report_run_entry(spark: SparkSession, data_dir: str, grain: str = "day", as_
                           F.col("task_status").alias("code"), "dic_name", "cn")
             .unionByName(types.select(F.lit("type").alias("report"), "time_type", "sta_time",
                                       F.col("task_schedule_type").alias("code"), "dic_name", "cn")))
+
+
+# --- loads, merges and exports ------------------------------------------------
+
+def tasks_snapshot_load(spark: SparkSession, data_dir: str, jdbc_url: str | None = None,
+                        jdbc_properties: dict[str, str] | None = None,
+                        warehouse: Warehouse | None = None) -> DataFrame:
+    """Copy the task table into the warehouse snapshot ``tasks_snapshot``.
+
+    With ``jdbc_url`` the source is read from the operational database in
+    parallel ``task_id`` ranges; otherwise from the data folder.
+    """
+    if jdbc_url:
+        source = jdbc.read_jdbc(spark, jdbc_url, "tasks", jdbc_properties, partition_column="task_id")
+    else:
+        source = spark.read.parquet(table_path(data_dir, "tasks"))
+    return loads.load_snapshot(_wh(spark, warehouse), source)
+
+
+def task_state_upsert(spark: SparkSession, data_dir: str, split: datetime = UPSERT_SPLIT,
+                      warehouse: Warehouse | None = None) -> DataFrame:
+    return loads.state_upsert_run(_wh(spark, warehouse), _t(spark, data_dir, "tasks"), split)
+
+
+def tasks_validation_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return loads.validate_and_split(_wh(spark, warehouse), _t(spark, data_dir, "tasks"),
+                                    _t(spark, data_dir, "dict_codes"), FUTURE_AFTER)
+
+
+def keyword_index_publish(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME,
+                          warehouse: Warehouse | None = None) -> DataFrame:
+    return exports.publish_keyword_index(_wh(spark, warehouse), _t(spark, data_dir, "category_words"), as_of)
+
+
+def cross_source_join(spark: SparkSession, data_dir: str, jdbc_url: str | None = None,
+                      jdbc_properties: dict[str, str] | None = None) -> DataFrame:
+    """Task rows joined to their data source.
+
+    With ``jdbc_url`` the source table is read from the operational database;
+    otherwise its copy in the data folder is used.
+    """
+    if jdbc_url:
+        sources = jdbc.read_jdbc(spark, jdbc_url, "datasources", jdbc_properties, partition_column="source_id")
+    else:
+        sources = _t(spark, data_dir, "datasources")
+    return sources_activity.join_sources(sources, _t(spark, data_dir, "tasks"))
