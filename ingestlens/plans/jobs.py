@@ -8,6 +8,7 @@ standard run of each report.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from ingestlens.operators import (approx, counts, current_state, growth, headlin
 from ingestlens.plans import exports, loads, reports
 from ingestlens.plans.publish import Warehouse
 from ingestlens.sources import jdbc
-from ingestlens.sources.tables import read_table, table_path
+from ingestlens.sources.tables import TASK_COLUMNS, TASKS, read_table, table_path
+from ingestlens.streaming import tasks_stream
 
 # Report time of the standard runs; every clock-dependent report takes it as
 # ``as_of`` so that results are reproducible.
@@ -260,6 +262,11 @@ def _wh(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
     return warehouse or Warehouse(spark)
 
 
+def _fresh_wh(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
+    """A database of its own for runs that build keyed state from scratch."""
+    return warehouse or Warehouse(spark, f"ingestlens_run_{uuid.uuid4().hex[:12]}")
+
+
 def status_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     return reports.status_report(_wh(spark, warehouse), _t(spark, data_dir, "tasks"),
                                  _t(spark, data_dir, "dict_codes"), _t(spark, data_dir, "period_ledger"))
@@ -370,7 +377,7 @@ def tasks_snapshot_load(spark: SparkSession, data_dir: str, jdbc_url: str | None
 
 def task_state_upsert(spark: SparkSession, data_dir: str, split: datetime = UPSERT_SPLIT,
                       warehouse: Warehouse | None = None) -> DataFrame:
-    return loads.state_upsert_run(_wh(spark, warehouse), _t(spark, data_dir, "tasks"), split)
+    return loads.state_upsert_run(_fresh_wh(spark, warehouse), _t(spark, data_dir, "tasks"), split)
 
 
 def tasks_validation_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -380,7 +387,7 @@ def tasks_validation_quarantine(spark: SparkSession, data_dir: str, warehouse: W
 
 def keyword_index_publish(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME,
                           warehouse: Warehouse | None = None) -> DataFrame:
-    return exports.publish_keyword_index(_wh(spark, warehouse), _t(spark, data_dir, "category_words"), as_of)
+    return exports.publish_keyword_index(_fresh_wh(spark, warehouse), _t(spark, data_dir, "category_words"), as_of)
 
 
 def cross_source_join(spark: SparkSession, data_dir: str, jdbc_url: str | None = None,
@@ -395,3 +402,48 @@ def cross_source_join(spark: SparkSession, data_dir: str, jdbc_url: str | None =
     else:
         sources = _t(spark, data_dir, "datasources")
     return sources_activity.join_sources(sources, _t(spark, data_dir, "tasks"))
+
+
+# --- streams ------------------------------------------------------------------
+#
+# Each run reads the task table of the data folder as a stream, from a new
+# checkpoint into a database of its own, and returns the table it maintained.
+
+def _stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tasks_stream.task_stream(spark, data_dir, pattern="tasks.parquet")
+
+
+def _stream_run(spark: SparkSession, name: str) -> tasks_stream.StreamRun:
+    return tasks_stream.StreamRun(tasks_stream.stream_location(spark, name))
+
+
+def stream_status_counts_hourly(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    wh = _fresh_wh(spark, warehouse)
+    tasks_stream.status_counts_hourly(wh, _stream_source(spark, data_dir), _t(spark, data_dir, "dict_codes"),
+                                      _stream_run(spark, "status_counts_hourly"))
+    return wh.read("stream_status_hourly").select("sta_time", "task_status", "dic_name", "cn")
+
+
+def stream_daily_volume(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    wh = _fresh_wh(spark, warehouse)
+    tasks_stream.daily_volume(wh, _stream_source(spark, data_dir), _stream_run(spark, "daily_volume"))
+    return wh.read("stream_daily_volume").select("dt", "task_rows", "in_data_total")
+
+
+def stream_failure_alerts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    wh = _fresh_wh(spark, warehouse)
+    tasks_stream.failure_alerts(wh, _stream_source(spark, data_dir), _stream_run(spark, "failure_alerts"))
+    return wh.read("stream_failure_alerts").select("source_id", "hour", "failed")
+
+
+def stream_dedup_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _stream_run(spark, "dedup_tasks")
+    out = run.checkpoint + "-rows"
+    tasks_stream.dedup_rows(_stream_source(spark, data_dir), out, run)
+    return spark.read.schema(TASKS).parquet(out)
+
+
+def stream_task_state_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    wh = _fresh_wh(spark, warehouse)
+    tasks_stream.current_state_upsert(wh, _stream_source(spark, data_dir), _stream_run(spark, "task_state"))
+    return wh.read("stream_task_state").select(*TASK_COLUMNS)

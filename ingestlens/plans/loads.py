@@ -13,6 +13,10 @@ from ingestlens.session import cut_lineage
 from ingestlens.sources.tables import TASKS, TASK_COLUMNS, check_schema
 
 
+# Reference SQL (DuckDB): a snapshot holds every source row with every column as stored.
+SNAPSHOT_SQL = "SELECT * FROM tasks"
+
+
 class RowCountMismatch(RuntimeError):
     """The written table does not hold as many rows as the source."""
 
@@ -51,11 +55,15 @@ def upsert_current_state(wh: Warehouse, batch: DataFrame, table: str = "task_cur
 
 def state_upsert_run(wh: Warehouse, tasks: DataFrame, split: datetime,
                      table: str = "task_current_state") -> DataFrame:
-    """Build the current state of rows before ``split``, then merge the rest in."""
+    """Build the current state of rows before ``split``, then merge the rest in.
+
+    ``table`` must not exist yet: it is created from the rows before the split.
+    """
+    if wh.exists(table):
+        raise ValueError(f"{table} already exists")
     t = F.col("status_update_time")
     before = tasks.where(t < F.lit(split.isoformat(sep=" ")).cast("timestamp_ntz"))
     after = tasks.where(t.isNull() | (t >= F.lit(split.isoformat(sep=" ")).cast("timestamp_ntz")))
-    wh.drop(table)
     upsert_current_state(wh, current_state.current_state(before), table)
     return upsert_current_state(wh, after, table)
 

@@ -128,15 +128,18 @@ class Warehouse:
 
     # -- keyed writes ---------------------------------------------------------
 
-    def upsert_by_key(self, df: DataFrame, table: str, key: str, merge, buckets: int = 64) -> DataFrame:
+    def upsert_by_key(self, df: DataFrame, table: str, key: str | list[str], merge,
+                      buckets: int = 64) -> DataFrame:
         """Merge ``df`` into ``table`` keyed by ``key``, rewriting touched buckets only.
 
-        The table is partitioned by ``_bucket = pmod(xxhash64(key), buckets)``.
+        The table is partitioned by ``_bucket = pmod(xxhash64(key...), buckets)``.
         ``merge(old_rows, new_rows)`` returns the merged rows of the touched
-        buckets; it must keep one row per key.  Replaying the same ``df`` gives
-        the same table when ``merge`` is idempotent.
+        buckets; it must keep one row per key (or per key and label).
+        Replaying the same ``df`` gives the same table when ``merge`` is
+        idempotent.
         """
-        bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+        keys = [key] if isinstance(key, str) else list(key)
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
         incoming = df.withColumn("_bucket", bucket)
         if not self.exists(table):
             merged = merge(incoming.limit(0), incoming)
@@ -151,3 +154,10 @@ class Warehouse:
             staged.select(*self.read(table).columns).write.insertInto(self.name(table), overwrite=True)
         self.spark.catalog.refreshTable(self.name(table))
         return staged
+
+
+def replace_by_keys(keys: list[str]):
+    """A merge for :meth:`Warehouse.upsert_by_key`: new rows replace all old rows of their key."""
+    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.join(new.select(*keys).distinct(), keys, "left_anti").unionByName(new)
+    return merge
