@@ -14,7 +14,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlens.operators import (approx, counts, current_state, growth, headline, ledger, quality,
+from ingestlens.operators import (approx, counts, current_state, growth, headline, ledger, models, quality,
                                   sources_activity, text, volume)
 from ingestlens.plans import exports, loads, reports
 from ingestlens.plans.publish import Warehouse
@@ -447,3 +447,20 @@ def stream_task_state_upsert(spark: SparkSession, data_dir: str, warehouse: Ware
     wh = _fresh_wh(spark, warehouse)
     tasks_stream.current_state_upsert(wh, _stream_source(spark, data_dir), _stream_run(spark, "task_state"))
     return wh.read("stream_task_state").select(*TASK_COLUMNS)
+
+
+# --- learned views ------------------------------------------------------------
+
+MODEL_SPLIT = (datetime(2026, 10, 1), datetime(2027, 1, 1))
+
+
+def task_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.failure_model(_t(spark, data_dir, "tasks"), *MODEL_SPLIT)
+
+
+def daily_volume_forecast(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    return models.daily_forecast(_t(spark, data_dir, "tasks"), as_of)
+
+
+def source_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.source_clusters(_t(spark, data_dir, "tasks"))
