@@ -327,7 +327,7 @@ def ledger_complete(spark: SparkSession, data_dir: str, periods: list[tuple[str,
 
 
 def pending_backfill(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
-                     resume: bool = False, per_round: int = 100) -> DataFrame:
+                     resume: bool = False, per_round: int = 500) -> DataFrame:
     """Backfill a copy of the ledger; with ``resume`` an existing copy is continued."""
     wh = _wh(spark, warehouse)
     if not (resume and wh.exists("backfill_ledger")):

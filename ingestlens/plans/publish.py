@@ -16,9 +16,9 @@ partition and a reader of other slices is never disturbed.
 from __future__ import annotations
 
 import contextlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestlens.session import cut_lineage
@@ -88,35 +88,66 @@ class Warehouse:
 
     # -- slice writes ---------------------------------------------------------
 
-    def _ensure_partitioned(self, df: DataFrame, table: str, slice_cols: list[str]) -> None:
+    def _ensure_partitioned(self, df: DataFrame, table: str, partition_cols: list[str]) -> None:
         if not self.exists(table):
-            (df.limit(0).write.format("parquet").partitionBy(*slice_cols)
-             .saveAsTable(self.name(table)))
+            data = [f for f in df.schema.fields if f.name not in partition_cols]
+            parts = [df.schema[c] for c in partition_cols]
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data + parts)
+            keys = ", ".join(f"`{c}`" for c in partition_cols)
+            self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet PARTITIONED BY ({keys})")
 
     def replace_slices(self, df: DataFrame, table: str, slice_cols: list[str],
-                       slices: Iterable[tuple]) -> DataFrame:
+                       slices: Iterable[tuple], layout: Callable[..., Column] | None = None,
+                       verify: bool = True) -> DataFrame:
         """Replace the given slices of ``table`` with the rows of ``df``.
 
         ``slices`` lists the slice values (tuples over ``slice_cols``) being
         reported; each is cleared, also when ``df`` has no row for it, and the
         rows of ``df`` are written into their slices.  Other slices stay as
-        they are.  Rows of ``df`` outside ``slices`` are rejected.
+        they are.  Rows of ``df`` outside ``slices`` are rejected (a check that
+        callers whose rows come from a join with the slices may skip with
+        ``verify=False``).
+
+        Without ``layout`` each slice is its own partition.  With ``layout`` (a
+        function of the slice columns, e.g. the year of a period key) the
+        table is partitioned by that coarser value in column ``_part``: the
+        touched partitions are rewritten with their other slices kept, which
+        keeps the number of partitions and files small when slices are many
+        and tiny (hours, days).
         """
-        wanted = {tuple(s) for s in slices}
+        wanted = sorted({tuple(s) for s in slices})
+        if layout is None:
+            return self._replace_partitions(df, table, slice_cols, wanted, check=verify)
+        part = layout(*[F.col(c) for c in slice_cols]).cast("string")
+        schema = df.select(*slice_cols).schema
+        keys = self.spark.createDataFrame(wanted, schema)
+        new = df.withColumn("_part", part)
+        if verify and new.join(F.broadcast(keys), slice_cols, "left_anti").limit(1).count():
+            raise ValueError("rows outside the reported slices")
+        touched = sorted({r[0] for r in keys.select(part).distinct().collect()})
+        self._ensure_partitioned(new, table, ["_part"])
+        old = self.read(table).where(F.col("_part").isin(touched))
+        kept = old.join(F.broadcast(keys), slice_cols, "left_anti")
+        merged = kept.unionByName(new.select(*kept.columns))
+        staged = self._replace_partitions(merged, table, ["_part"], [(p,) for p in touched], check=False)
+        return staged.join(F.broadcast(keys), slice_cols, "left_semi").drop("_part")
+
+    def _replace_partitions(self, df: DataFrame, table: str, partition_cols: list[str],
+                            wanted: list[tuple], check: bool = True) -> DataFrame:
         staged = cut_lineage(df)
-        present = {tuple(r) for r in staged.select(*slice_cols).distinct().collect()}
-        stray = present - wanted
-        if stray:
+        present = {tuple(r) for r in staged.select(*partition_cols).distinct().collect()}
+        stray = present - set(wanted)
+        if check and stray:
             raise ValueError(f"rows outside the reported slices: {sorted(stray)[:5]}")
-        self._ensure_partitioned(staged, table, slice_cols)
+        self._ensure_partitioned(staged, table, partition_cols)
         columns = self.read(table).columns
         if present:
             with _dynamic_overwrite(self.spark):
                 staged.select(*columns).write.insertInto(self.name(table), overwrite=True)
-        empty = sorted(wanted - present)
+        empty = sorted(set(wanted) - present)
         for start in range(0, len(empty), 200):
             specs = ", ".join(
-                "PARTITION (" + ", ".join(f"`{c}` = {_literal(v)}" for c, v in zip(slice_cols, s)) + ")"
+                "PARTITION (" + ", ".join(f"`{c}` = {_literal(v)}" for c, v in zip(partition_cols, s)) + ")"
                 for s in empty[start:start + 200])
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {specs}")
         self.spark.catalog.refreshTable(self.name(table))

@@ -27,6 +27,11 @@ VOLUME_SERIES = ["mon_day", "mon_total", "year_day", "year_mon", "year_total",
                  "fast_week_day", "fast_week_total", "week_day", "week_total"]
 
 
+def year_of_key(key):
+    """Physical partition of a period-keyed table: the year its key starts with."""
+    return F.substring(key, 1, 4)
+
+
 def _periods_by_grain(periods: DataFrame) -> dict[str, list[tuple[str]]]:
     # The periods being reported: a ledger-sized list that names the slices to clear.
     out: dict[str, list[tuple[str]]] = {g: [] for g in GRAINS}
@@ -42,7 +47,8 @@ def publish_period_counts(wh: Warehouse, counts: DataFrame, periods: dict[str, l
     for grain in GRAINS:
         rows = (counts.where(F.col("time_type") == grain)
                 .select(code_col, "dic_name", "cn", "sta_time"))
-        wh.replace_slices(rows, table.format(grain=grain), ["sta_time"], periods[grain])
+        wh.replace_slices(rows, table.format(grain=grain), ["sta_time"], periods[grain], layout=year_of_key,
+                          verify=False)
 
 
 def status_report(wh: Warehouse, tasks: DataFrame, codes: DataFrame, led: DataFrame,
@@ -89,7 +95,7 @@ def today_report(wh: Warehouse, tasks: DataFrame, as_of: datetime) -> DataFrame:
     """Today's hourly and daily figures; only today's slice is replaced."""
     day = as_of.date().isoformat()
     rows = headline.today_activity(tasks, as_of).withColumn("day", F.lit(day))
-    staged = wh.replace_slice(rows, "today_activity", "day", day)
+    staged = wh.replace_slices(rows, "today_activity", ["day"], [(day,)], layout=year_of_key)
     return staged.drop("day")
 
 
@@ -120,7 +126,8 @@ def customer_growth_report(wh: Warehouse, regs: DataFrame, day_ledger: DataFrame
         part = (rows.where(F.col("grain") == grain).drop("grain")
                 .withColumn("f_day", F.col("f_day").cast("string")))
         cols = [c for c in part.columns if c != "f_day"] + ["f_day"]
-        wh.replace_slices(part.select(*cols), f"customer_growth_{grain}", ["f_day"], reported)
+        wh.replace_slices(part.select(*cols), f"customer_growth_{grain}", ["f_day"], reported,
+                          layout=year_of_key)
     hit = days.withColumn("_hit", F.lit(True))
     new_ledger = (day_ledger.join(F.broadcast(hit), "f_day", "left")
                   .select("f_day", F.when(F.col("_hit"), F.lit(done_status))
@@ -130,7 +137,7 @@ def customer_growth_report(wh: Warehouse, regs: DataFrame, day_ledger: DataFrame
 
 
 def backfill(wh: Warehouse, tasks: DataFrame, codes: DataFrame, table: str = "backfill_ledger",
-             per_round: int = 100, done_status: str = ledger.DONE, max_rounds: int = 10_000) -> DataFrame:
+             per_round: int = 500, done_status: str = ledger.DONE, max_rounds: int = 10_000) -> DataFrame:
     """Report pending periods oldest first until none is pending.
 
     Works on the ledger stored in ``table``.  Each round takes, per grain, the

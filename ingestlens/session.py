@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,13 +32,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the checkpoint folder and return it.
+    """Materialise ``df`` as Parquet in the shared checkpoint folder and read it back.
 
-    Used before a result is written to several places, so that each write
-    reads the same rows and a lost executor does not recompute the plan.
+    Used before a result is written to several places or replaces the table
+    it was derived from: later steps read the stored rows, so a lost executor
+    does not recompute the plan and a table is never overwritten while it is
+    being read.  Unlike ``DataFrame.checkpoint`` this computes the plan once.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/staged/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
