@@ -63,6 +63,12 @@ def type_counts(tasks: DataFrame, codes: DataFrame, grain: str,
                          date_key=(grain == "day"))
 
 
+def source_type_counts(tasks: DataFrame, codes: DataFrame, grain: str) -> DataFrame:
+    """Task rows per source-type label by the period of their last status update."""
+    return period_counts(tasks, codes, "status_update_time", "datasource_type", grain,
+                         date_key=(grain == "day"))
+
+
 def _counts_sql(time_col: str, code_col: str, key_sql: str) -> str:
     key = key_sql.format(t=f"t.{time_col}")
     return (
@@ -73,7 +79,7 @@ def _counts_sql(time_col: str, code_col: str, key_sql: str) -> str:
         f"GROUP BY 1, 2, 3")
 
 
-# Reference SQL (DuckDB) for the counts: join first, then group, written
+# The same counts stated in DuckDB SQL for the tests: join first, then group, written
 # independently of the aggregate-then-label plan above.
 _DAY_DATE = "CAST({t} AS DATE)"
 _MON = "strftime({t}, '%Y-%m')"
@@ -94,3 +100,4 @@ TYPE_STARTED_BY_DAY_SQL = _counts_sql("task_start_time", "task_schedule_type", _
 TYPE_STARTED_BY_MONTH_SQL = _counts_sql("task_start_time", "task_schedule_type", _MON)
 TYPE_STARTED_BY_WEEK_SQL = _counts_sql("task_start_time", "task_schedule_type", _WEEK)
 TYPE_STARTED_BY_HOUR_SQL = _counts_sql("task_start_time", "task_schedule_type", _HOUR)
+SOURCE_TYPE_BY_MONTH_SQL = _counts_sql("status_update_time", "datasource_type", _MON)

@@ -95,7 +95,7 @@ def status_transitions(tasks: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("cnt")))
 
 
-# Reference SQL (DuckDB).
+# The same results stated in DuckDB SQL, for the tests.
 
 _COLS = ", ".join(TASK_COLUMNS)
 

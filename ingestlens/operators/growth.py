@@ -148,7 +148,7 @@ def growth_for_days(regs: DataFrame, days: DataFrame, generated_at: datetime) ->
         F.col("sum_cnt").cast("bigint").alias("sum_cnt"), ntz(generated_at).alias("generated_at"))
 
 
-# Reference SQL (DuckDB).
+# The same results stated in DuckDB SQL, for the tests.
 
 _SEG = ", ".join(SEGMENT)
 

@@ -102,7 +102,7 @@ def source_share(tasks: DataFrame, codes: DataFrame, as_of: datetime) -> DataFra
             .withColumn("share", ratio4(F.col("task_in_size"), F.col("total_task_in_size"))))
 
 
-# Reference SQL (DuckDB).
+# The same results stated in DuckDB SQL, for the tests.
 
 LIFETIME_TOTALS_SQL = """
 SELECT CAST(coalesce(sum(coalesce(task_in_size, 0)), 0) AS BIGINT) AS task_in_total_size,

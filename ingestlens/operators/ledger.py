@@ -133,7 +133,7 @@ def missing_periods(tasks: DataFrame, ledger: DataFrame, start: datetime, end: d
             .select("time_type", "statis_time", F.col("cn").cast("bigint").alias("task_rows")))
 
 
-# Reference SQL (DuckDB).
+# The same results stated in DuckDB SQL, for the tests.
 
 NEXT_PENDING_PERIOD_SQL = """
 SELECT time_type, min(statis_time) AS statis_time FROM period_ledger WHERE status = 'none' GROUP BY 1

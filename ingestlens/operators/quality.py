@@ -138,7 +138,7 @@ def validate_tasks(tasks: DataFrame, codes: DataFrame, future_after: datetime) -
     return df.withColumn("reason", reason).drop("_ok_st", "_ok_sc", "_ok_so")
 
 
-# Reference SQL (DuckDB).
+# The same results stated in DuckDB SQL, for the tests.
 
 def quality_summary_sql(future_after: datetime) -> str:
     f = future_after.isoformat(sep=" ")

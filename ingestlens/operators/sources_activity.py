@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestlens.functions.percentiles import nearest_rank
+from ingestlens.functions.periods import grain_parts, key_from_parts
 from ingestlens.functions.times import ntz, seconds_between
 from ingestlens.session import bounded_broadcast
 
@@ -45,6 +46,21 @@ def failure_rate_by_day(tasks: DataFrame) -> DataFrame:
                       F.try_divide(F.col("failed").cast("double"), F.col("finished")).alias("fail_rate"))
 
 
+def failure_rate_by_schedule_week(tasks: DataFrame) -> DataFrame:
+    """Weekly failure rate of finished task rows per schedule type as stored.
+
+    Weeks are ISO week-year plus two-digit ISO week (``202601``), so keys are
+    unique and sort in time.  Returns ``(week, task_schedule_type, finished,
+    failed, fail_rate)``; the rate is NULL when no row finished.
+    """
+    s = F.col("task_status")
+    agg = (tasks.where(F.col(T).isNotNull() & s.isin("2", "3"))
+           .groupBy(*grain_parts("iso_week", T), "task_schedule_type")
+           .agg(F.count(F.lit(1)).alias("finished"), F.count_if(s == "3").alias("failed")))
+    return agg.select(key_from_parts("iso_week").alias("week"), "task_schedule_type", "finished", "failed",
+                      F.try_divide(F.col("failed").cast("double"), F.col("finished")).alias("fail_rate"))
+
+
 def volume_by_source_month(tasks: DataFrame, sources: DataFrame) -> DataFrame:
     """Monthly rows, failed rows and volume per named source."""
     agg = (tasks.where(F.col(T).isNotNull())
@@ -153,7 +169,7 @@ def join_sources(sources: DataFrame, tasks: DataFrame) -> DataFrame:
             .select("task_id", "source_id", "task_status", "source_name", "datasource_type"))
 
 
-# Reference SQL (DuckDB).
+# The same results stated in DuckDB SQL, for the tests.
 
 SOURCE_TASK_FREQUENCY_SQL = """
 SELECT source_id, CAST(count(*) AS BIGINT) AS cnt FROM tasks GROUP BY 1 ORDER BY cnt DESC, source_id
@@ -169,6 +185,15 @@ SELECT source_id, CAST(status_update_time AS DATE) AS dt, CAST(count(*) AS BIGIN
 FROM tasks WHERE status_update_time IS NOT NULL GROUP BY 1, 2
 """
 
+FAILURE_RATE_BY_SCHEDULE_TYPE_WEEK_SQL = """
+SELECT CAST(isoyear(status_update_time) AS VARCHAR) || lpad(CAST(weekofyear(status_update_time) AS VARCHAR), 2, '0')
+         AS week, task_schedule_type,
+       CAST(count(*) AS BIGINT) AS finished,
+       CAST(count(*) FILTER (WHERE task_status = '3') AS BIGINT) AS failed,
+       count(*) FILTER (WHERE task_status = '3')::DOUBLE / count(*) AS fail_rate
+FROM tasks WHERE status_update_time IS NOT NULL AND task_status IN ('2', '3') GROUP BY 1, 2
+"""
+
 VOLUME_BY_SOURCE_MONTH_SQL = """
 SELECT t.source_id, s.source_name, strftime(t.status_update_time, '%Y-%m') AS dt,
        CAST(count(*) AS BIGINT) AS task_rows,

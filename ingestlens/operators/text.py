@@ -58,7 +58,7 @@ def log_levels(lines: DataFrame, text_col: str = "value") -> DataFrame:
     return good.groupBy(F.to_date("ts").alias("dt"), "level").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
 
 
-# Reference SQL (DuckDB).
+# The same results stated in DuckDB SQL, for the tests.
 
 def keyword_documents_sql(as_of: datetime) -> str:
     r = as_of.isoformat(sep=" ")

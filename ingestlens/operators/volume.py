@@ -220,7 +220,7 @@ def period_change(tasks: DataFrame, as_of: datetime) -> DataFrame:
                        change_ratio(F.col("mc"), F.col("mp")).alias("month_ratio"))
 
 
-# Reference SQL (DuckDB), plain multi-step forms of the same results.
+# The same results stated in DuckDB SQL (plain multi-step forms), for the tests.
 
 VOLUME_HISTORY_ROLLUP_SQL = """
 WITH r AS (SELECT status_update_time AS t, task_in_size AS s FROM tasks WHERE status_update_time IS NOT NULL)

@@ -89,6 +89,10 @@ def type_started_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
                               time_col="task_start_time")
 
 
+def source_type_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counts.source_type_counts(_t(spark, data_dir, "tasks"), _t(spark, data_dir, "dict_codes"), "mon")
+
+
 # --- volume -------------------------------------------------------------------
 
 def volume_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +208,10 @@ def failure_rate_by_source_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources_activity.failure_rate_by_day(_t(spark, data_dir, "tasks"))
 
 
+def failure_rate_by_schedule_type_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sources_activity.failure_rate_by_schedule_week(_t(spark, data_dir, "tasks"))
+
+
 def volume_by_source_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources_activity.volume_by_source_month(_t(spark, data_dir, "tasks"), _t(spark, data_dir, "datasources"))
 

@@ -13,7 +13,7 @@ from ingestlens.session import cut_lineage
 from ingestlens.sources.tables import TASKS, TASK_COLUMNS, check_schema
 
 
-# Reference SQL (DuckDB): a snapshot holds every source row with every column as stored.
+# The same result stated in DuckDB SQL, for the tests: a snapshot holds every source row with every column as stored.
 SNAPSHOT_SQL = "SELECT * FROM tasks"
 
 

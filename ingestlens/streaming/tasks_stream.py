@@ -134,7 +134,7 @@ def current_state_upsert(wh: Warehouse, rows: DataFrame, run: StreamRun,
     return _run(run.start(rows.writeStream.foreachBatch(publish)), wait)
 
 
-# Reference SQL (DuckDB): once the whole table has arrived, each stream's table
+# The same result stated in DuckDB SQL, for the tests: once the whole table has arrived, each stream's table
 # equals these batch results.
 
 DAILY_VOLUME_SQL = """

@@ -18,6 +18,7 @@ CASES = [
     ("type_started_by_month", counts.TYPE_STARTED_BY_MONTH_SQL),
     ("type_started_by_week", counts.TYPE_STARTED_BY_WEEK_SQL),
     ("type_started_by_hour", counts.TYPE_STARTED_BY_HOUR_SQL),
+    ("source_type_by_month", counts.SOURCE_TYPE_BY_MONTH_SQL),
 ]
 
 

@@ -29,6 +29,7 @@ CASES = [
     ("failure_reasons", sources_activity.FAILURE_REASONS_SQL),
     ("size_threshold_filter", sources_activity.SIZE_THRESHOLD_FILTER_SQL),
     ("log_level_counts", text.LOG_LEVEL_COUNTS_SQL),
+    ("failure_rate_by_schedule_type_week", sources_activity.FAILURE_RATE_BY_SCHEDULE_TYPE_WEEK_SQL),
 ]
 
 
