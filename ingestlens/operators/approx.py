@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ingestlens.session import bounded_broadcast
+from ingestlens.session import bounded_broadcast, cut_lineage
 
 # HyperLogLog++ relative standard deviation: at or above EXACT_BELOW values
 # an error of 5% is five standard deviations away.
@@ -29,8 +29,11 @@ def distinct_estimate(df: DataFrame, keys: list[str], value: str, name: str) ->
     Groups estimated below :data:`EXACT_BELOW` are counted exactly.  NULL keys
     form their own group.
     """
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, DISTINCT_RSD).alias("_est"))
-    small = bounded_broadcast(est.where(F.col("_est") < EXACT_BELOW).select(*keys))
+    est = cut_lineage(df.groupBy(*keys).agg(F.approx_count_distinct(value, DISTINCT_RSD).alias("_est")))
+    small_groups = est.where(F.col("_est") < EXACT_BELOW).select(*keys)
+    if small_groups.limit(1).count() == 0:
+        return est.select(*keys, F.col("_est").cast("bigint").alias(name))
+    small = bounded_broadcast(small_groups)
     s = small.alias("s")
     rows = df.alias("r").join(s, [F.col(f"r.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys], "left_semi")
     exact = (rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.lit(1).alias("_one"))

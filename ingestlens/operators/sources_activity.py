@@ -127,15 +127,21 @@ def duration_percentiles(tasks: DataFrame) -> DataFrame:
     done = tasks.where((F.col("task_status") == "2") & c.isNotNull() & s.isNotNull() & u.isNotNull())
 
     d = done.select("task_schedule_type", seconds_between(c, s).alias("wait"), seconds_between(s, u).alias("run"))
-    waits = nearest_rank(d, ["task_schedule_type"], "wait", {"wait_p50": 0.5})
-    runs = nearest_rank(d, ["task_schedule_type"], "run", {"run_p50": 0.5, "run_p95": 0.95})
-    stats = d.groupBy("task_schedule_type").agg(F.count(F.lit(1)).alias("n"), F.max("run").alias("run_max"))
+    # Both measures go through one distributed sort, keyed by measure.
+    stacked = d.select("task_schedule_type", F.explode(F.array(
+        F.struct(F.lit("wait").alias("m"), F.col("wait").alias("v")),
+        F.struct(F.lit("run").alias("m"), F.col("run").alias("v")))).alias("x")).select(
+        "task_schedule_type", F.col("x.m").alias("_m"), F.col("x.v").alias("_v"))
+    ranks = nearest_rank(stacked, ["task_schedule_type", "_m"], "_v", {"p50": 0.5, "p95": 0.95})
     key = ["task_schedule_type"]
-    out = (stats.join(waits, [stats[k].eqNullSafe(waits[k]) for k in key], "inner").drop(waits["task_schedule_type"]))
-    out = out.join(runs, [out[k].eqNullSafe(runs[k]) for k in key], "inner").drop(runs["task_schedule_type"])
+    per_type = ranks.groupBy(*key).agg(
+        F.max(F.when(F.col("_m") == "wait", F.col("p50"))).alias("wait_p50"),
+        F.max(F.when(F.col("_m") == "run", F.col("p50"))).alias("run_p50"),
+        F.max(F.when(F.col("_m") == "run", F.col("p95"))).alias("run_p95"))
+    stats = d.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.max("run").alias("run_max"))
+    out = stats.join(per_type, [stats[k].eqNullSafe(per_type[k]) for k in key], "inner").drop(per_type[key[0]])
     return out.select("task_schedule_type", "n", "wait_p50", "run_p50", "run_p95", "run_max")
 
-
 def failure_reasons(tasks: DataFrame) -> DataFrame:
     """Failed task rows grouped by the first line of their message, digits masked.
 

@@ -42,7 +42,7 @@ def _merge_latest(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def upsert_current_state(wh: Warehouse, batch: DataFrame, table: str = "task_current_state",
-                         buckets: int = 64) -> DataFrame:
+                         buckets: int = 32) -> DataFrame:
     """Merge a batch of task rows into the current-state table by ``task_id``.
 
     Only the hash buckets of ``task_id`` touched by the batch are rewritten;

@@ -16,9 +16,9 @@ partition and a reader of other slices is never disturbed.
 from __future__ import annotations
 
 import contextlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestlens.session import cut_lineage
@@ -97,7 +97,7 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet PARTITIONED BY ({keys})")
 
     def replace_slices(self, df: DataFrame, table: str, slice_cols: list[str],
-                       slices: Iterable[tuple], layout: Callable[..., Column] | None = None,
+                       slices: Iterable[tuple], prefix: int | None = None,
                        verify: bool = True) -> DataFrame:
         """Replace the given slices of ``table`` with the rows of ``df``.
 
@@ -108,23 +108,22 @@ class Warehouse:
         callers whose rows come from a join with the slices may skip with
         ``verify=False``).
 
-        Without ``layout`` each slice is its own partition.  With ``layout`` (a
-        function of the slice columns, e.g. the year of a period key) the
-        table is partitioned by that coarser value in column ``_part``: the
+        Without ``prefix`` each slice is its own partition.  With ``prefix`` the
+        table is partitioned by the first ``prefix`` characters of the single
+        slice column (for period keys, their year) in column ``_part``: the
         touched partitions are rewritten with their other slices kept, which
-        keeps the number of partitions and files small when slices are many
-        and tiny (hours, days).
+        keeps partitions and files few when slices are many and tiny (hours,
+        days).
         """
         wanted = sorted({tuple(s) for s in slices})
-        if layout is None:
+        if prefix is None:
             return self._replace_partitions(df, table, slice_cols, wanted, check=verify)
-        part = layout(*[F.col(c) for c in slice_cols]).cast("string")
-        schema = df.select(*slice_cols).schema
-        keys = self.spark.createDataFrame(wanted, schema)
-        new = df.withColumn("_part", part)
+        (col,) = slice_cols
+        new = df.withColumn("_part", F.substring(F.col(col), 1, prefix))
+        keys = self.spark.createDataFrame(wanted, df.select(col).schema)
         if verify and new.join(F.broadcast(keys), slice_cols, "left_anti").limit(1).count():
             raise ValueError("rows outside the reported slices")
-        touched = sorted({r[0] for r in keys.select(part).distinct().collect()})
+        touched = sorted({str(s[0])[:prefix] for s in wanted})
         self._ensure_partitioned(new, table, ["_part"])
         old = self.read(table).where(F.col("_part").isin(touched))
         kept = old.join(F.broadcast(keys), slice_cols, "left_anti")
@@ -160,7 +159,7 @@ class Warehouse:
     # -- keyed writes ---------------------------------------------------------
 
     def upsert_by_key(self, df: DataFrame, table: str, key: str | list[str], merge,
-                      buckets: int = 64) -> DataFrame:
+                      buckets: int = 32) -> DataFrame:
         """Merge ``df`` into ``table`` keyed by ``key``, rewriting touched buckets only.
 
         The table is partitioned by ``_bucket = pmod(xxhash64(key...), buckets)``.
@@ -175,14 +174,15 @@ class Warehouse:
         if not self.exists(table):
             merged = merge(incoming.limit(0), incoming)
             staged = cut_lineage(merged)
-            staged.write.format("parquet").partitionBy("_bucket").saveAsTable(self.name(table))
+            staged.repartition("_bucket").write.format("parquet").partitionBy("_bucket").saveAsTable(self.name(table))
             return staged
         touched = incoming.select("_bucket").distinct()
         old = self.read(table).join(F.broadcast(touched), "_bucket", "left_semi")
         merged = merge(old, incoming)
         staged = cut_lineage(merged)
         with _dynamic_overwrite(self.spark):
-            staged.select(*self.read(table).columns).write.insertInto(self.name(table), overwrite=True)
+            (staged.select(*self.read(table).columns).repartition("_bucket")
+             .write.insertInto(self.name(table), overwrite=True))
         self.spark.catalog.refreshTable(self.name(table))
         return staged
 

@@ -27,9 +27,10 @@ VOLUME_SERIES = ["mon_day", "mon_total", "year_day", "year_mon", "year_total",
                  "fast_week_day", "fast_week_total", "week_day", "week_total"]
 
 
-def year_of_key(key):
-    """Physical partition of a period-keyed table: the year its key starts with."""
-    return F.substring(key, 1, 4)
+def _local(periods: DataFrame) -> DataFrame:
+    """The periods being reported, read once: a ledger-sized control list."""
+    rows = periods.select(*ledger.KEY).distinct().collect()
+    return periods.sparkSession.createDataFrame(rows, "time_type string, statis_time string")
 
 
 def _periods_by_grain(periods: DataFrame) -> dict[str, list[tuple[str]]]:
@@ -47,7 +48,7 @@ def publish_period_counts(wh: Warehouse, counts: DataFrame, periods: dict[str, l
     for grain in GRAINS:
         rows = (counts.where(F.col("time_type") == grain)
                 .select(code_col, "dic_name", "cn", "sta_time"))
-        wh.replace_slices(rows, table.format(grain=grain), ["sta_time"], periods[grain], layout=year_of_key,
+        wh.replace_slices(rows, table.format(grain=grain), ["sta_time"], periods[grain], prefix=4,
                           verify=False)
 
 
@@ -55,8 +56,7 @@ def status_report(wh: Warehouse, tasks: DataFrame, codes: DataFrame, led: DataFr
                   info: str = "status counts written", periods: DataFrame | None = None) -> DataFrame:
     """Status label counts for every pending period (or ``periods``), published
     per grain; the reported ledger rows get ``info`` and stay pending."""
-    periods = ledger.pending_periods(led) if periods is None else periods
-    periods = cut_lineage(periods)
+    periods = _local(ledger.pending_periods(led) if periods is None else periods)
     counts = cut_lineage(ledger.pending_counts(tasks, codes, periods, "status_update_time", "task_status"))
     publish_period_counts(wh, counts, _periods_by_grain(periods), STATUS_TABLE, "task_status")
     wh.replace_all(ledger.note(led, periods, info), LEDGER_TABLE)
@@ -68,8 +68,7 @@ def type_report(wh: Warehouse, tasks: DataFrame, codes: DataFrame, led: DataFram
                 periods: DataFrame | None = None) -> DataFrame:
     """Schedule-type label counts by creation time for every pending period,
     published per grain; then the reported periods are marked done."""
-    periods = ledger.pending_periods(led) if periods is None else periods
-    periods = cut_lineage(periods)
+    periods = _local(ledger.pending_periods(led) if periods is None else periods)
     counts = cut_lineage(ledger.pending_counts(tasks, codes, periods, "task_create_time", "task_schedule_type"))
     publish_period_counts(wh, counts, _periods_by_grain(periods), TYPE_TABLE, "task_schedule_type")
     wh.replace_all(ledger.complete(led, periods, info, done_status), LEDGER_TABLE)
@@ -95,7 +94,7 @@ def today_report(wh: Warehouse, tasks: DataFrame, as_of: datetime) -> DataFrame:
     """Today's hourly and daily figures; only today's slice is replaced."""
     day = as_of.date().isoformat()
     rows = headline.today_activity(tasks, as_of).withColumn("day", F.lit(day))
-    staged = wh.replace_slices(rows, "today_activity", ["day"], [(day,)], layout=year_of_key)
+    staged = wh.replace_slices(rows, "today_activity", ["day"], [(day,)], prefix=4)
     return staged.drop("day")
 
 
@@ -127,7 +126,7 @@ def customer_growth_report(wh: Warehouse, regs: DataFrame, day_ledger: DataFrame
                 .withColumn("f_day", F.col("f_day").cast("string")))
         cols = [c for c in part.columns if c != "f_day"] + ["f_day"]
         wh.replace_slices(part.select(*cols), f"customer_growth_{grain}", ["f_day"], reported,
-                          layout=year_of_key)
+                          prefix=4)
     hit = days.withColumn("_hit", F.lit(True))
     new_ledger = (day_ledger.join(F.broadcast(hit), "f_day", "left")
                   .select("f_day", F.when(F.col("_hit"), F.lit(done_status))
