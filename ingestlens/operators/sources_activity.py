@@ -23,10 +23,15 @@ from ingestlens.session import bounded_broadcast
 T = "status_update_time"
 
 
+def key_frequency(df: DataFrame, key: str, descending: bool = True) -> DataFrame:
+    """``(key, cnt)``: rows per key value, ordered by count (ties by key)."""
+    order = F.desc("cnt") if descending else F.asc("cnt")
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("cnt")).orderBy(order, F.asc(key))
+
+
 def task_frequency(tasks: DataFrame) -> DataFrame:
     """``(source_id, cnt)`` ordered by count descending, then source id."""
-    return (tasks.groupBy("source_id").agg(F.count(F.lit(1)).alias("cnt"))
-            .orderBy(F.desc("cnt"), F.asc("source_id")))
+    return key_frequency(tasks, "source_id")
 
 
 def failure_rate_by_day(tasks: DataFrame) -> DataFrame:

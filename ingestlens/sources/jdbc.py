@@ -48,3 +48,35 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
     if mode == "overwrite":
         props.setdefault("truncate", "true")
     df.write.jdbc(url, table, mode=mode, properties=props)
+
+
+def replace_slice_jdbc(df: DataFrame, url: str, table: str, slice_col: str, value: str,
+                       properties: dict[str, str] | None = None, staging_table: str | None = None) -> None:
+    """Replace the rows of one slice (``slice_col = value``) of a database table.
+
+    Spark's JDBC writer cannot delete, so the executors first write ``df`` in
+    parallel to a staging table; then one database transaction deletes the
+    slice and copies the staged rows in.  The slice is cleared also when
+    ``df`` is empty, and a failure rolls back, leaving the old rows.
+    """
+    props = dict(properties or {})
+    staging = staging_table or f"{table}_staging"
+    write_jdbc(df, url, staging, mode="overwrite", properties=props)
+    jvm = df.sparkSession.sparkContext._jvm
+    info = jvm.java.util.Properties()
+    for k, v in props.items():
+        info.setProperty(k, v)
+    conn = jvm.java.sql.DriverManager.getConnection(url, info)
+    try:
+        conn.setAutoCommit(False)
+        delete = conn.prepareStatement(f"DELETE FROM {table} WHERE {slice_col} = ?")
+        delete.setString(1, str(value))
+        delete.executeUpdate()
+        cols = ", ".join(df.columns)
+        conn.createStatement().executeUpdate(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}")
+        conn.commit()
+    except Exception:
+        conn.rollback()
+        raise
+    finally:
+        conn.close()
