@@ -55,3 +55,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# Settings a cluster session should carry for these jobs at large scale; the
+# library never sets them itself.  Adaptive execution sizes shuffle partitions
+# from the data, converts joins to broadcasts when a side proves small at run
+# time, and splits skewed join partitions; large input splits keep the number
+# of scan tasks manageable on wide tables.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}

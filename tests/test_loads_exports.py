@@ -68,7 +68,7 @@ def test_validation_split(spark, odd, wh):
 def test_keyword_index_upsert(spark, odd, wh):
     got = jobs.keyword_index_publish(spark, odd, warehouse=wh)
     assert_same(got, odd, text.keyword_documents_sql(R))
-    # A newer build of one brand replaces only that document.
+    # A newer build of one brand replaces only that document; the word is made up for the test.
     one = got.limit(1).collect()[0]
     words = spark.createDataFrame([(one.id, "zzz made-up word")], "categoryname string, targetword string")
     later = datetime(2027, 1, 2)
