@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,20 +22,47 @@ class RowCountMismatch(RuntimeError):
     """The written table does not hold as many rows as the source."""
 
 
-def load_snapshot(wh: Warehouse, source: DataFrame, table: str = "tasks_snapshot") -> DataFrame:
+def load_snapshot(wh: Warehouse, source: DataFrame, table: str = "tasks_snapshot",
+                  buckets: int | None = 16, by_month: bool = True) -> DataFrame:
     """Replace ``table`` with a copy of ``source`` under the declared task schema.
 
     The schema is checked before anything is written, so a source with a
     missing or retyped column leaves the old snapshot in place.  After the
     write, the table's row count must equal the source's.
+
+    Layout: partitioned by ``update_month`` (``yyyy-MM`` of the last status
+    update) so that period reports prune whole months, and bucketed and sorted
+    by ``task_id`` so that per-task reductions (current state, versions,
+    de-duplication) read co-located rows without a shuffle.  Returns the
+    eleven declared columns.
     """
     checked = check_schema(source, TASKS)
-    staged = wh.replace_all(checked, table)
+    staged = cut_lineage(checked)
     expected = staged.count()
-    written = wh.read(table).count()
+    out = staged
+    writer_cols: list[str] = []
+    if by_month:
+        out = out.withColumn("update_month", F.date_format(F.to_date("status_update_time"), "yyyy-MM"))
+        writer_cols = ["update_month"]
+    # Written and counted under a new name first; the old snapshot stays
+    # readable until the new one is complete, then the names are swapped.
+    candidate = f"{table}_next_{uuid.uuid4().hex[:12]}"
+    writer = out.write.format("parquet")
+    if writer_cols:
+        writer = writer.partitionBy(*writer_cols)
+    if buckets:
+        writer = writer.bucketBy(buckets, "task_id").sortBy("task_id")
+    writer.saveAsTable(wh.name(candidate))
+    written = wh.read(candidate).count()
     if written != expected:
         raise RowCountMismatch(f"{table}: wrote {written} rows, source has {expected}")
-    return wh.read(table)
+    wh.drop(table)
+    wh.spark.sql(f"ALTER TABLE {wh.name(candidate)} RENAME TO {wh.name(table)}")
+    if writer_cols:
+        # Re-register the partitions under the table's new location.
+        wh.spark.sql(f"ALTER TABLE {wh.name(table)} RECOVER PARTITIONS")
+    wh.spark.catalog.refreshTable(wh.name(table))
+    return wh.read(table).select(*TASK_COLUMNS)
 
 
 def _merge_latest(old: DataFrame, new: DataFrame) -> DataFrame:

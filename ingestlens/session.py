@@ -69,5 +69,4 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.shuffle.partitions": "4000",
     "spark.sql.files.maxPartitionBytes": "512m",
-    "spark.sql.parquet.aggregatePushdown": "true",
 }

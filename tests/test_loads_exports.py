@@ -108,3 +108,11 @@ def test_index_roundtrip_with_match(spark, odd, scratch):
 def test_cross_source_join(spark, odd):
     from ingestlens.operators.sources_activity import CROSS_SOURCE_JOIN_SQL
     assert_same(jobs.cross_source_join(spark, odd), odd, CROSS_SOURCE_JOIN_SQL)
+
+
+def test_bucketed_snapshot_needs_no_shuffle_for_current_state(spark, sf0001, wh):
+    from tests.test_plans import plan
+    snap = jobs.tasks_snapshot_load(spark, sf0001, warehouse=wh)
+    text = plan(current_state.current_state(snap))
+    assert "Exchange hashpartitioning(task_id" not in text
+    assert_same(current_state.current_state(snap), sf0001, current_state.TASK_CURRENT_STATE_SQL)
