@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,3 +39,24 @@ def parse_wall_clock(text: Column) -> Column:
     well_formed = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
     stamp = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
     return F.when(well_formed, stamp)
+
+
+# Month partition column of the warehouse task snapshot (``yyyy-MM`` of the
+# last status update).
+MONTH_PARTITION = "update_month"
+
+
+def in_range(df, time_col: str, start: datetime, end: datetime):
+    """Rows of ``df`` with ``start <= time_col < end``.
+
+    The bounds are literals Parquet pushes into the scan.  When ``df`` is the
+    month-partitioned task snapshot, the matching months are also selected on
+    the partition column, so whole months outside the range are never listed.
+    """
+    t = F.col(time_col)
+    cond = (t >= ntz(start)) & (t < ntz(end))
+    if time_col == "status_update_time" and MONTH_PARTITION in df.columns:
+        last = end - timedelta(microseconds=1)
+        month = F.col(MONTH_PARTITION)
+        cond = cond & (month >= F.lit(start.strftime("%Y-%m"))) & (month <= F.lit(last.strftime("%Y-%m")))
+    return df.where(cond)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestlens.functions.periods import GRAINS, key_bounds, keys_from_hour
-from ingestlens.functions.times import ntz
+from ingestlens.functions.times import in_range, ntz
 from ingestlens.operators.counts import label
 from ingestlens.session import bounded_broadcast
 
@@ -105,11 +105,10 @@ def pending_counts(facts: DataFrame, codes: DataFrame, periods: DataFrame,
     labelling.  Any number of pending periods costs one scan.
     """
     lo, hi = time_range(periods)
-    t = F.col(time_col)
     if lo is None or hi is None:
         facts = facts.where(F.lit(False))
     else:
-        facts = facts.where((t >= ntz(lo)) & (t < ntz(hi)))
+        facts = in_range(facts, time_col, lo, hi)
     per_period = _expand_grains(_hourly(facts, time_col, code_col), code_col)
     wanted = bounded_broadcast(periods.select(*KEY).distinct())
     kept = per_period.join(wanted, KEY, "left_semi")
@@ -125,7 +124,7 @@ def missing_periods(tasks: DataFrame, ledger: DataFrame, start: datetime, end: d
     status.
     """
     t = F.col(time_col)
-    rows = tasks.where((t >= ntz(start)) & (t < ntz(end)))
+    rows = in_range(tasks, time_col, start, end)
     hourly = rows.groupBy(F.to_date(t).alias("_d"), F.hour(t).alias("_h")).agg(F.count(F.lit(1)).alias("cn"))
     per_period = _expand_grains(hourly, None)
     known = ledger.select(*KEY).distinct()

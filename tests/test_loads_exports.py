@@ -116,3 +116,15 @@ def test_bucketed_snapshot_needs_no_shuffle_for_current_state(spark, sf0001, wh)
     text = plan(current_state.current_state(snap))
     assert "Exchange hashpartitioning(task_id" not in text
     assert_same(current_state.current_state(snap), sf0001, current_state.TASK_CURRENT_STATE_SQL)
+
+
+def test_reports_prune_snapshot_months(spark, sf0001, wh):
+    from tests.test_plans import plan
+    from ingestlens.operators import headline
+    jobs.tasks_snapshot_load(spark, sf0001, warehouse=wh)
+    snap = wh.read("tasks_snapshot")
+    text = plan(headline.today_activity(snap, R))
+    assert "PartitionFilters: [isnotnull(update_month" in text and "2026-12" in text
+    assert_same(headline.today_activity(snap, R).select(
+        "dt_type", "dt", "in_data_total", "in_task_total", "in_ok_task_total", "in_fail_task_total"),
+        sf0001, headline.today_report_sql(R))
