@@ -1,4 +1,4 @@
-"""Exact nearest-rank percentiles per group, computed with a distributed sort.
+"""Global row positions by a distributed sort, and exact nearest-rank percentiles.
 
 Collecting a group's values into one buffer (as ``percentile`` and
 ``percentile_disc`` do) breaks when one group holds a large share of the rows.
@@ -22,23 +22,35 @@ from ingestlens.session import cut_lineage
 _LOCAL_BITS = 33
 
 
-def nearest_rank(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
-    """``(*keys, <name>...)``: for each group the value at rank ``ceil(p * n)``.
+def with_positions(df: DataFrame, order: list[str]) -> DataFrame:
+    """``df`` sorted by ``order`` across the cluster, with its 0-based position ``_pos``.
 
-    NULL values are ignored; NULL keys form their own group.
+    Rows are range-partitioned and sorted, each row's place inside its
+    partition comes from ``monotonically_increasing_id`` and each partition's
+    offset from a count per partition, so no key - however many rows it has -
+    is gathered into one task.  The sorted rows are staged once so positions
+    stay fixed if a partition is recomputed.
     """
-    base = df.where(F.col(value).isNotNull()).select(*keys, value)
-    ordered = base.orderBy(*keys, value).withColumn("_mid", F.monotonically_increasing_id())
-    # Positions must not change if a partition is recomputed: materialise once.
+    cols = df.columns
+    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     indexed = cut_lineage(ordered.select(
-        *keys, value, F.shiftright("_mid", _LOCAL_BITS).alias("_pid"),
+        *cols, F.shiftright("_mid", _LOCAL_BITS).alias("_pid"),
         F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local")))
     per_part = indexed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a short series, so an unpartitioned window is fine.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    positioned = (indexed.join(F.broadcast(offsets), "_pid")
-                  .select(*keys, value, (F.col("_off") + F.col("_local")).alias("_pos")))
+    return (indexed.join(F.broadcast(offsets), "_pid")
+            .select(*cols, (F.col("_off") + F.col("_local")).alias("_pos")))
+
+
+def nearest_rank(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+    """``(*keys, <name>...)``: for each group the value at rank ``ceil(p * n)``.
+
+    NULL values are ignored; NULL keys form their own group.
+    """
+    base = df.where(F.col(value).isNotNull()).select(*keys, value)
+    positioned = with_positions(base, [*keys, value])
     groups = positioned.groupBy(*keys).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     targets = groups.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(name).alias("_name"),

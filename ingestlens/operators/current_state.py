@@ -15,9 +15,10 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ingestlens.functions.percentiles import with_positions
 from ingestlens.functions.times import ntz, seconds_between
 from ingestlens.operators.counts import label
 from ingestlens.sources.tables import TASK_COLUMNS
@@ -84,14 +85,20 @@ def status_transitions(tasks: DataFrame) -> DataFrame:
     """Counts of consecutive status pairs across each task's versions.
 
     Versions are the distinct (task_id, time) rows with a time, in time order;
-    each consecutive pair is a transition, also between equal statuses.
+    each consecutive pair is a transition, also between equal statuses.  The
+    versions are sorted by (task_id, time) across the cluster and each row is
+    joined to the row at the next global position when both belong to the
+    same task: an equi-join on a unique position, so a task with very many
+    versions is spread over many partitions instead of one window partition.
     """
     versions = (tasks.where(F.col(T).isNotNull())
                 .groupBy("task_id", T).agg(F.first("task_status").alias("s")))
-    w = Window.partitionBy("task_id").orderBy(T)
-    pairs = versions.select(F.lag("s").over(w).alias("from_status"), F.col("s").alias("to_status"),
-                            (F.row_number().over(w) > 1).alias("_has_prev"))
-    return (pairs.where("_has_prev").groupBy("from_status", "to_status")
+    pos = with_positions(versions, ["task_id", T])
+    cur = pos.select(F.col("task_id").alias("_t1"), F.col("s").alias("from_status"), F.col("_pos").alias("_p1"))
+    nxt = pos.select(F.col("task_id").alias("_t2"), F.col("s").alias("to_status"),
+                     (F.col("_pos") - 1).alias("_p1"))
+    pairs = cur.join(nxt, "_p1", "inner").where(F.col("_t1") == F.col("_t2"))
+    return (pairs.groupBy("from_status", "to_status")
             .agg(F.count(F.lit(1)).cast("bigint").alias("cnt")))
 
 
