@@ -37,9 +37,8 @@ def load_snapshot(wh: Warehouse, source: DataFrame, table: str = "tasks_snapshot
     eleven declared columns.
     """
     checked = check_schema(source, TASKS)
-    staged = cut_lineage(checked)
-    expected = staged.count()
-    out = staged
+    expected = checked.count()
+    out = checked
     writer_cols: list[str] = []
     if by_month:
         out = out.withColumn("update_month", F.date_format(F.to_date("status_update_time"), "yyyy-MM"))
@@ -101,6 +100,7 @@ def validate_and_split(wh: Warehouse, tasks: DataFrame, codes: DataFrame, future
     """Write rows passing every rule to ``clean_table``, the others with their reason
     to ``quarantine_table``; returns ``(task_id, status_update_time, reason)``."""
     checked = cut_lineage(quality.validate_tasks(tasks, codes, future_after))
-    wh.replace_all(checked.where(F.col("reason").isNull()).select(*TASK_COLUMNS), clean_table)
-    wh.replace_all(checked.where(F.col("reason").isNotNull()).select(*TASK_COLUMNS, "reason"), quarantine_table)
+    wh.replace_all(checked.where(F.col("reason").isNull()).select(*TASK_COLUMNS), clean_table, stage=False)
+    wh.replace_all(checked.where(F.col("reason").isNotNull()).select(*TASK_COLUMNS, "reason"), quarantine_table,
+                   stage=False)
     return checked.select("task_id", "status_update_time", "reason")

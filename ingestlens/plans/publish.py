@@ -67,15 +67,21 @@ class Warehouse:
 
     # -- whole-table writes ---------------------------------------------------
 
-    def replace_all(self, df: DataFrame, table: str) -> DataFrame:
-        """Replace every row of ``table`` with ``df``; keeps the table's layout."""
-        staged = cut_lineage(df)
+    def replace_all(self, df: DataFrame, table: str, stage: bool = True) -> DataFrame:
+        """Replace every row of ``table`` with ``df``; keeps the table's layout.
+
+        With ``stage`` (the default) ``df`` is first materialised in the
+        checkpoint folder, which is required when it is derived from ``table``
+        itself; a caller whose ``df`` is already staged, or independent of the
+        table, may pass ``stage=False`` to write it once.
+        """
+        staged = cut_lineage(df) if stage else df
         if self.exists(table):
             staged.select(*self.read(table).columns).write.insertInto(self.name(table), overwrite=True)
             self.spark.catalog.refreshTable(self.name(table))
         else:
             staged.write.format("parquet").saveAsTable(self.name(table))
-        return staged
+        return staged if stage else self.read(table)
 
     def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
         if self.exists(table):

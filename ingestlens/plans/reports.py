@@ -83,11 +83,11 @@ def volume_report(wh: Warehouse, tasks: DataFrame, as_of: datetime) -> DataFrame
 
 
 def change_ratio_report(wh: Warehouse, tasks: DataFrame, as_of: datetime) -> DataFrame:
-    return wh.replace_all(volume.period_change(tasks, as_of), "change_ratio")
+    return wh.replace_all(volume.period_change(tasks, as_of), "change_ratio", stage=False)
 
 
 def lifetime_totals_report(wh: Warehouse, tasks: DataFrame) -> DataFrame:
-    return wh.replace_all(headline.lifetime_totals(tasks), "lifetime_totals")
+    return wh.replace_all(headline.lifetime_totals(tasks), "lifetime_totals", stage=False)
 
 
 def today_report(wh: Warehouse, tasks: DataFrame, as_of: datetime) -> DataFrame:
