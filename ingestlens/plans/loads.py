@@ -23,7 +23,7 @@ class RowCountMismatch(RuntimeError):
 
 
 def load_snapshot(wh: Warehouse, source: DataFrame, table: str = "tasks_snapshot",
-                  buckets: int | None = 16, by_month: bool = True) -> DataFrame:
+                  buckets: int | None = 8, by_month: bool = True) -> DataFrame:
     """Replace ``table`` with a copy of ``source`` under the declared task schema.
 
     The schema is checked before anything is written, so a source with a
@@ -46,6 +46,9 @@ def load_snapshot(wh: Warehouse, source: DataFrame, table: str = "tasks_snapshot
     # Written and counted under a new name first; the old snapshot stays
     # readable until the new one is complete, then the names are swapped.
     candidate = f"{table}_next_{uuid.uuid4().hex[:12]}"
+    if buckets:
+        # One task per bucket: each writes one file per month it holds.
+        out = out.repartition(buckets, "task_id")
     writer = out.write.format("parquet")
     if writer_cols:
         writer = writer.partitionBy(*writer_cols)
