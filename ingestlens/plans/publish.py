@@ -16,6 +16,7 @@ partition and a reader of other slices is never disturbed.
 from __future__ import annotations
 
 import contextlib
+import uuid
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from ingestlens.session import cut_lineage
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+# Up to this many partitions are replaced one static overwrite at a time.
+_STATIC_LIMIT = 4
 
 
 @contextlib.contextmanager
@@ -140,11 +143,14 @@ class Warehouse:
     def _replace_partitions(self, df: DataFrame, table: str, partition_cols: list[str],
                             wanted: list[tuple], check: bool = True) -> DataFrame:
         staged = cut_lineage(df)
+        self._ensure_partitioned(staged, table, partition_cols)
+        if not check and len(wanted) <= _STATIC_LIMIT:
+            self._overwrite_static(staged, table, partition_cols, wanted)
+            return staged
         present = {tuple(r) for r in staged.select(*partition_cols).distinct().collect()}
         stray = present - set(wanted)
         if check and stray:
             raise ValueError(f"rows outside the reported slices: {sorted(stray)[:5]}")
-        self._ensure_partitioned(staged, table, partition_cols)
         columns = self.read(table).columns
         if present:
             with _dynamic_overwrite(self.spark):
@@ -158,6 +164,23 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name(table))
         return staged
 
+    def _overwrite_static(self, staged: DataFrame, table: str, partition_cols: list[str],
+                          wanted: list[tuple]) -> None:
+        """One static ``INSERT OVERWRITE ... PARTITION`` per slice: an empty
+        selection clears its partition, so no scan for present slices is needed."""
+        view = f"_ingestlens_staged_{uuid.uuid4().hex[:12]}"
+        staged.createOrReplaceTempView(view)
+        data_cols = ", ".join(f"`{c}`" for c in self.read(table).columns if c not in partition_cols)
+        try:
+            for values in wanted:
+                spec = ", ".join(f"`{c}` = {_literal(v)}" for c, v in zip(partition_cols, values))
+                where = " AND ".join(f"`{c}` = {_literal(v)}" for c, v in zip(partition_cols, values))
+                self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({spec}) "
+                               f"SELECT {data_cols} FROM `{view}` WHERE {where}")
+        finally:
+            self.spark.catalog.dropTempView(view)
+        self.spark.catalog.refreshTable(self.name(table))
+
     def replace_slice(self, df: DataFrame, table: str, slice_col: str, value) -> DataFrame:
         """Replace one slice (``slice_col = value``) with ``df``, which may be empty."""
         return self.replace_slices(df, table, [slice_col], [(value,)])
