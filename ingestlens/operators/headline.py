@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestlens.functions.measures import ratio4
-from ingestlens.functions.times import in_range, ntz
+from ingestlens.functions.times import in_range
 from ingestlens.operators.counts import label
 
 T = "status_update_time"
@@ -77,7 +77,6 @@ def source_volume(tasks: DataFrame, codes: DataFrame, as_of: datetime) -> DataFr
     datasource_type_name, task_in_size)``.
     """
     year = as_of.year
-    t = F.col(T)
     agg = (in_range(tasks, T, datetime(year, 1, 1), datetime(year + 1, 1, 1)).where(F.col(SIZE) != 0)
            .groupBy("datasource_type").agg(F.sum(SIZE).alias("task_in_size")))
     labelled = label(agg, codes, "datasource_type", "datasource_type_name")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestlens.functions.periods import GRAINS, key_bounds, keys_from_hour
-from ingestlens.functions.times import in_range, ntz
+from ingestlens.functions.times import in_range
 from ingestlens.operators.counts import label
 from ingestlens.session import bounded_broadcast
 

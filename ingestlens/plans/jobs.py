@@ -14,7 +14,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlens.operators import (approx, counts, current_state, growth, headline, ledger, models, quality,
+from ingestlens.operators import (approx, counts, current_state, growth, ledger, models, quality,
                                   sources_activity, text, volume)
 from ingestlens.plans import exports, loads, reports
 from ingestlens.plans.publish import Warehouse
