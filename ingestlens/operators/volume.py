@@ -17,7 +17,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ingestlens.functions.measures import change_ratio
+from ingestlens.functions.measures import change_ratio, ratio4
 from ingestlens.functions.times import day_lit, ntz
 
 T = "status_update_time"
@@ -153,34 +153,48 @@ def anomaly_days(tasks: DataFrame, lookback: int = 28, threshold: float = 3.0) -
 
 # --- current-period series -----------------------------------------------------
 
-def volume_series(tasks: DataFrame, as_of: datetime, lookback_days: int = 7) -> DataFrame:
+def _iso_week_start(day) -> datetime:
+    monday = day - timedelta(days=day.isoweekday() - 1)
+    return datetime.combine(monday, datetime.min.time())
+
+
+def volume_series(tasks: DataFrame, as_of: datetime, lookback_days: int = 7,
+                  week_scope: str = "any_year") -> DataFrame:
     """The nine volume series of the dashboard as of ``as_of``.
 
     ``(dt_type, dt, in_data_total)``: ``mon_day``/``mon_total`` for the month of
     ``as_of``, ``year_day``/``year_mon``/``year_total`` for its year,
     ``fast_week_day``/``fast_week_total`` from ``as_of``'s date minus
     ``lookback_days`` onwards, and ``week_day``/``week_total`` for dates whose
-    ISO week number equals ``as_of``'s in any year.  Current periods have no
-    upper cutoff.  Days without rows are absent; a series without rows has no
-    total row.  All nine come from one scan and one daily aggregate.
+    ISO week number equals ``as_of``'s in any year (``week_scope='any_year'``,
+    the dashboard's rule) or only in ``as_of``'s own ISO week
+    (``week_scope='iso'``, a range the scan can prune on).  Current periods have
+    no upper cutoff.  Days without rows are absent; a series without rows has
+    no total row.  All nine come from one scan and one daily aggregate.
     """
+    if week_scope not in ("any_year", "iso"):
+        raise ValueError(f"unknown week_scope {week_scope!r}")
     today = as_of.date()
     year, month = today.year, today.month
     week = today.isocalendar()[1]
+    week_lo = _iso_week_start(today)
+    week_hi = week_lo + timedelta(days=7)
     trail_from = today - timedelta(days=lookback_days)
     t = F.col(T)
-    year_lo = ntz(datetime(year, 1, 1))
-    year_hi = ntz(datetime(year + 1, 1, 1))
+    in_week_rows = ((t >= ntz(week_lo)) & (t < ntz(week_hi))) if week_scope == "iso" else (F.weekofyear(t) == week)
     keep = (t.isNotNull()
-            & (((t >= year_lo) & (t < year_hi))
+            & (((t >= ntz(datetime(year, 1, 1))) & (t < ntz(datetime(year + 1, 1, 1))))
                | (t >= ntz(datetime.combine(trail_from, datetime.min.time())))
-               | (F.weekofyear(t) == week)))
+               | in_week_rows))
     day = (tasks.where(keep).groupBy(F.to_date(t).alias("d")).agg(F.sum(SIZE).alias("v")))
     ds = F.col("d").cast("string")
     in_month = (F.year("d") == year) & (F.month("d") == month)
     in_year = F.year("d") == year
     in_trail = F.col("d") >= day_lit(trail_from)
-    in_week = F.weekofyear("d") == week
+    if week_scope == "iso":
+        in_week = (F.col("d") >= day_lit(week_lo)) & (F.col("d") < day_lit(week_hi))
+    else:
+        in_week = F.weekofyear("d") == week
 
     def tag(cond, dt_type, dt):
         return F.when(cond, F.struct(F.lit(dt_type).alias("dt_type"), dt.alias("dt")))
@@ -195,30 +209,50 @@ def volume_series(tasks: DataFrame, as_of: datetime, lookback_days: int = 7) ->
             .groupBy("p.dt_type", "p.dt").agg(F.sum("v").alias("in_data_total")))
 
 
-def period_change(tasks: DataFrame, as_of: datetime) -> DataFrame:
+def period_change(tasks: DataFrame, as_of: datetime, week_scope: str = "any_year",
+                  base: str = "current") -> DataFrame:
     """One row ``(week_ratio, month_ratio)`` of change against the prior period.
 
-    Week: current = rows whose ISO week number equals ``as_of``'s (any year);
-    previous = rows in the week number of ``as_of - 7 days`` up to that
-    instant.  Month: current = ``as_of``'s calendar month; previous = the month
-    of ``as_of - 1 month`` up to that instant (clamped to the month end).
-    Always exactly one row, from a single global aggregate.
+    Week: current = rows whose ISO week number equals ``as_of``'s (any year;
+    with ``week_scope='iso'`` only ``as_of``'s own ISO week); previous = rows in
+    the week of ``as_of - 7 days`` up to that instant.  Month: current =
+    ``as_of``'s calendar month; previous = the month of ``as_of - 1 month`` up
+    to that instant (clamped to the month end).  The change is divided by the
+    current value, -1 when that is 0 or missing (``base='current'``, the
+    dashboard's rule), or by the previous value, NULL when that is 0
+    (``base='previous'``).  Always exactly one row, from one global aggregate.
     """
+    if week_scope not in ("any_year", "iso"):
+        raise ValueError(f"unknown week_scope {week_scope!r}")
+    if base not in ("current", "previous"):
+        raise ValueError(f"unknown base {base!r}")
     t = F.col(T)
     r = ntz(as_of)
     week_cut = r - F.expr("INTERVAL 7 DAYS")
     month_cut = r - F.expr("INTERVAL 1 MONTH")
     cur_month = F.trunc(F.to_date(r), "month")
     prev_month = F.trunc(F.to_date(month_cut), "month")
+    if week_scope == "iso":
+        lo = _iso_week_start(as_of.date())
+        prev_lo = lo - timedelta(days=7)
+        in_cur_week = (t >= ntz(lo)) & (t < ntz(lo + timedelta(days=7)))
+        in_prev_week = (t >= ntz(prev_lo)) & (t < ntz(lo))
+    else:
+        in_cur_week = F.weekofyear(t) == F.weekofyear(r)
+        in_prev_week = F.weekofyear(t) == F.weekofyear(week_cut)
     size = F.col(SIZE)
     sums = tasks.where(t.isNotNull()).agg(
-        F.sum(F.when(F.weekofyear(t) == F.weekofyear(r), size)).alias("wc"),
-        F.sum(F.when((F.weekofyear(t) == F.weekofyear(week_cut)) & (t <= week_cut), size)).alias("wp"),
+        F.sum(F.when(in_cur_week, size)).alias("wc"),
+        F.sum(F.when(in_prev_week & (t <= week_cut), size)).alias("wp"),
         F.sum(F.when(F.trunc(F.to_date(t), "month") == cur_month, size)).alias("mc"),
         F.sum(F.when((F.trunc(F.to_date(t), "month") == prev_month) & (t <= month_cut), size)).alias("mp"))
-    return sums.select(change_ratio(F.col("wc"), F.col("wp")).alias("week_ratio"),
-                       change_ratio(F.col("mc"), F.col("mp")).alias("month_ratio"))
-
+    if base == "current":
+        week, month = change_ratio(F.col("wc"), F.col("wp")), change_ratio(F.col("mc"), F.col("mp"))
+    else:
+        def on_previous(cur, prev):
+            return ratio4(F.coalesce(cur, F.lit(0)) - F.coalesce(prev, F.lit(0)), prev)
+        week, month = on_previous(F.col("wc"), F.col("wp")), on_previous(F.col("mc"), F.col("mp"))
+    return sums.select(week.alias("week_ratio"), month.alias("month_ratio"))
 
 # The same results stated in DuckDB SQL (plain multi-step forms), for the tests.
 

@@ -102,6 +102,17 @@ def test_period_change(tasks):
     assert row[0].month_ratio == pytest.approx(0.2)
 
 
+def test_iso_week_scope_and_previous_base(tasks):
+    got = {(r.dt_type, r.dt): r.in_data_total for r in volume.volume_series(tasks, AS_OF, week_scope="iso").collect()}
+    assert {k[1]: v for k, v in got.items() if k[0] == "week_day"} == {"2020-05-11": None, "2020-05-13": 180}
+    assert got[("week_total", "ben_week")] == 180
+    row = volume.period_change(tasks, AS_OF, week_scope="iso").first()
+    assert row.week_ratio == pytest.approx(0.7222)
+    row = volume.period_change(tasks, AS_OF, base="previous").first()
+    assert row.week_ratio == pytest.approx(round((187 - 50) / 50, 4))
+    assert row.month_ratio == pytest.approx(round((250 - 200) / 200, 4))
+
+
 def test_period_change_on_empty_input(tasks):
     row = volume.period_change(tasks.limit(0), AS_OF).collect()
     assert [(r.week_ratio, r.month_ratio) for r in row] == [(-1.0, -1.0)]
