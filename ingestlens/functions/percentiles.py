@@ -17,7 +17,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ingestlens.session import cut_lineage
+from ingestlens.session import broadcast_known, cut_lineage
 
 _LOCAL_BITS = 33
 
@@ -40,7 +40,9 @@ def with_positions(df: DataFrame, order: list[str]) -> DataFrame:
     # One row per partition: a short series, so an unpartitioned window is fine.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (indexed.join(F.broadcast(offsets), "_pid")
+    # One row per partition of the sorted data: a count known without a job.
+    offsets = broadcast_known(offsets, indexed.rdd.getNumPartitions())
+    return (indexed.join(offsets, "_pid")
             .select(*cols, (F.col("_off") + F.col("_local")).alias("_pos")))
 
 

@@ -117,7 +117,7 @@ def cumulative_by_day(tasks: DataFrame) -> DataFrame:
     before = Window.orderBy("y").rowsBetween(Window.unboundedPreceding, -1)
     offsets = yearly.select("y", F.coalesce(F.sum("yv").over(before), F.lit(0)).alias("ov"),
                             F.coalesce(F.sum("yr").over(before), F.lit(0)).alias("orr"))
-    return (ran.join(F.broadcast(offsets), "y")
+    return (ran.join(offsets, "y")
             .select(F.col("d").alias("dt"), F.col("volume").cast("bigint").alias("day_volume"),
                     (F.col("cv") + F.col("ov")).cast("bigint").alias("cum_volume"),
                     (F.col("cr") + F.col("orr")).cast("bigint").alias("cum_rows")))

@@ -22,7 +22,7 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlens.session import cut_lineage
+from ingestlens.session import broadcast_known, cut_lineage
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 # Up to this many partitions are replaced one static overwrite at a time.
@@ -129,16 +129,16 @@ class Warehouse:
             return self._replace_partitions(df, table, slice_cols, wanted, check=verify)
         (col,) = slice_cols
         new = df.withColumn("_part", F.substring(F.col(col), 1, prefix))
-        keys = self.spark.createDataFrame(wanted, df.select(col).schema)
-        if verify and new.join(F.broadcast(keys), slice_cols, "left_anti").limit(1).count():
+        keys = broadcast_known(self.spark.createDataFrame(wanted, df.select(col).schema), len(wanted))
+        if verify and new.join(keys, slice_cols, "left_anti").limit(1).count():
             raise ValueError("rows outside the reported slices")
         touched = sorted({str(s[0])[:prefix] for s in wanted})
         self._ensure_partitioned(new, table, ["_part"])
         old = self.read(table).where(F.col("_part").isin(touched))
-        kept = old.join(F.broadcast(keys), slice_cols, "left_anti")
+        kept = old.join(keys, slice_cols, "left_anti")
         merged = kept.unionByName(new.select(*kept.columns))
         staged = self._replace_partitions(merged, table, ["_part"], [(p,) for p in touched], check=False)
-        return staged.join(F.broadcast(keys), slice_cols, "left_semi").drop("_part")
+        return staged.join(keys, slice_cols, "left_semi").drop("_part")
 
     def _replace_partitions(self, df: DataFrame, table: str, partition_cols: list[str],
                             wanted: list[tuple], check: bool = True) -> DataFrame:
@@ -206,7 +206,7 @@ class Warehouse:
             staged.repartition("_bucket").write.format("parquet").partitionBy("_bucket").saveAsTable(self.name(table))
             return staged
         touched = incoming.select("_bucket").distinct()
-        old = self.read(table).join(F.broadcast(touched), "_bucket", "left_semi")
+        old = self.read(table).join(broadcast_known(touched, buckets), "_bucket", "left_semi")
         merged = merge(old, incoming)
         staged = cut_lineage(merged)
         with _dynamic_overwrite(self.spark):

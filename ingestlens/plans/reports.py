@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ingestlens.functions.periods import GRAINS
 from ingestlens.operators import growth, headline, ledger, volume
 from ingestlens.plans.publish import Warehouse
-from ingestlens.session import cut_lineage
+from ingestlens.session import broadcast_known, cut_lineage
 
 STATUS_TABLE = "status_counts_{grain}"
 TYPE_TABLE = "type_counts_{grain}"
@@ -128,7 +128,7 @@ def customer_growth_report(wh: Warehouse, regs: DataFrame, day_ledger: DataFrame
         wh.replace_slices(part.select(*cols), f"customer_growth_{grain}", ["f_day"], reported,
                           prefix=4)
     hit = days.withColumn("_hit", F.lit(True))
-    new_ledger = (day_ledger.join(F.broadcast(hit), "f_day", "left")
+    new_ledger = (day_ledger.join(broadcast_known(hit, len(reported)), "f_day", "left")
                   .select("f_day", F.when(F.col("_hit"), F.lit(done_status))
                           .otherwise(F.col("status")).alias("status")))
     wh.replace_all(new_ledger, DAY_LEDGER_TABLE)
