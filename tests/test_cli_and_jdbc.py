@@ -14,6 +14,8 @@ def test_cli_lists_and_runs_a_job(spark, sf0001, scratch, capsys):
     out = os.path.join(scratch, f"cli-{uuid.uuid4().hex[:8]}")
     assert cli.main(["status_by_month", sf0001, "--output", out]) == 0
     assert_same(spark.read.parquet(out), sf0001, counts.STATUS_BY_MONTH_SQL)
+    assert cli._value("2026-12-31T15:30:00").hour == 15
+    assert cli._value("2026-12-24").day == 24 and cli._value("7") == 7 and cli._value("hour") == "hour"
 
 
 class _Reader:
