@@ -31,6 +31,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The configured shared checkpoint folder itself (``spark.checkpoint.dir``).
+
+    Unlike :func:`checkpoint_dir`, which is specific to one application, this
+    stays the same across applications: stream checkpoints that must survive
+    a restart of the job live under it.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return configured.rstrip("/") if configured else checkpoint_dir(spark).rstrip("/")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as Parquet in the shared checkpoint folder and read it back.
 

@@ -24,7 +24,7 @@ from ingestlens.functions.periods import period_key
 from ingestlens.operators.counts import label
 from ingestlens.plans import loads
 from ingestlens.plans.publish import Warehouse, replace_by_keys
-from ingestlens.session import checkpoint_dir
+from ingestlens.session import checkpoint_root
 from ingestlens.sources.tables import TASKS, TASK_COLUMNS
 
 T = "status_update_time"
@@ -41,14 +41,23 @@ def task_stream(spark: SparkSession, folder: str, pattern: str | None = None,
     return reader.parquet(folder)
 
 
-def stream_location(spark: SparkSession, name: str) -> str:
-    """A new checkpoint folder for a stream, inside the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex[:12]}"
+def stream_location(spark: SparkSession, name: str, fresh: bool = True) -> str:
+    """Checkpoint folder of stream ``name`` under the shared checkpoint folder.
+
+    ``fresh=False`` gives the same folder every time, so a restarted
+    application resumes the stream; ``fresh=True`` starts a new one.
+    """
+    base = f"{checkpoint_root(spark)}/streams/{name}"
+    return f"{base}-{uuid.uuid4().hex[:12]}" if fresh else base
 
 
 @dataclass
 class StreamRun:
-    """Where a stream keeps its progress, and how it is triggered."""
+    """Where a stream keeps its progress, and how it is triggered.
+
+    ``checkpoint`` must stay the same across restarts of the job for the
+    stream to resume after its last committed micro-batch.
+    """
     checkpoint: str
     available_now: bool = True
     processing_time: str = "1 minute"
