@@ -262,8 +262,8 @@ def approx_distinct_customers_by_area(spark: SparkSession, data_dir: str) -> Dat
 
 # --- published reports --------------------------------------------------------
 #
-# These runs write their results into a Warehouse (by default the catalog
-# database ``ingestlens_reports``).  Ledgers are seeded from the data folder,
+# These runs write their results into a Warehouse (by default the session's
+# report database, see ``publish.default_database``).  Ledgers are seeded from the data folder,
 # the operational copy, so every run reports the periods pending there.
 
 def _wh(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:

@@ -48,13 +48,31 @@ def _literal(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+DEFAULT_DATABASE = "ingestlens_reports"
+
+
+def default_database(spark: SparkSession) -> str:
+    """The report database of this session.
+
+    With a persistent catalog (a Hive metastore) it is ``ingestlens_reports``.
+    With Spark's in-memory catalog, which forgets its tables when the
+    application ends while their folders stay, the name carries the
+    application id, so a later application never meets folders of tables it
+    does not know.
+    """
+    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "hive":
+        return DEFAULT_DATABASE
+    app = "".join(ch if ch.isalnum() else "_" for ch in spark.sparkContext.applicationId)
+    return f"{DEFAULT_DATABASE}_{app}"
+
+
 class Warehouse:
-    """Report tables of one catalog database."""
+    """Report tables of one catalog database (by default :func:`default_database`)."""
 
-    def __init__(self, spark: SparkSession, database: str = "ingestlens_reports"):
+    def __init__(self, spark: SparkSession, database: str | None = None):
         self.spark = spark
-        self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        self.database = database or default_database(spark)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
