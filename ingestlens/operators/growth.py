@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestlens.functions.times import day_lit, ntz
-from ingestlens.session import bounded_broadcast
+from ingestlens.session import broadcast_known
 
 SEGMENT = ["cif_type", "cif_type_name", "account_flag", "active_flag", "area_code"]
 REG = "reg_time"
@@ -116,20 +116,23 @@ def growth_for_days(regs: DataFrame, days: DataFrame, generated_at: datetime) ->
     kept.  Columns ``(f_day, grain, tj, *SEGMENT, cnt, sum_cnt, generated_at)``.
 
     Plan: registrations are reduced to segment-day counts and a running total
-    per segment (a window partitioned by segment).  Period counts join the
-    report days on equal day, month or year keys; the cumulative count joins
-    them on the interval ``[d, next d)`` of the running total, with the report
-    days (a ledger-sized table) broadcast after a size check.
+    per segment (a window partitioned by segment, one row per registration
+    day).  Period counts join the report days on equal day, month or year
+    keys.  For the cumulative count, each running-total row ``[d, next d)``
+    emits the report days inside its interval, taken from the ledger-sized list
+    of report days as a literal array, so no join (and no pairing of rows) is
+    needed.
     """
     daily = daily_registrations(regs, drop_null_segments=True)
-    days = bounded_broadcast(days.select("f_day").distinct())
+    report_days = sorted({r.f_day for r in days.select("f_day").distinct().collect()})
+    days = broadcast_known(days.select("f_day").distinct(), len(report_days))
     per_seg = Window.partitionBy(*SEGMENT).orderBy("d")
     cum = daily.select(*SEGMENT, "d",
                        F.sum("n").over(per_seg.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
                        F.lead("d").over(per_seg).alias("next_d"))
-    at_day = cum.join(days, (days["f_day"] >= cum["d"])
-                      & (cum["next_d"].isNull() | (days["f_day"] < cum["next_d"])), "inner")
-    sums = at_day.select("f_day", *SEGMENT, F.col("cum").alias("sum_cnt"))
+    candidates = F.array(*[day_lit(d) for d in report_days]) if report_days else F.array().cast("array<date>")
+    inside = F.filter(candidates, lambda x: (x >= F.col("d")) & (F.col("next_d").isNull() | (x < F.col("next_d"))))
+    sums = cum.select(F.explode(inside).alias("f_day"), *SEGMENT, F.col("cum").alias("sum_cnt"))
 
     def by(grain: str, parts) -> DataFrame:
         agg = daily.groupBy(*SEGMENT, *[p.alias(f"_{i}") for i, p in enumerate(parts(F.col("d")))]) \

@@ -34,10 +34,18 @@ def plan(df) -> str:
 @pytest.mark.parametrize("name", PURE_JOBS)
 def test_no_python_in_plan(spark, sf0001, name):
     text = plan(getattr(jobs, name)(spark, sf0001))
-    for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+    for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
+                   "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert marker not in text
 
 
+def test_growth_for_pending_days_pairs_nothing(spark, sf0001):
+    from ingestlens.operators import growth
+    regs, led = read_table(spark, sf0001, "registrations"), read_table(spark, sf0001, "day_ledger")
+    text = plan(growth.growth_for_days(regs, growth.pending_days(led), R))
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
 def test_counts_prune_columns_and_broadcast_labels(spark, sf0001):
     text = plan(jobs.status_by_day(spark, sf0001))
     assert "ReadSchema: struct<task_status:string,status_update_time:timestamp_ntz>" in text
