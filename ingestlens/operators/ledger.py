@@ -68,6 +68,25 @@ def complete(ledger: DataFrame, periods: DataFrame, info: str = "done",
     return _mark(ledger, periods, F.lit(done_status), info)
 
 
+def conflicts(ledger: DataFrame, pending_status: str = PENDING) -> DataFrame:
+    """Periods whose ledger rows disagree on their status.
+
+    ``(time_type, statis_time, ledger_rows, statuses, pending)``: the number of
+    rows of the period, its distinct statuses sorted and joined with ``,``, and
+    whether one of them is pending (so the reports will pick the period up
+    again).  Only periods with more than one distinct status are returned.
+    """
+    per_status = ledger.groupBy(*KEY, "status").agg(F.count(F.lit(1)).alias("_n"))
+    per_period = per_status.groupBy(*KEY).agg(
+        F.sum("_n").cast("bigint").alias("ledger_rows"),
+        F.count(F.lit(1)).alias("_k"),
+        F.array_sort(F.collect_list("status")).alias("_s"),
+        F.max((F.col("status") == pending_status).cast("int")).alias("_p"))
+    return (per_period.where(F.col("_k") > 1)
+            .select(*KEY, "ledger_rows", F.concat_ws(",", "_s").alias("statuses"),
+                    (F.col("_p") == 1).alias("pending")))
+
+
 def _hourly(facts: DataFrame, time_col: str, code_col: str) -> DataFrame:
     t = F.col(time_col)
     return (facts.where(t.isNotNull())
@@ -134,6 +153,13 @@ def missing_periods(tasks: DataFrame, ledger: DataFrame, start: datetime, end: d
 
 # The same results stated in DuckDB SQL, for the tests.
 
+LEDGER_CONFLICTS_SQL = """
+SELECT time_type, statis_time, CAST(count(*) AS BIGINT) AS ledger_rows,
+       array_to_string(list_sort(list(DISTINCT status)), ',') AS statuses,
+       bool_or(status = 'none') AS pending
+FROM period_ledger GROUP BY 1, 2 HAVING count(DISTINCT status) > 1
+"""
+
 NEXT_PENDING_PERIOD_SQL = """
 SELECT time_type, min(statis_time) AS statis_time FROM period_ledger WHERE status = 'none' GROUP BY 1
 """

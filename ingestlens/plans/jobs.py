@@ -187,6 +187,10 @@ def next_pending_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.next_pending(_t(spark, data_dir, "period_ledger"))
 
 
+def ledger_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.conflicts(_t(spark, data_dir, "period_ledger"))
+
+
 def oldest_pending_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     led = _t(spark, data_dir, "period_ledger")
     return ledger.pending_counts(_t(spark, data_dir, "tasks"), _t(spark, data_dir, "dict_codes"),

@@ -17,6 +17,7 @@ CASES = [
     ("data_quality_summary", quality.quality_summary_sql(datetime(2027, 1, 1))),
     ("dictionary_coverage", quality.DICTIONARY_COVERAGE_SQL),
     ("next_pending_period", ledger.NEXT_PENDING_PERIOD_SQL),
+    ("ledger_conflicts", ledger.LEDGER_CONFLICTS_SQL),
     ("oldest_pending_counts", ledger.OLDEST_PENDING_COUNTS_SQL),
     ("ledger_missing_periods", ledger.missing_periods_sql(datetime(2025, 1, 1), datetime(2027, 1, 1))),
     ("source_task_frequency", sources_activity.SOURCE_TASK_FREQUENCY_SQL),
