@@ -86,4 +86,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.shuffle.partitions": "4000",
     "spark.sql.files.maxPartitionBytes": "512m",
+    # Stream state (one key per distinct task row for de-duplication) lives
+    # in RocksDB on the executors' disks instead of the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
