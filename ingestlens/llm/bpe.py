@@ -238,3 +238,11 @@ def rank_text(folder: str | None = None) -> bytes:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text of ``documents``."""
     return encoding_digests(spark.read.parquet(f"{data_dir}/documents.parquet"), rank_text())
+
+
+def encoded_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_tokens, ids, decoded_sha256``: token ids ready for training, and the
+    digest of the text that they decode to."""
+    found = encode_documents(docs, rank_text())
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
