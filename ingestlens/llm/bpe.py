@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestlens.llm.batches import SLICE_BYTES, flat_bytes, slices
-from ingestlens.session import cut_lineage
 
 PACK_BYTES = 16 << 20
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -95,34 +94,31 @@ def word_starts(flat: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> n
     return lead[start]
 
 
-def _pack(number: int, ids: pa.Array, text: np.ndarray, at: np.ndarray, classes: np.ndarray,
-          addresses: int) -> pa.RecordBatch:
-    """One row with the word number of every position, then one row for each
-    address with the pack's distinct words that belong there."""
+def _squeeze(values: np.ndarray) -> bytes:
+    """Integers, compressed byte plane by byte plane."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.dtype.itemsize).T
+    return zstandard.ZstdCompressor(level=3).compress(planes.tobytes())
+
+
+def _unsqueeze(data: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _numbered(text: np.ndarray, at: np.ndarray, classes: np.ndarray,
+              addresses: int) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+    """Where the words of a pack begin, the number of the word at each place, the
+    distinct words in that order, and the words' addresses, which it follows."""
     starts = np.concatenate([np.zeros(0, np.int64)] + [
         at[a] + word_starts(text[at[a]:at[b]], at[a:b + 1] - at[a], classes) for a, b in slices(at)])
     bounds = np.concatenate((starts, [len(text)])).astype(np.int32)
     tokens = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(text)])
     coded = tokens.dictionary_encode()
     address = word_address(coded.dictionary, addresses)
-    order = np.argsort(address, kind="stable")  # words are numbered by address
+    order = np.argsort(address, kind="stable")
     number_of = np.empty(len(order), np.int32)
     number_of[order] = np.arange(len(order), dtype=np.int32)
-    codes = number_of[coded.indices.to_numpy()]
-    words = coded.dictionary.take(pa.array(order))
-    ends = np.searchsorted(address[order], np.arange(addresses + 1))
-    used = np.flatnonzero(np.diff(ends)).tolist()
-    sent = [flat_bytes(words.slice(ends[a], ends[a + 1] - ends[a])) for a in used]
-    rows = len(used) + 1
-    return pa.RecordBatch.from_arrays([
-        pa.array([number] * rows, pa.int64()),
-        pa.array([None, *used], pa.int32()),
-        pa.array([ids.to_pylist()] + [None] * len(used), pa.list_(ids.type)),
-        pa.array([np.searchsorted(starts, at).astype(np.int64).tobytes()]
-                 + [np.diff(offsets).astype(np.int32).tobytes() for _, offsets in sent], pa.binary()),
-        pa.array([zstandard.ZstdCompressor(level=1).compress(codes.tobytes())]
-                 + [data.tobytes() for data, _ in sent], pa.binary()),
-    ], names=["pack", "address", "ids", "counts", "body"])
+    return starts, number_of[coded.indices.to_numpy()], coded.dictionary.take(pa.array(order)), address[order]
 
 
 def word_address(words: pa.Array, addresses: int) -> np.ndarray:
@@ -152,7 +148,8 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
     32-bit integers, and the bytes they decode to.
 
     A null text is empty and has no ids.  Rows with equal or null ids each keep
-    their own result.  ``ranks`` is the text of a rank file, a fixed vocabulary.
+    their own result.  ``docs`` is scanned twice and should be a stored table.
+    ``ranks`` is the text of a rank file, a fixed vocabulary.
     """
     return _encoded(docs, ranks, id_col, text_col, digest=False)
 
@@ -168,41 +165,61 @@ def _encoded(docs: DataFrame, ranks: bytes, id_col: str, text_col: str, digest:
     kind = docs.schema["doc_id"].dataType.simpleString()
     addresses = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Both scans below cut the same packs: a pack is known by its partition and its place there."""
         classes, number = char_classes(), TaskContext.get().partitionId() << 32
         for batch in batches:
             flat, offsets = flat_bytes(batch.column(1))
             for a, b in slices(offsets, PACK_BYTES):
-                yield _pack(number, batch.column(0).slice(a, b - a), flat[offsets[a]:offsets[b]],
-                            offsets[a:b + 1] - offsets[a], classes, addresses)
+                at = offsets[a:b + 1] - offsets[a]
+                yield number, batch.column(0).slice(a, b - a), at, _numbered(flat[offsets[a]:offsets[b]], at, classes, addresses)
                 number += 1
 
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, ids, at, (starts, codes, _, _) in packs(batches):
+            yield pa.RecordBatch.from_arrays([
+                pa.array([number], pa.int64()), pa.array([ids.to_pylist()], pa.list_(ids.type)),
+                pa.array([_squeeze(np.searchsorted(starts, at))], pa.binary()), pa.array([_squeeze(codes)], pa.binary())],
+                names=["pack", "ids", "counts", "body"])
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, _, _, (_, _, distinct, address) in packs(batches):
+            ends = np.searchsorted(address, np.arange(addresses + 1))
+            used = np.flatnonzero(np.diff(ends)).tolist()
+            sent = [flat_bytes(distinct.slice(ends[a], ends[a + 1] - ends[a])) for a in used]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([number] * len(used), pa.int64()), pa.array(used, pa.int32()),
+                pa.array([_squeeze(np.diff(offsets).astype(np.int32)) for _, offsets in sent], pa.binary()),
+                pa.array([_squeeze(data) for data, _ in sent], pa.binary())], names=["pack", "address", "counts", "body"])
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The split pattern has been applied: each word is one piece.
         encoding = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=read_ranks(ranks), special_tokens={})
         known: dict[bytes, bytes] = {}
         for batch in batches:
             counts, body = [], []
-            for sizes, words in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                ids, first = [], 0
-                for end in np.cumsum(np.frombuffer(sizes, np.int32)).tolist():
-                    word, first = words[first:end], end
+            for sizes, sent in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                ids, first, sent = [], 0, _unsqueeze(sent, "u1").tobytes()
+                for end in np.cumsum(_unsqueeze(sizes, "<i4")).tolist():
+                    word, first = sent[first:end], end
                     found = known.get(word)
                     if found is None:
                         found = known[word] = np.array(encoding.encode_ordinary(word.decode()), "<u4").tobytes()
                     ids.append(found)
-                counts.append((np.fromiter(map(len, ids), np.int32, len(ids)) // 4).tobytes())
-                body.append(b"".join(ids))
+                counts.append(_squeeze(np.fromiter(map(len, ids), np.int32, len(ids)) // 4))
+                body.append(_squeeze(np.frombuffer(b"".join(ids), "<u4")))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts, pa.binary()),
                                               pa.array(body, pa.binary())], names=["pack", "address", "counts", "body"])
 
     def reassemble(places: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("address")
-        counts = np.frombuffer(b"".join(answers["counts"].to_pylist()), np.int32).astype(np.int64)
-        ids = np.frombuffer(b"".join(answers["body"].to_pylist()), "<u4")
+        counts = np.concatenate([np.zeros(0, np.int64)] + [_unsqueeze(c, "<i4") for c in answers["counts"].to_pylist()])
+        ids = np.concatenate([np.zeros(0, "<u4")] + [_unsqueeze(i, "<u4") for i in answers["body"].to_pylist()])
         first = np.cumsum(counts) - counts
-        codes = np.frombuffer(zstandard.ZstdDecompressor().decompress(places["body"][0].as_py()), np.int32)
-        per_doc = np.frombuffer(places["counts"][0].as_py(), np.int64)
+        codes = _unsqueeze(places["body"][0].as_py(), "<i4")
+        per_doc = _unsqueeze(places["counts"][0].as_py(), "<i8")
+        if len(counts) != codes.max(initial=-1) + 1:
+            raise ValueError("the two scans of the documents differ; store them as a table first")
         tokens, rows = _token_bytes(ranks), []
         for a, b in slices(per_doc, SLICE_BYTES // 8):  # a few documents at a time
             own = codes[per_doc[a]:per_doc[b]]
@@ -221,12 +238,10 @@ def _encoded(docs: DataFrame, ranks: bytes, id_col: str, text_col: str, digest:
     schema = f"doc_id {kind}, " + ("n_tokens long, ids_sha256 string, decoded_sha256 string" if digest
                                    else "ids binary, decoded binary")
     names = [column.split()[0] for column in schema.split(", ")]
-    packs = cut_lineage(docs.mapInArrow(
-        split, f"pack long, address int, ids array<{kind}>, counts binary, body binary"))
-    answers = (packs.where("address is not null").select("pack", "address", "counts", "body")
+    answers = (docs.mapInArrow(words, "pack long, address int, counts binary, body binary")
                .repartition(addresses, "address").mapInArrow(encode, "pack long, address int, counts binary, body binary"))
-    return (packs.where("address is null").groupBy("pack").cogroup(answers.groupBy("pack"))
-            .applyInArrow(reassemble, schema))
+    return (docs.mapInArrow(places, f"pack long, ids array<{kind}>, counts binary, body binary").groupBy("pack")
+            .cogroup(answers.groupBy("pack")).applyInArrow(reassemble, schema))
 
 
 def rank_text(folder: str | None = None) -> bytes:
