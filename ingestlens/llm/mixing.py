@@ -95,12 +95,15 @@ def _thresholds(rows: DataFrame, extra: dict[int, float]) -> dict[int, tuple[int
     return found
 
 
-def _last_documents(rows: DataFrame, limits: DataFrame) -> DataFrame:
-    """``no, last``: per source, the hash of the one document that best fills
+def _last_documents(rows: DataFrame, below: dict[int, tuple[int, float]]) -> dict[int, int]:
+    """Per source, the hash of the one document that best fills
     what its threshold leaves missing."""
+    limits = small_table(rows.sparkSession, [(no, h, float(missing)) for no, (h, missing) in below.items()],
+                         "no int, below long, missing double")
     off = F.abs(F.col("size") - F.col("missing"))
-    return (rows.join(limits, "no").where((F.col("hash") >= F.col("below")) & (off < F.col("missing")))
+    best = (rows.join(limits, "no").where((F.col("hash") >= F.col("below")) & (off < F.col("missing")))
             .groupBy("no").agg(F.min(F.struct(off.alias("off"), "hash"))["hash"].alias("last")))
+    return {r.no: r["last"] for r in best.collect()}
 
 
 def shard_quotas(spark: SparkSession, blocks: list[int], shards: int, seed: int) -> DataFrame:
@@ -159,10 +162,9 @@ def mix(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = S
               .select("doc_id", sized["source"], "size", "no", "passes",
                       F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _HASH_BITS).alias("hash")))
     below = _thresholds(hashed, {no: t - w * s for no, (t, w, s) in enumerate(zip(targets, whole, sizes))})
-    limits = small_table(spark, 
-        [(no, h, float(missing), max(1, round(targets[no] / block_words))) for no, (h, missing) in sorted(below.items())],
-        "no int, below long, missing double, blocks long")
-    limits = limits.join(_last_documents(hashed, limits), "no", "left")
+    last = _last_documents(hashed, below)
+    limits = small_table(spark, [(no, h, last.get(no), max(1, round(targets[no] / block_words)))
+                                 for no, (h, _) in sorted(below.items())], "no int, below long, last long, blocks long")
     extra = (F.col("hash") < F.col("below")) | F.col("hash").eqNullSafe(F.col("last"))
     copies = F.col("passes") + extra.cast("int")
     taken = (hashed.join(limits, "no").withColumn("copies", copies).where("copies > 0")
