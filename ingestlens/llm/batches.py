@@ -10,9 +10,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Result batches hold about this many bytes of text.
+OUTPUT_BYTES = 6 << 20
 # One step of vectorised work covers about this many bytes of text, so that a
 # task's scratch arrays stay small whatever the length of the batch.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

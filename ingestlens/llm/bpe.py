@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ingestlens.llm.batches import SLICE_BYTES, flat_bytes, slices
 
-PACK_BYTES = 16 << 20
+PACK_BYTES = 8 << 20
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # Character classes of the split pattern.
@@ -221,7 +221,7 @@ def _encoded(docs: DataFrame, ranks: bytes, id_col: str, text_col: str, digest:
         if len(counts) != codes.max(initial=-1) + 1:
             raise ValueError("the two scans of the documents differ; store them as a table first")
         tokens, rows = _token_bytes(ranks), []
-        for a, b in slices(per_doc, SLICE_BYTES // 8):  # a few documents at a time
+        for a, b in slices(per_doc, SLICE_BYTES // 4):  # a few documents at a time
             own = codes[per_doc[a]:per_doc[b]]
             n = counts[own]
             ends = np.concatenate(([0], np.cumsum(n)))

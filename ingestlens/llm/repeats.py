@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlens.llm.batches import flat_bytes, slices
+from ingestlens.llm.batches import OUTPUT_BYTES, flat_bytes, slices
 from ingestlens.session import cut_lineage
 
 LENGTH = 400
@@ -152,15 +152,12 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The bytes around each range that needs a closer look."""
         for batch in batches:
-            texts, wanted = batch.column(0), batch.column(1)
-            out, refs = [], []
-            for i in range(len(texts)):
-                text = texts[i].as_py().encode()
-                for r in wanted[i].as_py():
-                    out.append(text[r["at"] - r["high"]:r["at"] - r["low"] + length])
-                    refs.append(r)
-            yield pa.RecordBatch.from_arrays([pa.array(refs, wanted.type.value_type), pa.array(out, pa.binary())],
-                                             names=["ref", "around"])
+            (flat, offsets), wanted = flat_bytes(batch.column(0)), batch.column(1)
+            for a, b in slices(offsets, OUTPUT_BYTES):
+                refs = [(begin, r) for begin, own in zip(offsets[a:b].tolist(), wanted.slice(a, b - a).to_pylist()) for r in own]
+                out = [flat[begin + r["at"] - r["high"]:begin + r["at"] - r["low"] + length].tobytes() for begin, r in refs]
+                yield pa.RecordBatch.from_arrays([pa.array([r for _, r in refs], wanted.type.value_type), pa.array(out, pa.binary())],
+                                                 names=["ref", "around"])
 
     def narrowed(size: int):
         def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,21 +224,23 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs_kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
-            sizes, removed, kept = [], [], []
-            for text, spans in zip(batch.column(1), batch.column(2)):
-                text, runs = text.as_py().encode(), []
-                for begin, end in sorted((s["begin"], s["end"]) for s in spans.as_py() or ()):
-                    if runs and begin <= runs[-1]["end"]:
-                        runs[-1]["end"] = max(end, runs[-1]["end"])
-                    else:
-                        runs.append({"begin": begin, "end": end})
-                edges = [0, *(e for r in runs for e in (r["begin"], r["end"])), len(text)]
-                sizes.append(len(text))
-                removed.append(runs)
-                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, runs_kind), pa.array(kept, pa.binary()),
-                 batch.column(3)], names=["doc_id", "n_bytes", "removed", "kept", "row"])
+            flat, offsets = flat_bytes(batch.column(1))
+            for a, b in slices(offsets, OUTPUT_BYTES):
+                removed, kept = [], []
+                for i, spans in zip(range(a, b), batch.column(2).slice(a, b - a).to_pylist()):
+                    text, runs = flat[offsets[i]:offsets[i + 1]], []
+                    for begin, end in sorted((s["begin"], s["end"]) for s in spans or ()):
+                        if runs and begin <= runs[-1]["end"]:
+                            runs[-1]["end"] = max(end, runs[-1]["end"])
+                        else:
+                            runs.append({"begin": begin, "end": end})
+                    edges = [0, *(e for r in runs for e in (r["begin"], r["end"])), len(text)]
+                    removed.append(runs)
+                    kept.append(b"".join(text[x:y].tobytes() for x, y in zip(edges[::2], edges[1::2])))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(a, b - a), pa.array(np.diff(offsets[a:b + 1])), pa.array(removed, runs_kind),
+                     pa.array(kept, pa.binary()), batch.column(3).slice(a, b - a)],
+                    names=["doc_id", "n_bytes", "removed", "kept", "row"])
 
     kind, row = (keyed.schema[c].dataType.simpleString() for c in ("id", "row"))
     return _same_row(keyed, spans, "left").select("id", "text", "spans", "row").mapInArrow(
