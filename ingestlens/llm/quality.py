@@ -77,7 +77,7 @@ def estimate_labels(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) ->
         log_good = np.log(prior) + said_good @ np.log(right_good) + said_bad @ np.log1p(-right_good)
         log_bad = np.log1p(-prior) + said_bad @ np.log(right_bad) + said_good @ np.log1p(-right_bad)
         after = 1 / (1 + np.exp(np.clip(log_bad - log_good, -500, 500)))
-        if np.abs(after - good).max() < 1e-6:
+        if np.abs(after - good).max(initial=0) < 1e-6:
             break
         good = after
     return good, np.stack((right_good, right_bad), axis=1)

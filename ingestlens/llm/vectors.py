@@ -36,7 +36,7 @@ def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 def bounded_sample(vectors: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors of at most ``size`` rows, chosen by a hash of the id."""
     rows = vectors.orderBy(F.xxhash64(F.lit(5), "id"), "id").limit(size).collect()
-    return np.array([r.id for r in rows], np.int64), np.array([r.vector for r in rows], np.float64).reshape(len(rows), -1)
+    return np.array([r.id for r in rows], np.int64), np.array([r.vector for r in rows] or np.zeros((0, 0)), np.float64)
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
