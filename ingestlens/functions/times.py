@@ -36,7 +36,7 @@ def parse_wall_clock(text: Column) -> Column:
     def part(pos: int, n: int) -> Column:
         return F.substring(text, pos, n).try_cast("int")
 
-    well_formed = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    well_formed = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d$")
     stamp = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
     return F.when(well_formed, stamp)
 

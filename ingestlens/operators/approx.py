@@ -1,11 +1,7 @@
 """Approximate distinct counts and quantiles with mergeable sketches.
 
 Sketches combine map-side, so their cost stays flat however rows spread over
-groups.  HyperLogLog cannot tell two values apart once they share a register,
-so for small groups (where one collision is already a large relative error)
-the distinct count is made exact by a second, filtered pass: only groups whose
-estimate is below :data:`EXACT_BELOW` are recounted, over (group, value)
-pairs, which costs at most that many pairs per small group.
+groups, and one pass over the table is enough.
 """
 
 from __future__ import annotations
@@ -13,35 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ingestlens.session import bounded_broadcast, cut_lineage
-
-# HyperLogLog++ relative standard deviation: at or above EXACT_BELOW values
-# an error of 5% is five standard deviations away.
-DISTINCT_RSD = 0.01
-EXACT_BELOW = 10_000
+# Base-2 logarithm of the sketch's size.
+SKETCH_BITS = 16
 # Quantile sketch accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def distinct_estimate(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
-    """``(*keys, name)``: distinct non-NULL ``value`` count per group.
+    """``(*keys, name)``: about how many distinct non-NULL values each group has.
 
-    Groups estimated below :data:`EXACT_BELOW` are counted exactly.  NULL keys
-    form their own group.
+    One pass with a HyperLogLog sketch per group, exact for small groups and
+    within about 1% for large ones.  NULL keys form their own group.
     """
-    est = cut_lineage(df.groupBy(*keys).agg(F.approx_count_distinct(value, DISTINCT_RSD).alias("_est")))
-    small_groups = est.where(F.col("_est") < EXACT_BELOW).select(*keys)
-    if small_groups.limit(1).count() == 0:
-        return est.select(*keys, F.col("_est").cast("bigint").alias(name))
-    small = bounded_broadcast(small_groups)
-    s = small.alias("s")
-    rows = df.alias("r").join(s, [F.col(f"r.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys], "left_semi")
-    exact = (rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.lit(1).alias("_one"))
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")))
-    e, x = est.alias("e"), exact.alias("x")
-    joined = e.join(x, [F.col(f"e.{k}").eqNullSafe(F.col(f"x.{k}")) for k in keys], "left")
-    return joined.select(*[F.col(f"e.{k}").alias(k) for k in keys],
-                         F.coalesce(F.col("x._exact"), F.col("e._est")).cast("bigint").alias(name))
+    sketch = F.hll_sketch_agg(value, SKETCH_BITS)
+    return df.groupBy(*keys).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias(name))
 
 
 def distinct_tasks_by_day(tasks: DataFrame) -> DataFrame:

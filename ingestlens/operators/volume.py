@@ -138,11 +138,11 @@ def anomaly_days(tasks: DataFrame, lookback: int = 28, threshold: float = 3.0) -
     ahead = (filled.select(F.explode(F.sequence(F.date_add("d", 1), F.date_add("d", lookback))).alias("d"),
                            F.col("c"))
              .groupBy("d").agg(F.count(F.lit(1)).alias("n"), F.sum("c").alias("s"),
-                               F.sum(F.col("c") * F.col("c")).alias("ss")))
+                               F.sum(F.col("c").cast("decimal(19,0)") * F.col("c")).alias("ss")))
     n = float(lookback)
     stats = (filled.join(ahead.where(F.col("n") == lookback), "d", "inner")
              .select("d", "c", (F.col("s") / n).alias("mean28"),
-                     F.sqrt(((F.col("ss") * lookback - F.col("s") * F.col("s")).cast("double"))
+                     F.sqrt((F.col("ss") * lookback - F.col("s").cast("decimal(19,0)") * F.col("s")).cast("double")
                             / (n * n)).alias("sd28")))
     z = (F.col("c") - F.col("mean28")) / F.col("sd28")
     return (stats.where(F.col("sd28") > 0).withColumn("z", z)

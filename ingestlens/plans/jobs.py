@@ -279,14 +279,23 @@ def _fresh_wh(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
     return warehouse or Warehouse(spark, f"ingestlens_run_{uuid.uuid4().hex[:12]}")
 
 
-def status_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    return reports.status_report(_wh(spark, warehouse), _t(spark, data_dir, "tasks"),
-                                 _t(spark, data_dir, "dict_codes"), _t(spark, data_dir, "period_ledger"))
+def _ledger(wh: Warehouse, data_dir: str, table: str, resume: bool) -> DataFrame:
+    """The data folder's ledger, or with ``resume`` the one the last launch left in the warehouse."""
+    return wh.read(table) if resume and wh.exists(table) else _t(wh.spark, data_dir, table)
 
 
-def type_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    return reports.type_report(_wh(spark, warehouse), _t(spark, data_dir, "tasks"),
-                               _t(spark, data_dir, "dict_codes"), _t(spark, data_dir, "period_ledger"))
+def status_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                  resume: bool = False) -> DataFrame:
+    wh = _wh(spark, warehouse)
+    return reports.status_report(wh, _t(spark, data_dir, "tasks"), _t(spark, data_dir, "dict_codes"),
+                                 _ledger(wh, data_dir, reports.LEDGER_TABLE, resume))
+
+
+def type_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                resume: bool = False) -> DataFrame:
+    wh = _wh(spark, warehouse)
+    return reports.type_report(wh, _t(spark, data_dir, "tasks"), _t(spark, data_dir, "dict_codes"),
+                               _ledger(wh, data_dir, reports.LEDGER_TABLE, resume))
 
 
 def volume_report(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME,
@@ -315,9 +324,10 @@ def source_share_report(spark: SparkSession, data_dir: str, as_of: datetime = RE
 
 
 def customer_growth_report(spark: SparkSession, data_dir: str, generated_at: datetime = REPORT_TIME,
-                           warehouse: Warehouse | None = None) -> DataFrame:
-    return reports.customer_growth_report(_wh(spark, warehouse), _t(spark, data_dir, "registrations"),
-                                          _t(spark, data_dir, "day_ledger"), generated_at)
+                           warehouse: Warehouse | None = None, resume: bool = False) -> DataFrame:
+    wh = _wh(spark, warehouse)
+    return reports.customer_growth_report(wh, _t(spark, data_dir, "registrations"),
+                                          _ledger(wh, data_dir, reports.DAY_LEDGER_TABLE, resume), generated_at)
 
 
 NOTE_PERIODS = [("day", "2026-12-24"), ("day", "2026-12-25")]
@@ -339,13 +349,12 @@ def ledger_complete(spark: SparkSession, data_dir: str, periods: list[tuple[str,
 
 
 def pending_backfill(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
-                     resume: bool = False, per_round: int = 500) -> DataFrame:
+                     resume: bool = False) -> DataFrame:
     """Backfill a copy of the ledger; with ``resume`` an existing copy is continued."""
     wh = _wh(spark, warehouse)
     if not (resume and wh.exists("backfill_ledger")):
         wh.replace_all(_t(spark, data_dir, "period_ledger"), "backfill_ledger")
-    return reports.backfill(wh, _t(spark, data_dir, "tasks"), _t(spark, data_dir, "dict_codes"),
-                            per_round=per_round)
+    return reports.backfill(wh, _t(spark, data_dir, "tasks"), _t(spark, data_dir, "dict_codes"))
 
 
 def report_run_entry(spark: SparkSession, data_dir: str, grain: str = "day", as_of: datetime = REPORT_TIME,
@@ -422,7 +431,8 @@ def cross_source_join(spark: SparkSession, data_dir: str, jdbc_url: str | None =
 # checkpoint into a database of its own, and returns the table it maintained.
 
 def _stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tasks_stream.task_stream(spark, data_dir, pattern="tasks.parquet")
+    # A path pattern reads the table whether it is one file or a folder of part files.
+    return tasks_stream.task_stream(spark, f"{data_dir}/tasks.parque[t]")
 
 
 def _stream_run(spark: SparkSession, name: str) -> tasks_stream.StreamRun:

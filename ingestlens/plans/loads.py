@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ingestlens.operators import current_state, quality
@@ -23,7 +23,7 @@ class RowCountMismatch(RuntimeError):
 
 
 def load_snapshot(wh: Warehouse, source: DataFrame, table: str = "tasks_snapshot",
-                  buckets: int | None = 8, by_month: bool = True) -> DataFrame:
+                  buckets: int | None = None, by_month: bool = True) -> DataFrame:
     """Replace ``table`` with a copy of ``source`` under the declared task schema.
 
     The schema is checked before anything is written, so a source with a
@@ -31,14 +31,14 @@ def load_snapshot(wh: Warehouse, source: DataFrame, table: str = "tasks_snapshot
     write, the table's row count must equal the source's.
 
     Layout: partitioned by ``update_month`` (``yyyy-MM`` of the last status
-    update) so that period reports prune whole months, and bucketed and sorted
-    by ``task_id`` so that per-task reductions (current state, versions,
-    de-duplication) read co-located rows without a shuffle.  Returns the
-    eleven declared columns.
+    update) so that period reports prune whole months.  With ``buckets`` it
+    is also bucketed and sorted by ``task_id``, so that per-task reductions
+    (current state, versions) read co-located rows without a shuffle; choose as
+    many as the table has gigabytes.  Returns the eleven declared columns.
     """
     checked = check_schema(source, TASKS)
-    expected = checked.count()
-    out = checked
+    read = Observation()
+    out = checked.observe(read, F.count(F.lit(1)).alias("rows"))
     writer_cols: list[str] = []
     if by_month:
         out = out.withColumn("update_month", F.date_format(F.to_date("status_update_time"), "yyyy-MM"))
@@ -49,14 +49,19 @@ def load_snapshot(wh: Warehouse, source: DataFrame, table: str = "tasks_snapshot
     if buckets:
         # One task per bucket: each writes one file per month it holds.
         out = out.repartition(buckets, "task_id")
+    elif by_month:
+        out = out.hint("rebalance", "update_month")  # files as large as Spark advises, few per month
     writer = out.write.format("parquet")
     if writer_cols:
         writer = writer.partitionBy(*writer_cols)
     if buckets:
         writer = writer.bucketBy(buckets, "task_id").sortBy("task_id")
     writer.saveAsTable(wh.name(candidate))
-    written = wh.read(candidate).count()
+    written, expected = wh.read(candidate).count(), read.get["rows"]
+    if written != expected:  # a retried task counts its rows twice, so count again before giving up
+        expected = checked.count()
     if written != expected:
+        wh.drop(candidate)
         raise RowCountMismatch(f"{table}: wrote {written} rows, source has {expected}")
     wh.drop(table)
     wh.spark.sql(f"ALTER TABLE {wh.name(candidate)} RENAME TO {wh.name(table)}")
@@ -103,7 +108,6 @@ def validate_and_split(wh: Warehouse, tasks: DataFrame, codes: DataFrame, future
     """Write rows passing every rule to ``clean_table``, the others with their reason
     to ``quarantine_table``; returns ``(task_id, status_update_time, reason)``."""
     checked = cut_lineage(quality.validate_tasks(tasks, codes, future_after))
-    wh.replace_all(checked.where(F.col("reason").isNull()).select(*TASK_COLUMNS), clean_table, stage=False)
-    wh.replace_all(checked.where(F.col("reason").isNotNull()).select(*TASK_COLUMNS, "reason"), quarantine_table,
-                   stage=False)
+    wh.replace_all(checked.where(F.col("reason").isNull()).select(*TASK_COLUMNS), clean_table)
+    wh.replace_all(checked.where(F.col("reason").isNotNull()).select(*TASK_COLUMNS, "reason"), quarantine_table)
     return checked.select("task_id", "status_update_time", "reason")

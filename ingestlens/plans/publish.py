@@ -1,45 +1,24 @@
 """Publishing report results into warehouse tables safely on reruns.
 
-Tables live in the session catalog (under ``spark.sql.warehouse.dir``).
-Every write first materialises its result in the shared checkpoint folder
-(:func:`ingestlens.session.cut_lineage`), so that
-
-* a result derived from the table it replaces (a ledger update, a merge) is
-  written elsewhere before the table is replaced, and
-* each of several writes of one result reads the same rows.
-
-Slices are partitions: a report table is partitioned by the key a rerun
-replaces (a period, a tag, a day), so replacing a slice rewrites only its
-partition and a reader of other slices is never disturbed.
+Tables are named in the session catalog.  No write touches stored rows: new
+rows go to a folder of their own, and only when they are complete does the
+catalog point the table, or the partitions concerned, at that folder.  A
+failed write therefore leaves the old rows in place, a result may be derived
+from the very table it replaces, and readers never meet half a table.
+
+The folder of a superseded table is deleted if this run wrote it; others, and
+those of single partitions, stay until the storage's own clean-up takes them.
 """
 
 from __future__ import annotations
 
-import contextlib
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlens.session import broadcast_known, cut_lineage
-
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-# Up to this many partitions are replaced one static overwrite at a time.
-_STATIC_LIMIT = 4
-
-
-@contextlib.contextmanager
-def _dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
-    previous = spark.conf.get(_OVERWRITE_MODE, None)
-    spark.conf.set(_OVERWRITE_MODE, "dynamic")
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(_OVERWRITE_MODE)
-        else:
-            spark.conf.set(_OVERWRITE_MODE, previous)
+from ingestlens.session import broadcast_known
 
 
 def _literal(value) -> str:
@@ -72,6 +51,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str | None = None):
         self.spark = spark
         self.database = database or default_database(spark)
+        self._made: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
 
     def name(self, table: str) -> str:
@@ -86,118 +66,112 @@ class Warehouse:
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
-    # -- whole-table writes ---------------------------------------------------
+    # -- folders --------------------------------------------------------------
 
-    def replace_all(self, df: DataFrame, table: str, stage: bool = True) -> DataFrame:
-        """Replace every row of ``table`` with ``df``; keeps the table's layout.
+    def _new_folder(self, table: str) -> str:
+        root = self.spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
+        folder = f"{root}/{table}-{uuid.uuid4().hex[:12]}"
+        self._made.add(folder)
+        return folder
 
-        With ``stage`` (the default) ``df`` is first materialised in the
-        checkpoint folder, which is required when it is derived from ``table``
-        itself; a caller whose ``df`` is already staged, or independent of the
-        table, may pass ``stage=False`` to write it once.
-        """
-        staged = cut_lineage(df) if stage else df
-        if self.exists(table):
-            staged.select(*self.read(table).columns).write.insertInto(self.name(table), overwrite=True)
-            self.spark.catalog.refreshTable(self.name(table))
-        else:
-            staged.write.format("parquet").saveAsTable(self.name(table))
-        return staged if stage else self.read(table)
+    def _location(self, table: str, spec: str = "") -> str:
+        rows = self.spark.sql(f"DESCRIBE FORMATTED {self.name(table)} {spec}").where("col_name = 'Location'").collect()
+        return rows[-1].data_type if rows else ""
 
-    def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
+    def _retire(self, folder: str) -> None:
+        """Delete a folder that no table uses any more, if this run made it."""
+        for made in [m for m in self._made if m.rsplit("/", 1)[-1] == folder.rstrip("/").rsplit("/", 1)[-1]]:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(made)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._made.discard(made)
+
+    # -- whole-table writes ---------------------------------------------------
+
+    def replace_all(self, df: DataFrame, table: str) -> DataFrame:
+        """Replace every row of ``table`` with ``df``, which may be derived from it;
+        returns the rows as written."""
         if self.exists(table):
-            df.select(*self.read(table).columns).write.insertInto(self.name(table))
+            df = df.select(*self.read(table).columns)
+        folder = self._new_folder(table)
+        df.write.parquet(folder)
+        if self.exists(table):
+            old = self._location(table)
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_literal(folder)}")
+            self.spark.catalog.refreshTable(self.name(table))
+            self._retire(old)
         else:
-            writer = df.write.format("parquet")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.saveAsTable(self.name(table))
+            self._create(df, table, folder)
+        return self.read(table)
+
+    def _create(self, df: DataFrame, table: str, folder: str, partition_by: Iterable[str] = (),
+                properties: dict[str, int] | None = None) -> None:
+        fields = sorted(df.schema.fields, key=lambda f: f.name in partition_by)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        keys = ", ".join(f"`{c}`" for c in partition_by)
+        known = ", ".join(f"'{k}' = '{v}'" for k, v in (properties or {}).items())
+        self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet"
+                       + (f" PARTITIONED BY ({keys})" if keys else "")
+                       + (f" TBLPROPERTIES ({known})" if known else "") + f" LOCATION {_literal(folder)}")
 
     # -- slice writes ---------------------------------------------------------
 
-    def _ensure_partitioned(self, df: DataFrame, table: str, partition_cols: list[str]) -> None:
-        if not self.exists(table):
-            data = [f for f in df.schema.fields if f.name not in partition_cols]
-            parts = [df.schema[c] for c in partition_cols]
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data + parts)
-            keys = ", ".join(f"`{c}`" for c in partition_cols)
-            self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet PARTITIONED BY ({keys})")
-
     def replace_slices(self, df: DataFrame, table: str, slice_cols: list[str],
-                       slices: Iterable[tuple], prefix: int | None = None,
-                       verify: bool = True) -> DataFrame:
+                       slices: Iterable[tuple], prefix: int | None = None) -> DataFrame:
         """Replace the given slices of ``table`` with the rows of ``df``.
 
         ``slices`` lists the slice values (tuples over ``slice_cols``) being
         reported; each is cleared, also when ``df`` has no row for it, and the
         rows of ``df`` are written into their slices.  Other slices stay as
-        they are.  Rows of ``df`` outside ``slices`` are rejected (a check that
-        callers whose rows come from a join with the slices may skip with
-        ``verify=False``).
+        they are.  If ``df`` has rows outside ``slices``, nothing changes and
+        an error is raised.  Returns the rows as written.
 
         Without ``prefix`` each slice is its own partition.  With ``prefix`` the
         table is partitioned by the first ``prefix`` characters of the single
         slice column (for period keys, their year) in column ``_part``: the
-        touched partitions are rewritten with their other slices kept, which
+        touched partitions are written anew with their other slices kept, which
         keeps partitions and files few when slices are many and tiny (hours,
         days).
         """
         wanted = sorted({tuple(s) for s in slices})
-        if prefix is None:
-            return self._replace_partitions(df, table, slice_cols, wanted, check=verify)
-        (col,) = slice_cols
-        new = df.withColumn("_part", F.substring(F.col(col), 1, prefix))
-        keys = broadcast_known(self.spark.createDataFrame(wanted, df.select(col).schema), len(wanted))
-        if verify and new.join(keys, slice_cols, "left_anti").limit(1).count():
+        keys = broadcast_known(self.spark.createDataFrame(wanted, df.select(*slice_cols).schema), len(wanted))
+        stray = Observation()
+        new = (df.join(keys.withColumn("_wanted", F.lit(True)), slice_cols, "left").select(*df.columns, "_wanted")
+               .observe(stray, F.count_if(F.col("_wanted").isNull()).alias("rows")).drop("_wanted"))
+        parts = slice_cols
+        if prefix is not None:
+            (col,) = slice_cols
+            parts, new = ["_part"], new.withColumn("_part", F.substring(F.col(col), 1, prefix))
+        touched = wanted if prefix is None else sorted({(str(s[0])[:prefix],) for s in wanted})
+        exists = self.exists(table)
+        if exists and prefix is not None:
+            old = self.read(table).where(F.col("_part").isin([p for (p,) in touched])).join(keys, slice_cols, "left_anti")
+            new = old.unionByName(new.select(*old.columns))
+        written = self._write_partitions(new, table, parts, touched, lambda: stray.get["rows"])
+        return written.join(keys, slice_cols, "left_semi").select(*df.columns)
+
+    def _write_partitions(self, df: DataFrame, table: str, parts: list[str], touched: list[tuple],
+                          stray_rows=lambda: 0, properties: dict[str, int] | None = None) -> DataFrame:
+        """Write ``df`` to a new folder, then point the ``touched`` partitions at it;
+        those without a row are dropped."""
+        folder = self._new_folder(table)
+        df.write.partitionBy(*parts).parquet(folder)
+        if stray_rows():
+            self._retire(folder)
             raise ValueError("rows outside the reported slices")
-        touched = sorted({str(s[0])[:prefix] for s in wanted})
-        self._ensure_partitioned(new, table, ["_part"])
-        old = self.read(table).where(F.col("_part").isin(touched))
-        kept = old.join(keys, slice_cols, "left_anti")
-        merged = kept.unionByName(new.select(*kept.columns))
-        staged = self._replace_partitions(merged, table, ["_part"], [(p,) for p in touched], check=False)
-        return staged.join(keys, slice_cols, "left_semi").drop("_part")
-
-    def _replace_partitions(self, df: DataFrame, table: str, partition_cols: list[str],
-                            wanted: list[tuple], check: bool = True) -> DataFrame:
-        staged = cut_lineage(df)
-        self._ensure_partitioned(staged, table, partition_cols)
-        if not check and len(wanted) <= _STATIC_LIMIT:
-            self._overwrite_static(staged, table, partition_cols, wanted)
-            return staged
-        present = {tuple(r) for r in staged.select(*partition_cols).distinct().collect()}
-        stray = present - set(wanted)
-        if check and stray:
-            raise ValueError(f"rows outside the reported slices: {sorted(stray)[:5]}")
-        columns = self.read(table).columns
-        if present:
-            with _dynamic_overwrite(self.spark):
-                staged.select(*columns).write.insertInto(self.name(table), overwrite=True)
-        empty = sorted(set(wanted) - present)
-        for start in range(0, len(empty), 200):
-            specs = ", ".join(
-                "PARTITION (" + ", ".join(f"`{c}` = {_literal(v)}" for c, v in zip(partition_cols, s)) + ")"
-                for s in empty[start:start + 200])
-            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {specs}")
-        self.spark.catalog.refreshTable(self.name(table))
-        return staged
-
-    def _overwrite_static(self, staged: DataFrame, table: str, partition_cols: list[str],
-                          wanted: list[tuple]) -> None:
-        """One static ``INSERT OVERWRITE ... PARTITION`` per slice: an empty
-        selection clears its partition, so no scan for present slices is needed."""
-        view = f"_ingestlens_staged_{uuid.uuid4().hex[:12]}"
-        staged.createOrReplaceTempView(view)
-        data_cols = ", ".join(f"`{c}`" for c in self.read(table).columns if c not in partition_cols)
-        try:
-            for values in wanted:
-                spec = ", ".join(f"`{c}` = {_literal(v)}" for c, v in zip(partition_cols, values))
-                where = " AND ".join(f"`{c}` = {_literal(v)}" for c, v in zip(partition_cols, values))
-                self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({spec}) "
-                               f"SELECT {data_cols} FROM `{view}` WHERE {where}")
-        finally:
-            self.spark.catalog.dropTempView(view)
+        if not self.exists(table):
+            self._create(df, table, self._new_folder(table), parts, properties)
+        written = self.spark.read.schema(df.schema).parquet(folder)
+        found = {tuple(r)[:-1]: r.path.rsplit("/", 1)[0]
+                 for r in written.select(*parts, F.col("_metadata.file_path").alias("path")).distinct().collect()}
+        for values in touched:
+            spec = "PARTITION (" + ", ".join(f"`{c}` = {_literal(v)}" for c, v in zip(parts, values)) + ")"
+            if values in found:
+                self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {spec} LOCATION {_literal(found[values])}")
+                self.spark.sql(f"ALTER TABLE {self.name(table)} {spec} SET LOCATION {_literal(found[values])}")
+            else:
+                self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {spec}")
         self.spark.catalog.refreshTable(self.name(table))
+        return written
 
     def replace_slice(self, df: DataFrame, table: str, slice_col: str, value) -> DataFrame:
         """Replace one slice (``slice_col = value``) with ``df``, which may be empty."""
@@ -209,29 +183,25 @@ class Warehouse:
                       buckets: int = 32) -> DataFrame:
         """Merge ``df`` into ``table`` keyed by ``key``, rewriting touched buckets only.
 
-        The table is partitioned by ``_bucket = pmod(xxhash64(key...), buckets)``.
+        The table is partitioned by ``_bucket = pmod(xxhash64(key...), buckets)``;
+        ``buckets`` counts when the table is made and is kept with it.
         ``merge(old_rows, new_rows)`` returns the merged rows of the touched
         buckets; it must keep one row per key (or per key and label).
         Replaying the same ``df`` gives the same table when ``merge`` is
         idempotent.
         """
         keys = [key] if isinstance(key, str) else list(key)
+        exists = self.exists(table)
+        if exists:  # the table keeps the number it was made with
+            stored = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").where("key = 'buckets'").collect()
+            buckets = int(stored[0].value) if stored else buckets
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
         incoming = df.withColumn("_bucket", bucket)
-        if not self.exists(table):
-            merged = merge(incoming.limit(0), incoming)
-            staged = cut_lineage(merged)
-            staged.repartition("_bucket").write.format("parquet").partitionBy("_bucket").saveAsTable(self.name(table))
-            return staged
-        touched = incoming.select("_bucket").distinct()
-        old = self.read(table).join(broadcast_known(touched, buckets), "_bucket", "left_semi")
+        touched = incoming.select("_bucket").distinct().collect()
+        old = (self.read(table).where(F.col("_bucket").isin([r[0] for r in touched])) if exists else incoming.limit(0))
         merged = merge(old, incoming)
-        staged = cut_lineage(merged)
-        with _dynamic_overwrite(self.spark):
-            (staged.select(*self.read(table).columns).repartition("_bucket")
-             .write.insertInto(self.name(table), overwrite=True))
-        self.spark.catalog.refreshTable(self.name(table))
-        return staged
+        return self._write_partitions(merged.hint("rebalance", "_bucket"), table, ["_bucket"],
+                                      [tuple(r) for r in touched], properties={"buckets": buckets})
 
 
 def replace_by_keys(keys: list[str]):

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingestlens.functions.periods import GRAINS
@@ -48,8 +48,7 @@ def publish_period_counts(wh: Warehouse, counts: DataFrame, periods: dict[str, l
     for grain in GRAINS:
         rows = (counts.where(F.col("time_type") == grain)
                 .select(code_col, "dic_name", "cn", "sta_time"))
-        wh.replace_slices(rows, table.format(grain=grain), ["sta_time"], periods[grain], prefix=4,
-                          verify=False)
+        wh.replace_slices(rows, table.format(grain=grain), ["sta_time"], periods[grain], prefix=4)
 
 
 def status_report(wh: Warehouse, tasks: DataFrame, codes: DataFrame, led: DataFrame,
@@ -83,11 +82,11 @@ def volume_report(wh: Warehouse, tasks: DataFrame, as_of: datetime) -> DataFrame
 
 
 def change_ratio_report(wh: Warehouse, tasks: DataFrame, as_of: datetime) -> DataFrame:
-    return wh.replace_all(volume.period_change(tasks, as_of), "change_ratio", stage=False)
+    return wh.replace_all(volume.period_change(tasks, as_of), "change_ratio")
 
 
 def lifetime_totals_report(wh: Warehouse, tasks: DataFrame) -> DataFrame:
-    return wh.replace_all(headline.lifetime_totals(tasks), "lifetime_totals", stage=False)
+    return wh.replace_all(headline.lifetime_totals(tasks), "lifetime_totals")
 
 
 def today_report(wh: Warehouse, tasks: DataFrame, as_of: datetime) -> DataFrame:
@@ -136,24 +135,17 @@ def customer_growth_report(wh: Warehouse, regs: DataFrame, day_ledger: DataFrame
 
 
 def backfill(wh: Warehouse, tasks: DataFrame, codes: DataFrame, table: str = "backfill_ledger",
-             per_round: int = 500, done_status: str = ledger.DONE, max_rounds: int = 10_000) -> DataFrame:
-    """Report pending periods oldest first until none is pending.
-
-    Works on the ledger stored in ``table``.  Each round takes, per grain, the
-    ``per_round`` oldest pending periods (key order as text), publishes their
-    status and type counts (replacing the slices) and then marks them done.
-    A stop between rounds or inside one leaves every unfinished period pending,
-    so calling again resumes without duplicate output.
+             done_status: str = ledger.DONE) -> DataFrame:
+    """Report every pending period of the ledger stored in ``table``.
+
+    One pass publishes the status and type counts of all pending periods
+    (replacing their slices) and then marks them done.  A stop before the end
+    leaves the periods pending, so calling again gives the same final tables.
     """
-    for _ in range(max_rounds):
-        led = wh.read(table)
-        pending = ledger.pending_periods(led)
-        w = Window.partitionBy("time_type").orderBy("statis_time")
-        batch = cut_lineage(pending.withColumn("_rk", F.row_number().over(w))
-                            .where(F.col("_rk") <= per_round).drop("_rk"))
-        slices = _periods_by_grain(batch)
-        if not any(slices.values()):
-            break
+    led = wh.read(table)
+    batch = _local(ledger.pending_periods(led))
+    slices = _periods_by_grain(batch)
+    if any(slices.values()):
         status = ledger.pending_counts(tasks, codes, batch, "status_update_time", "task_status")
         publish_period_counts(wh, cut_lineage(status), slices, "backfill_" + STATUS_TABLE, "task_status")
         types = ledger.pending_counts(tasks, codes, batch, "task_create_time", "task_schedule_type")

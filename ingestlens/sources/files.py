@@ -67,8 +67,9 @@ def upsert_index(spark: SparkSession, docs: DataFrame, index: str, id_col: str,
         return
     try:
         old = read_index(spark, index, fmt, options, schema=docs.schema)
-        kept = old.join(docs.select(id_col), id_col, "left_anti")
-        merged = cut_lineage(kept.unionByName(docs))
-    except AnalysisException:
-        merged = docs
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        old = docs.limit(0)
+    merged = cut_lineage(old.join(docs.select(id_col), id_col, "left_anti").unionByName(docs))
     write_index(merged, index, fmt, "overwrite", options)

@@ -122,14 +122,10 @@ def failure_alerts(wh: Warehouse, rows: DataFrame, run: StreamRun, threshold: in
 def dedup_rows(rows: DataFrame, out_path: str, run: StreamRun, wait: bool = True) -> StreamingQuery:
     """Append each distinct task row once to a Parquet folder (exactly-once file sink).
 
-    Rows that agree on (task_id, status_update_time) are copies of each other,
-    so that pair is the de-duplication key where the time is set; rows without
-    a time are keyed by their whole content.  State keeps one key per distinct
-    row, because a copy may arrive at any later time.
+    State keeps one key per distinct row, because a copy may arrive at any
+    later time; versions that differ in any column are all kept.
     """
-    rest = [c for c in TASK_COLUMNS if c not in ("task_id", T)]
-    keyed = rows.withColumn("_rest", F.when(F.col(T).isNull(), F.to_json(F.struct(*rest))))
-    distinct = keyed.dropDuplicates(["task_id", T, "_rest"]).drop("_rest")
+    distinct = rows.dropDuplicates(TASK_COLUMNS)
     writer = distinct.writeStream.outputMode("append").format("parquet").option("path", out_path)
     return _run(run.start(writer), wait)
 

@@ -2,10 +2,11 @@ import uuid
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from ingestlens.operators import growth, headline, ledger, volume
 from ingestlens.plans import jobs, reports
-from ingestlens.plans.publish import Warehouse
+from ingestlens.plans.publish import Warehouse, replace_by_keys
 from ingestlens.sources.tables import read_table
 from tests.oracle import assert_same, duck_rows, spark_rows
 
@@ -117,14 +118,62 @@ FROM period_ledger l LEFT JOIN p USING (time_type, statis_time)
 """
 
 
-def test_backfill_resumes_after_stop(spark, sf001, wh):
+def test_backfill_resumes_after_stop(spark, sf001, wh, monkeypatch):
     wh.replace_all(read_table(spark, sf001, "period_ledger"), "backfill_ledger")
     tasks, codes = read_table(spark, sf001, "tasks"), read_table(spark, sf001, "dict_codes")
-    reports.backfill(wh, tasks, codes, per_round=50, max_rounds=1)
+
+    def stopped(df, table):
+        raise RuntimeError("stopped before the ledger was written")
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(wh, "replace_all", stopped)
+        reports.backfill(wh, tasks, codes)
     assert wh.read("backfill_ledger").where("status = 'none'").count() > 0
-    final = jobs.pending_backfill(spark, sf001, warehouse=wh, resume=True, per_round=50)
+    final = jobs.pending_backfill(spark, sf001, warehouse=wh, resume=True)
     assert_same(final.select("time_type", "statis_time", "status"), sf001, BACKFILL_SQL)
     published = _published(wh, "backfill_" + reports.STATUS_TABLE, "task_status")
     assert published == sorted(tuple(r) for r in duck_rows(sf001, ledger.STATUS_REPORT_SQL))
     published = _published(wh, "backfill_" + reports.TYPE_TABLE, "task_schedule_type")
     assert published == sorted(tuple(r) for r in duck_rows(sf001, ledger.TYPE_REPORT_SQL))
+
+
+def _failing(df):
+    """``df`` with a last column whose computation fails, as a write that breaks off."""
+    return df.withColumn("cn", F.when(F.col("cn") > 1, F.raise_error(F.lit("disk full")).cast("int")).otherwise(F.col("cn")))
+
+
+def test_failed_writes_leave_the_old_rows(spark, wh):
+    rows = spark.createDataFrame([("2026-01-01", 1), ("2026-01-02", 1)], "sta_time string, cn int")
+    bad = _failing(spark.createDataFrame([("2026-01-02", 2)], "sta_time string, cn int"))
+    days = [("2026-01-01",), ("2026-01-02",)]
+    wh.replace_slices(rows, "safe_slices", ["sta_time"], days, prefix=4)
+    wh.replace_all(rows, "safe_table")
+    with pytest.raises(Exception, match="disk full"):
+        wh.replace_slices(bad, "safe_slices", ["sta_time"], days[1:], prefix=4)
+    with pytest.raises(Exception, match="disk full"):
+        wh.replace_all(bad, "safe_table")
+    for table in ("safe_slices", "safe_table"):
+        assert sorted(map(tuple, wh.read(table).select("sta_time", "cn").collect())) == [("2026-01-01", 1), ("2026-01-02", 1)]
+    wh.replace_slices(rows.limit(0), "safe_slices", ["sta_time"], days[1:], prefix=4)
+    assert [r.sta_time for r in wh.read("safe_slices").collect()] == ["2026-01-01"]
+
+
+def test_rows_outside_the_slices_change_nothing(spark, wh):
+    rows = spark.createDataFrame([("2026-01-01", 1), ("2026-01-02", 1)], "sta_time string, cn int")
+    for prefix in (None, 4):
+        table = f"strict_{prefix}"
+        wh.replace_slices(rows, table, ["sta_time"], [("2026-01-01",), ("2026-01-02",)], prefix=prefix)
+        with pytest.raises(ValueError):
+            wh.replace_slices(rows.withColumn("cn", F.lit(5)), table, ["sta_time"], [("2026-01-01",)], prefix=prefix)
+        assert {r.cn for r in wh.read(table).collect()} == {1}
+
+
+def test_upsert_keeps_the_tables_bucket_count(spark, wh):
+    old = spark.range(100).select("id", F.lit(1).alias("v"))
+    wh.upsert_by_key(old, "keyed", "id", replace_by_keys(["id"]), buckets=4)
+    wh.upsert_by_key(old.where("id < 50").withColumn("v", F.lit(2)), "keyed", "id", replace_by_keys(["id"]), buckets=8)
+    assert wh.read("keyed").count() == 100 and wh.read("keyed").where("v = 2").count() == 50
+
+
+def test_resumed_launch_reports_nothing_new(spark, sf001, wh):
+    assert jobs.type_report(spark, sf001, warehouse=wh).count() > 0
+    assert jobs.type_report(spark, sf001, warehouse=wh, resume=True).count() == 0

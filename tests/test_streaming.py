@@ -24,6 +24,23 @@ def test_registered_streams_match_batch_results(spark, odd):
     assert_same(jobs.stream_task_state_upsert(spark, odd), odd, current_state.TASK_CURRENT_STATE_SQL)
 
 
+def test_streams_read_a_table_of_several_files(spark, odd, scratch):
+    folder = os.path.join(scratch, f"split-{uuid.uuid4().hex[:8]}")
+    read_table(spark, odd, "tasks").repartition(3).write.parquet(f"{folder}/tasks.parquet")
+    read_table(spark, odd, "dict_codes").write.parquet(f"{folder}/dict_codes.parquet")
+    assert_same(jobs.stream_daily_volume(spark, folder), odd, DAILY_SQL)
+    assert_same(jobs.stream_dedup_tasks(spark, folder), odd, DEDUP_SQL)
+
+
+def test_rows_that_differ_by_less_than_a_millisecond_are_kept(spark, odd, scratch):
+    folder = os.path.join(scratch, f"close-{uuid.uuid4().hex[:8]}")
+    one = read_table(spark, odd, "tasks").limit(1).withColumn("status_update_time", F.lit(None).cast("timestamp_ntz"))
+    times = [F.lit(f"2026-01-01 00:00:00.000{n}").cast("timestamp_ntz") for n in (100, 200, 200)]
+    rows = [one.withColumn("task_create_time", t) for t in times]
+    rows[0].union(rows[1]).union(rows[2]).write.parquet(f"{folder}/tasks.parquet")
+    assert jobs.stream_dedup_tasks(spark, folder).count() == 2
+
+
 @pytest.fixture()
 def landing(spark, odd, scratch):
     """The task table split into six files that arrive in two rounds."""
