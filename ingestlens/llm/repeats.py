@@ -110,12 +110,13 @@ def _counted(tuples: DataFrame) -> tuple[DataFrame, DataFrame]:
     The second holds every distinct full prefix whose common prefix has others
     too: also one of each repeated range, since it may settle its neighbours.
     """
-    # Most common prefixes are unique; what has one needs no further step.
-    shared = tuples.groupBy("common").count().where("count > 1")
+    # Most common prefixes are unique; what has one needs no further step.  The
+    # list is stored first, so that Spark can split a very common prefix in the join.
+    shared = cut_lineage(tuples.groupBy("common").count().where("count > 1").select("common"))
     tuples = cut_lineage(tuples.join(shared, "common", "left_semi"))
     kinds = cut_lineage(tuples.groupBy("common", "full").agg(F.count("*").alias("n"), F.min("ref").alias("ref")))
     repeated = tuples.join(kinds.where("n > 1").select("full"), "full", "left_semi").select("ref")
-    shared = kinds.groupBy("common").count().where("count > 1")
+    shared = cut_lineage(kinds.groupBy("common").count().where("count > 1").select("common"))
     return repeated, kinds.join(shared, "common", "left_semi").select("ref")
 
 
