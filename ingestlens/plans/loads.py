@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingestlens.operators import current_state, quality
@@ -37,8 +37,8 @@ def load_snapshot(wh: Warehouse, source: DataFrame, table: str = "tasks_snapshot
     many as the table has gigabytes.  Returns the eleven declared columns.
     """
     checked = check_schema(source, TASKS)
-    read = Observation()
-    out = checked.observe(read, F.count(F.lit(1)).alias("rows"))
+    expected = checked.count()
+    out = checked
     writer_cols: list[str] = []
     if by_month:
         out = out.withColumn("update_month", F.date_format(F.to_date("status_update_time"), "yyyy-MM"))
@@ -57,9 +57,7 @@ def load_snapshot(wh: Warehouse, source: DataFrame, table: str = "tasks_snapshot
     if buckets:
         writer = writer.bucketBy(buckets, "task_id").sortBy("task_id")
     writer.saveAsTable(wh.name(candidate))
-    written, expected = wh.read(candidate).count(), read.get["rows"]
-    if written != expected:  # a retried task counts its rows twice, so count again before giving up
-        expected = checked.count()
+    written = wh.read(candidate).count()
     if written != expected:
         wh.drop(candidate)
         raise RowCountMismatch(f"{table}: wrote {written} rows, source has {expected}")

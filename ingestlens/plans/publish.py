@@ -15,10 +15,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlens.session import broadcast_known
+from ingestlens.session import broadcast_known, cut_lineage
 
 
 def _literal(value) -> str:
@@ -134,30 +134,26 @@ class Warehouse:
         """
         wanted = sorted({tuple(s) for s in slices})
         keys = broadcast_known(self.spark.createDataFrame(wanted, df.select(*slice_cols).schema), len(wanted))
-        stray = Observation()
-        new = (df.join(keys.withColumn("_wanted", F.lit(True)), slice_cols, "left").select(*df.columns, "_wanted")
-               .observe(stray, F.count_if(F.col("_wanted").isNull()).alias("rows")).drop("_wanted"))
+        new = cut_lineage(df)  # computed once, then checked and written
+        if not new.join(keys, slice_cols, "left_anti").isEmpty():
+            raise ValueError("rows outside the reported slices")
         parts = slice_cols
         if prefix is not None:
             (col,) = slice_cols
             parts, new = ["_part"], new.withColumn("_part", F.substring(F.col(col), 1, prefix))
         touched = wanted if prefix is None else sorted({(str(s[0])[:prefix],) for s in wanted})
-        exists = self.exists(table)
-        if exists and prefix is not None:
+        if prefix is not None and self.exists(table):
             old = self.read(table).where(F.col("_part").isin([p for (p,) in touched])).join(keys, slice_cols, "left_anti")
             new = old.unionByName(new.select(*old.columns))
-        written = self._write_partitions(new, table, parts, touched, lambda: stray.get["rows"])
+        written = self._write_partitions(new, table, parts, touched)
         return written.join(keys, slice_cols, "left_semi").select(*df.columns)
 
     def _write_partitions(self, df: DataFrame, table: str, parts: list[str], touched: list[tuple],
-                          stray_rows=lambda: 0, properties: dict[str, int] | None = None) -> DataFrame:
+                          properties: dict[str, int] | None = None) -> DataFrame:
         """Write ``df`` to a new folder, then point the ``touched`` partitions at it;
         those without a row are dropped."""
         folder = self._new_folder(table)
         df.write.partitionBy(*parts).parquet(folder)
-        if stray_rows():
-            self._retire(folder)
-            raise ValueError("rows outside the reported slices")
         if not self.exists(table):
             self._create(df, table, self._new_folder(table), parts, properties)
         written = self.spark.read.schema(df.schema).parquet(folder)
