@@ -1,64 +1,44 @@
-"""Global row positions by a distributed sort, and exact nearest-rank percentiles.
+"""Exact nearest-rank percentiles by counting.
 
 Collecting a group's values into one buffer (as ``percentile`` and
 ``percentile_disc`` do) breaks when one group holds a large share of the rows.
-Here the rows are range-partitioned and sorted by (group, value) across the
-cluster, every row gets its global position from its partition's offset plus
-its place in the partition, and the p-th percentile of a group is the row at
-position ``first(group) + ceil(p * n) - 1``.  Only per-partition counts and
-per-group bounds are aggregated; the wanted rows are fetched by an equi-join
-on position.
+Here values are first counted per whole unit, which finds the unit that holds
+each wanted rank; only the values of those units are then counted one by one.
+Both counts are combined before they are shuffled, and no value is sorted
+across the cluster or staged.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ingestlens.session import broadcast_known, cut_lineage
-
-_LOCAL_BITS = 33
-
-
-def with_positions(df: DataFrame, order: list[str]) -> DataFrame:
-    """``df`` sorted by ``order`` across the cluster, with its 0-based position ``_pos``.
-
-    Rows are range-partitioned and sorted, each row's place inside its
-    partition comes from ``monotonically_increasing_id`` and each partition's
-    offset from a count per partition, so no key - however many rows it has -
-    is gathered into one task.  The sorted rows are staged once so positions
-    stay fixed if a partition is recomputed.
-    """
-    cols = df.columns
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    indexed = cut_lineage(ordered.select(
-        *cols, F.shiftright("_mid", _LOCAL_BITS).alias("_pid"),
-        F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local")))
-    per_part = indexed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a short series, so an unpartitioned window is fine.
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    # One row per partition of the sorted data: a count known without a job.
-    offsets = broadcast_known(offsets, indexed.rdd.getNumPartitions())
-    return (indexed.join(offsets, "_pid")
-            .select(*cols, (F.col("_off") + F.col("_local")).alias("_pos")))
-
 
 def nearest_rank(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
     """``(*keys, <name>...)``: for each group the value at rank ``ceil(p * n)``.
 
     NULL values are ignored; NULL keys form their own group.
     """
-    base = df.where(F.col(value).isNotNull()).select(*keys, value)
-    positioned = with_positions(base, [*keys, value])
-    groups = positioned.groupBy(*keys).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
-    targets = groups.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(name).alias("_name"),
-                 (F.col("_first") + F.ceil(F.lit(Decimal(str(p))) * F.col("_cnt")) - 1)
-                 .cast("bigint").alias("_pos"))
-        for name, p in probs.items()])).alias("_t")).select(*keys, "_t._name", "_t._pos")
-    hits = (positioned.select("_pos", F.col(value).alias("_v"))
-            .join(targets, "_pos", "inner"))
-    return hits.groupBy(*keys).pivot("_name", list(probs)).agg(F.first("_v"))
+    unit = F.floor(value).cast("bigint")
+    base = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"), unit.alias("_unit"))
+    group = Window.partitionBy(*keys)
+    so_far = group.orderBy("_unit").rowsBetween(Window.unboundedPreceding, 0)
+    units = (base.groupBy(*keys, "_unit").agg(F.count(F.lit(1)).alias("_n"))
+             .select("*", F.sum("_n").over(so_far).alias("_upto"), F.sum("_n").over(group).alias("_all")))
+    ranks = {f"_r{i}": F.ceil(F.lit(Decimal(str(p))) * F.col("_all")).cast("bigint") - F.col("_upto") + F.col("_n")
+             for i, p in enumerate(probs.values())}  # the wanted rank, counted inside the unit
+    wanted = (units.select(*keys, "_unit", *[F.when((r > 0) & (r <= F.col("_n")), r).alias(name)
+                                             for name, r in ranks.items()])
+              .where(reduce(or_, [F.col(name).isNotNull() for name in ranks])))
+    at = wanted.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate([*keys, "_unit"])], *ranks)
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate([*keys, "_unit"])])
+    values = base.join(at, same).groupBy(*keys, "_unit", "_v", *ranks).agg(F.count(F.lit(1)).alias("_n"))
+    in_unit = Window.partitionBy(*keys, "_unit").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    placed = values.withColumn("_upto", F.sum("_n").over(in_unit))
+    hit = {name: F.when((F.col(r) <= F.col("_upto")) & (F.col(r) > F.col("_upto") - F.col("_n")), F.col("_v"))
+           for name, r in zip(probs, ranks)}
+    return placed.groupBy(*keys).agg(*[F.max(v).alias(name) for name, v in hit.items()])

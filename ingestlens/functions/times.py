@@ -46,17 +46,19 @@ def parse_wall_clock(text: Column) -> Column:
 MONTH_PARTITION = "update_month"
 
 
-def in_range(df, time_col: str, start: datetime, end: datetime):
-    """Rows of ``df`` with ``start <= time_col < end``.
+def in_range(df, time_col: str, *ranges: tuple[datetime, datetime]):
+    """Rows of ``df`` with ``start <= time_col < end`` for one of the ``ranges``.
 
     The bounds are literals Parquet pushes into the scan.  When ``df`` is the
     month-partitioned task snapshot, the matching months are also selected on
     the partition column, so whole months outside the range are never listed.
     """
-    t = F.col(time_col)
-    cond = (t >= ntz(start)) & (t < ntz(end))
-    if time_col == "status_update_time" and MONTH_PARTITION in df.columns:
-        last = end - timedelta(microseconds=1)
-        month = F.col(MONTH_PARTITION)
-        cond = cond & (month >= F.lit(start.strftime("%Y-%m"))) & (month <= F.lit(last.strftime("%Y-%m")))
-    return df.where(cond)
+    t, month = F.col(time_col), F.col(MONTH_PARTITION)
+    found = F.lit(False)
+    for start, end in ranges:
+        cond = (t >= ntz(start)) & (t < ntz(end))
+        if time_col == "status_update_time" and MONTH_PARTITION in df.columns:
+            last = end - timedelta(microseconds=1)
+            cond = cond & (month >= F.lit(start.strftime("%Y-%m"))) & (month <= F.lit(last.strftime("%Y-%m")))
+        found = found | cond
+    return df.where(found)

@@ -15,10 +15,9 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ingestlens.functions.percentiles import with_positions
 from ingestlens.functions.times import ntz, seconds_between
 from ingestlens.operators.counts import label
 from ingestlens.sources.tables import TASK_COLUMNS
@@ -85,20 +84,24 @@ def status_transitions(tasks: DataFrame) -> DataFrame:
     """Counts of consecutive status pairs across each task's versions.
 
     Versions are the distinct (task_id, time) rows with a time, in time order;
-    each consecutive pair is a transition, also between equal statuses.  The
-    versions are sorted by (task_id, time) across the cluster and each row is
-    joined to the row at the next global position when both belong to the
-    same task: an equi-join on a unique position, so a task with very many
-    versions is spread over many partitions instead of one window partition.
+    each consecutive pair is a transition, also between equal statuses.  Pairs
+    are found within each month of a task, then between the last version of a
+    month and the first of the task's next one, so a task with very many
+    versions is never gathered into one window.
     """
-    versions = (tasks.where(F.col(T).isNotNull())
-                .groupBy("task_id", T).agg(F.first("task_status").alias("s")))
-    pos = with_positions(versions, ["task_id", T])
-    cur = pos.select(F.col("task_id").alias("_t1"), F.col("s").alias("from_status"), F.col("_pos").alias("_p1"))
-    nxt = pos.select(F.col("task_id").alias("_t2"), F.col("s").alias("to_status"),
-                     (F.col("_pos") - 1).alias("_p1"))
-    pairs = cur.join(nxt, "_p1", "inner").where(F.col("_t1") == F.col("_t2"))
-    return (pairs.groupBy("from_status", "to_status")
+    month = (F.year(T) * 12 + F.month(T)).alias("_m")
+    versions = (tasks.where(F.col(T).isNotNull()).select("task_id", month, T, "task_status")
+                .repartition("task_id", "_m").groupBy("task_id", "_m", T)
+                .agg(F.first("task_status").alias("s")))
+    in_month = Window.partitionBy("task_id", "_m").orderBy(T)
+    months = Window.partitionBy("task_id").orderBy("_m")
+    version = F.struct(F.col(T), F.col("s"))
+    inner = versions.select(F.lag(F.struct("s")).over(in_month).alias("_from"), F.struct("s").alias("_to"))
+    edges = (versions.groupBy("task_id", "_m").agg(F.min(version).alias("_first"), F.max(version).alias("_last"))
+             .select(F.lag(F.struct(F.col("_last.s").alias("s"))).over(months).alias("_from"),
+                     F.struct(F.col("_first.s").alias("s")).alias("_to")))
+    return (inner.unionByName(edges).where(F.col("_from").isNotNull())
+            .groupBy(F.col("_from.s").alias("from_status"), F.col("_to.s").alias("to_status"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("cnt")))
 
 

@@ -50,7 +50,7 @@ def today_activity(tasks: DataFrame, as_of: datetime) -> DataFrame:
     lo = datetime.combine(day, datetime.min.time())
     t = F.col(T)
     status = F.col("task_status")
-    hourly = (in_range(tasks, T, lo, lo + timedelta(days=1))
+    hourly = (in_range(tasks, T, (lo, lo + timedelta(days=1)))
               .groupBy(F.hour(t).alias("h"))
               .agg(F.sum(SIZE).alias("v"), F.count(F.lit(1)).alias("n"),
                    F.count_if(status == "2").alias("ok"), F.count_if(status == "3").alias("f")))
@@ -77,7 +77,7 @@ def source_volume(tasks: DataFrame, codes: DataFrame, as_of: datetime) -> DataFr
     datasource_type_name, task_in_size)``.
     """
     year = as_of.year
-    agg = (in_range(tasks, T, datetime(year, 1, 1), datetime(year + 1, 1, 1)).where(F.col(SIZE) != 0)
+    agg = (in_range(tasks, T, (datetime(year, 1, 1), datetime(year + 1, 1, 1))).where(F.col(SIZE) != 0)
            .groupBy("datasource_type").agg(F.sum(SIZE).alias("task_in_size")))
     labelled = label(agg, codes, "datasource_type", "datasource_type_name")
     return labelled.select(F.lit("year").alias("dt_type"), F.lit(str(year)).alias("dt"),

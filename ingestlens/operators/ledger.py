@@ -36,6 +36,14 @@ def pending_periods(ledger: DataFrame, grains: tuple[str, ...] = GRAINS,
             .select(*KEY).distinct())
 
 
+def finished_periods(ledger: DataFrame, grains: tuple[str, ...] = GRAINS,
+                     pending_status: str = PENDING) -> DataFrame:
+    """Periods of ``grains`` that have ledger rows, none of them pending."""
+    pending = F.coalesce(F.col("status") == pending_status, F.lit(False)).cast("int")
+    return (ledger.where(F.col("time_type").isin(*grains)).groupBy(*KEY).agg(F.max(pending).alias("_p"))
+            .where("_p = 0").select(*KEY))
+
+
 def next_pending(ledger: DataFrame, pending_status: str = PENDING) -> DataFrame:
     """Per time_type, the smallest pending ``statis_time`` compared as text."""
     return (ledger.where(F.col("status") == pending_status)
@@ -68,6 +76,11 @@ def complete(ledger: DataFrame, periods: DataFrame, info: str = "done",
     return _mark(ledger, periods, F.lit(done_status), info)
 
 
+def reopen(ledger: DataFrame, periods: DataFrame, info: str) -> DataFrame:
+    """Set the rows of ``periods`` back to pending, with ``info`` as the reason."""
+    return _mark(ledger, periods, F.lit(PENDING), info)
+
+
 def conflicts(ledger: DataFrame, pending_status: str = PENDING) -> DataFrame:
     """Periods whose ledger rows disagree on their status.
 
@@ -102,15 +115,30 @@ def _expand_grains(hourly: DataFrame, code_col: str | None) -> DataFrame:
             .groupBy("p.time_type", "p.statis_time", *cols).agg(F.sum("cn").alias("cn")))
 
 
-def time_range(periods: DataFrame) -> tuple[datetime | None, datetime | None]:
-    """Bounding ``[start, end)`` of a set of periods, computed in Spark.
+def time_ranges(periods: DataFrame, most: int = 16) -> list[tuple[datetime, datetime]]:
+    """Separate ``[start, end)`` ranges that cover a set of periods.
 
-    One scalar row reaches the driver; it becomes a range filter that the
-    scan pushes into the Parquet reader.
+    They become a range filter that the scan pushes into the Parquet reader, so
+    an old pending hour does not make a report read everything since.  Beyond
+    ``most`` ranges those closest together are joined, which only reads more.
+    The bounds are as many as the ledger's periods, a list the calendar limits.
     """
     start, end = key_bounds("time_type", "statis_time")
-    row = periods.select(start.alias("s"), end.alias("e")).agg(F.min("s"), F.max("e")).first()
-    return (row[0], row[1]) if row else (None, None)
+    bounds = periods.select(start.alias("s"), end.alias("e")).where("s IS NOT NULL AND e IS NOT NULL").distinct()
+    merged: list[tuple[datetime, datetime]] = []
+    for s, e in sorted(tuple(r) for r in bounds.collect()):
+        if merged and s <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(e, merged[-1][1]))
+        else:
+            merged.append((s, e))
+    gaps = sorted(range(1, len(merged)), key=lambda i: merged[i][0] - merged[i - 1][1], reverse=True)
+    cuts = [0, *sorted(gaps[:most - 1]), len(merged)]
+    return [(merged[a][0], merged[b - 1][1]) for a, b in zip(cuts, cuts[1:]) if a < b]
+
+
+def period_rows(facts: DataFrame, time_col: str, code_col: str) -> DataFrame:
+    """Rows per period of every grain and code: ``(time_type, statis_time, <code_col>, cn)``."""
+    return _expand_grains(_hourly(facts, time_col, code_col), code_col)
 
 
 def pending_counts(facts: DataFrame, codes: DataFrame, periods: DataFrame,
@@ -118,17 +146,12 @@ def pending_counts(facts: DataFrame, codes: DataFrame, periods: DataFrame,
     """Labelled counts for exactly the given periods, any mix of grains.
 
     Returns ``(time_type, sta_time, <code_col>, dic_name, cn)``.  The scan is
-    limited to the periods' bounding time range; rows are counted per hour and
+    limited to the periods' time ranges; rows are counted per hour and
     code, each hour is expanded to its day, month, week and hour keys, and the
     keys are semi-joined to the periods (broadcast after a size check) before
     labelling.  Any number of pending periods costs one scan.
     """
-    lo, hi = time_range(periods)
-    if lo is None or hi is None:
-        facts = facts.where(F.lit(False))
-    else:
-        facts = in_range(facts, time_col, lo, hi)
-    per_period = _expand_grains(_hourly(facts, time_col, code_col), code_col)
+    per_period = period_rows(in_range(facts, time_col, *time_ranges(periods)), time_col, code_col)
     wanted = bounded_broadcast(periods.select(*KEY).distinct())
     kept = per_period.join(wanted, KEY, "left_semi")
     return (label(kept, codes, code_col)
@@ -143,7 +166,7 @@ def missing_periods(tasks: DataFrame, ledger: DataFrame, start: datetime, end: d
     status.
     """
     t = F.col(time_col)
-    rows = in_range(tasks, time_col, start, end)
+    rows = in_range(tasks, time_col, (start, end))
     hourly = rows.groupBy(F.to_date(t).alias("_d"), F.hour(t).alias("_h")).agg(F.count(F.lit(1)).alias("cn"))
     per_period = _expand_grains(hourly, None)
     known = ledger.select(*KEY).distinct()

@@ -126,13 +126,13 @@ def duration_percentiles(tasks: DataFrame) -> DataFrame:
     wait = start - create and run = update - start, in seconds.  Returns
     ``(task_schedule_type, n, wait_p50, run_p50, run_p95, run_max)`` with
     nearest-rank percentiles (the value at position ``ceil(p * n)``), found by
-    a distributed sort rather than by collecting a group's values.
+    counting rather than by collecting a group's values.
     """
     c, s, u = F.col("task_create_time"), F.col("task_start_time"), F.col(T)
     done = tasks.where((F.col("task_status") == "2") & c.isNotNull() & s.isNotNull() & u.isNotNull())
 
     d = done.select("task_schedule_type", seconds_between(c, s).alias("wait"), seconds_between(s, u).alias("run"))
-    # Both measures go through one distributed sort, keyed by measure.
+    # Both measures are counted together, keyed by measure.
     stacked = d.select("task_schedule_type", F.explode(F.array(
         F.struct(F.lit("wait").alias("m"), F.col("wait").alias("v")),
         F.struct(F.lit("run").alias("m"), F.col("run").alias("v")))).alias("x")).select(
@@ -147,6 +147,7 @@ def duration_percentiles(tasks: DataFrame) -> DataFrame:
     out = stats.join(per_type, [stats[k].eqNullSafe(per_type[k]) for k in key], "inner").drop(per_type[key[0]])
     return out.select("task_schedule_type", "n", "wait_p50", "run_p50", "run_p95", "run_max")
 
+
 def failure_reasons(tasks: DataFrame) -> DataFrame:
     """Failed task rows grouped by the first line of their message, digits masked.
 

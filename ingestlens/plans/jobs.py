@@ -9,15 +9,16 @@ standard run of each report.
 from __future__ import annotations
 
 import uuid
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlens.operators import (approx, counts, current_state, growth, ledger, models, quality,
-                                  sources_activity, text, volume)
+from ingestlens.operators import (approx, arrivals, counts, current_state, growth, ledger, models, quality,
+                                  sources_activity, text, volume, workload)
 from ingestlens.plans import exports, loads, reports
 from ingestlens.plans.publish import Warehouse
+from ingestlens.session import cut_lineage
 from ingestlens.sources import jdbc
 from ingestlens.sources.tables import TASK_COLUMNS, TASKS, read_table, table_path
 from ingestlens.streaming import tasks_stream
@@ -240,6 +241,18 @@ def failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources_activity.failure_reasons(_t(spark, data_dir, "tasks"))
 
 
+def late_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrivals.arrival_lag(_t(spark, data_dir, "tasks"), _t(spark, data_dir, "task_arrivals"))
+
+
+def failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workload.failure_incidents(_t(spark, data_dir, "tasks"))
+
+
+def concurrent_tasks_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workload.concurrent_tasks(_t(spark, data_dir, "tasks"))
+
+
 def size_threshold_filter(spark: SparkSession, data_dir: str, predicate: str = "task_in_size > 100") -> DataFrame:
     return sources_activity.size_threshold(_t(spark, data_dir, "tasks"), predicate)
 
@@ -250,6 +263,10 @@ def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.log_levels(_t(spark, data_dir, "task_logs"))
 
 
+def unmet_search_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text.unmet_demand(_t(spark, data_dir, "category_words"))
+
+
 # --- approximate --------------------------------------------------------------
 
 def approx_distinct_tasks_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,6 +396,38 @@ def report_run_entry(spark: SparkSession, data_dir: str, grain: str = "day", as_
                                       F.col("task_schedule_type").alias("code"), "dic_name", "cn")))
 
 
+LATE_AFTER = datetime(2026, 12, 20, 1, 0, 0)
+
+
+def late_period_republish(spark: SparkSession, data_dir: str, published_at: datetime = LATE_AFTER,
+                          warehouse: Warehouse | None = None, resume: bool = False) -> DataFrame:
+    wh = _wh(spark, warehouse)
+    return reports.republish_late_periods(wh, _t(spark, data_dir, "tasks"), _t(spark, data_dir, "task_arrivals"),
+                                          _t(spark, data_dir, "dict_codes"),
+                                          _ledger(wh, data_dir, reports.LEDGER_TABLE, resume), published_at)
+
+
+LAUNCHES = (datetime(2026, 12, 21, 1), datetime(2027, 1, 1, 1))
+
+
+def successive_daily_launches(spark: SparkSession, data_dir: str, first: datetime = LAUNCHES[0],
+                              last: datetime = LAUNCHES[1], warehouse: Warehouse | None = None,
+                              resume: bool = False) -> DataFrame:
+    """A launch every day from ``first`` to ``last``, each continuing from the ledger of the one before."""
+    wh = (_wh if resume else _fresh_wh)(spark, warehouse)
+    arrived = cut_lineage(arrivals.arrived_counts(_t(spark, data_dir, "tasks"), _t(spark, data_dir, "task_arrivals")))
+    led, codes = _ledger(wh, data_dir, reports.LEDGER_TABLE, resume), _t(spark, data_dir, "dict_codes")
+    for day in range((last - first).days + 1):
+        led = reports.daily_launch(wh, arrived, codes, led, first + timedelta(days=day))
+    return wh.read(reports.LAUNCH_TABLE).select("report", "sta_time", "code", "dic_name", "launch_time", "cn")
+
+
+def serving_database_publish(spark: SparkSession, data_dir: str, jdbc_url: str | None = None,
+                             jdbc_properties: dict[str, str] | None = None) -> DataFrame:
+    return reports.serving_publish(_t(spark, data_dir, "tasks"), _t(spark, data_dir, "dict_codes"),
+                                   _t(spark, data_dir, "period_ledger"), jdbc_url, jdbc_properties)
+
+
 # --- loads, merges and exports ------------------------------------------------
 
 def tasks_snapshot_load(spark: SparkSession, data_dir: str, jdbc_url: str | None = None,
@@ -406,6 +455,17 @@ def tasks_validation_quarantine(spark: SparkSession, data_dir: str, warehouse: W
                                     _t(spark, data_dir, "dict_codes"), FUTURE_AFTER)
 
 
+def task_change_feed(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                     resume: bool = False) -> DataFrame:
+    """Append every change of a task's current version to a feed table; with ``resume`` to the last run's."""
+    feed = arrivals.change_feed(_t(spark, data_dir, "tasks"), _t(spark, data_dir, "task_arrivals"))
+    return (_wh if resume else _fresh_wh)(spark, warehouse).append_new(feed, "task_changes", ["task_id", "load_time"])
+
+
+def log_events_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return loads.load_log_events(_wh(spark, warehouse), _t(spark, data_dir, "task_logs"))
+
+
 def keyword_index_publish(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME,
                           warehouse: Warehouse | None = None) -> DataFrame:
     return exports.publish_keyword_index(_fresh_wh(spark, warehouse), _t(spark, data_dir, "category_words"), as_of)
@@ -427,50 +487,62 @@ def cross_source_join(spark: SparkSession, data_dir: str, jdbc_url: str | None =
 
 # --- streams ------------------------------------------------------------------
 #
-# Each run reads the task table of the data folder as a stream, from a new
-# checkpoint into a database of its own, and returns the table it maintained.
-
-def _stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
+# Each run reads the task table of the data folder as a stream and returns the
+# table it maintained.  By default it starts from a new checkpoint, into a
+# database of its own; with ``resume`` it continues the stream's last run and
+# reads only new files.  That needs the tables of that run, so across
+# applications a persistent catalog.
+
+def _stream(spark: SparkSession, data_dir: str, name: str, warehouse: Warehouse | None,
+            resume: bool) -> tuple[Warehouse, DataFrame, tasks_stream.StreamRun]:
     # A path pattern reads the table whether it is one file or a folder of part files.
-    return tasks_stream.task_stream(spark, f"{data_dir}/tasks.parque[t]")
-
+    rows = tasks_stream.task_stream(spark, f"{data_dir}/tasks.parque[t]")
+    run = tasks_stream.StreamRun(tasks_stream.stream_location(spark, name, fresh=not resume))
+    return (_wh if resume else _fresh_wh)(spark, warehouse), rows, run
 
-def _stream_run(spark: SparkSession, name: str) -> tasks_stream.StreamRun:
-    return tasks_stream.StreamRun(tasks_stream.stream_location(spark, name))
 
-
-def stream_status_counts_hourly(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    wh = _fresh_wh(spark, warehouse)
-    tasks_stream.status_counts_hourly(wh, _stream_source(spark, data_dir), _t(spark, data_dir, "dict_codes"),
-                                      _stream_run(spark, "status_counts_hourly"))
+def stream_status_counts_hourly(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                                resume: bool = False) -> DataFrame:
+    wh, rows, run = _stream(spark, data_dir, "status_counts_hourly", warehouse, resume)
+    tasks_stream.status_counts_hourly(wh, rows, _t(spark, data_dir, "dict_codes"), run)
     return wh.read("stream_status_hourly").select("sta_time", "task_status", "dic_name", "cn")
 
 
-def stream_daily_volume(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    wh = _fresh_wh(spark, warehouse)
-    tasks_stream.daily_volume(wh, _stream_source(spark, data_dir), _stream_run(spark, "daily_volume"))
+def stream_daily_volume(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                        resume: bool = False) -> DataFrame:
+    wh, rows, run = _stream(spark, data_dir, "daily_volume", warehouse, resume)
+    tasks_stream.daily_volume(wh, rows, run)
     return wh.read("stream_daily_volume").select("dt", "task_rows", "in_data_total")
 
 
-def stream_failure_alerts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    wh = _fresh_wh(spark, warehouse)
-    tasks_stream.failure_alerts(wh, _stream_source(spark, data_dir), _stream_run(spark, "failure_alerts"))
+def stream_failure_alerts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                          resume: bool = False) -> DataFrame:
+    wh, rows, run = _stream(spark, data_dir, "failure_alerts", warehouse, resume)
+    tasks_stream.failure_alerts(wh, rows, run)
     return wh.read("stream_failure_alerts").select("source_id", "hour", "failed")
 
 
-def stream_dedup_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _stream_run(spark, "dedup_tasks")
+def stream_dedup_tasks(spark: SparkSession, data_dir: str, resume: bool = False) -> DataFrame:
+    _, rows, run = _stream(spark, data_dir, "dedup_tasks", None, resume)
     out = run.checkpoint + "-rows"
-    tasks_stream.dedup_rows(_stream_source(spark, data_dir), out, run)
+    tasks_stream.dedup_rows(rows, out, run)
     return spark.read.schema(TASKS).parquet(out)
 
 
-def stream_task_state_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    wh = _fresh_wh(spark, warehouse)
-    tasks_stream.current_state_upsert(wh, _stream_source(spark, data_dir), _stream_run(spark, "task_state"))
+def stream_task_state_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                             resume: bool = False) -> DataFrame:
+    wh, rows, run = _stream(spark, data_dir, "task_state", warehouse, resume)
+    tasks_stream.current_state_upsert(wh, rows, run)
     return wh.read("stream_task_state").select(*TASK_COLUMNS)
 
 
+def stream_live_status_board(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                             resume: bool = False) -> DataFrame:
+    wh, rows, run = _stream(spark, data_dir, "live_status_board", warehouse, resume)
+    tasks_stream.live_status_board(wh, rows, run)
+    return wh.read("stream_status_board")
+
+
 # --- learned views ------------------------------------------------------------
 
 MODEL_SPLIT = (datetime(2026, 10, 1), datetime(2027, 1, 1))

@@ -5,12 +5,11 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ingestlens.operators import current_state, quality
+from ingestlens.operators import current_state, quality, text
 from ingestlens.plans.publish import Warehouse
-from ingestlens.session import cut_lineage
 from ingestlens.sources.tables import TASKS, TASK_COLUMNS, check_schema
 
 
@@ -37,8 +36,8 @@ def load_snapshot(wh: Warehouse, source: DataFrame, table: str = "tasks_snapshot
     many as the table has gigabytes.  Returns the eleven declared columns.
     """
     checked = check_schema(source, TASKS)
-    expected = checked.count()
-    out = checked
+    counted = Observation()
+    out = checked.observe(counted, F.count(F.lit(1)).alias("rows"))  # counted while it is copied
     writer_cols: list[str] = []
     if by_month:
         out = out.withColumn("update_month", F.date_format(F.to_date("status_update_time"), "yyyy-MM"))
@@ -56,13 +55,20 @@ def load_snapshot(wh: Warehouse, source: DataFrame, table: str = "tasks_snapshot
         writer = writer.partitionBy(*writer_cols)
     if buckets:
         writer = writer.bucketBy(buckets, "task_id").sortBy("task_id")
-    writer.saveAsTable(wh.name(candidate))
-    written = wh.read(candidate).count()
-    if written != expected:
+    try:
+        writer.saveAsTable(wh.name(candidate))
+        written, expected = wh.read(candidate).count(), counted.get["rows"]
+        if written != expected:
+            raise RowCountMismatch(f"{table}: wrote {written} rows, source has {expected}")
+    except Exception:
         wh.drop(candidate)
-        raise RowCountMismatch(f"{table}: wrote {written} rows, source has {expected}")
-    wh.drop(table)
+        raise
+    # The old snapshot keeps a name until the new one has taken its place.
+    old = f"{table}_old_{uuid.uuid4().hex[:12]}"
+    if wh.exists(table):
+        wh.spark.sql(f"ALTER TABLE {wh.name(table)} RENAME TO {wh.name(old)}")
     wh.spark.sql(f"ALTER TABLE {wh.name(candidate)} RENAME TO {wh.name(table)}")
+    wh.drop(old)
     if writer_cols:
         # Re-register the partitions under the table's new location.
         wh.spark.sql(f"ALTER TABLE {wh.name(table)} RECOVER PARTITIONS")
@@ -105,7 +111,17 @@ def validate_and_split(wh: Warehouse, tasks: DataFrame, codes: DataFrame, future
                        clean_table: str = "tasks_clean", quarantine_table: str = "tasks_quarantine") -> DataFrame:
     """Write rows passing every rule to ``clean_table``, the others with their reason
     to ``quarantine_table``; returns ``(task_id, status_update_time, reason)``."""
-    checked = cut_lineage(quality.validate_tasks(tasks, codes, future_after))
-    wh.replace_all(checked.where(F.col("reason").isNull()).select(*TASK_COLUMNS), clean_table)
-    wh.replace_all(checked.where(F.col("reason").isNotNull()).select(*TASK_COLUMNS, "reason"), quarantine_table)
-    return checked.select("task_id", "status_update_time", "reason")
+    checked = quality.validate_tasks(tasks, codes, future_after)
+    clean = wh.replace_all(checked.where(F.col("reason").isNull()).select(*TASK_COLUMNS), clean_table)
+    bad = wh.replace_all(checked.where(F.col("reason").isNotNull()).select(*TASK_COLUMNS, "reason"), quarantine_table)
+    return (clean.withColumn("reason", F.lit(None).cast("string")).unionByName(bad)
+            .select("task_id", "status_update_time", "reason"))
+
+
+def load_log_events(wh: Warehouse, lines: DataFrame, events_table: str = "log_events",
+                    quarantine_table: str = "log_lines_unread") -> DataFrame:
+    """Write the events of a scheduler log to ``events_table`` and every other
+    line, unchanged, to ``quarantine_table``; returns the events."""
+    parsed = text.log_events(lines)
+    wh.replace_all(parsed.where(F.col("event").isNull()).drop("event"), quarantine_table)
+    return wh.replace_all(parsed.where(F.col("event").isNotNull()).select("event.*"), events_table)

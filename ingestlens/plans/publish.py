@@ -173,6 +173,18 @@ class Warehouse:
         """Replace one slice (``slice_col = value``) with ``df``, which may be empty."""
         return self.replace_slices(df, table, [slice_col], [(value,)])
 
+    def append_new(self, df: DataFrame, table: str, key: list[str]) -> DataFrame:
+        """Add the rows of ``df`` whose ``key`` the table lacks, as one new partition.
+
+        Stored rows are not rewritten, and appending the same rows again adds
+        nothing.  Returns the whole table.
+        """
+        batch = uuid.uuid4().hex[:12]
+        if self.exists(table):
+            df = df.join(self.read(table).select(*key), key, "left_anti").select(*df.columns)
+        self._write_partitions(df.withColumn("_batch", F.lit(batch)), table, ["_batch"], [(batch,)])
+        return self.read(table).select(*df.columns)
+
     # -- keyed writes ---------------------------------------------------------
 
     def upsert_by_key(self, df: DataFrame, table: str, key: str | list[str], merge,

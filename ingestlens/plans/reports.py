@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingestlens.functions.periods import GRAINS
-from ingestlens.operators import growth, headline, ledger, volume
+from ingestlens.functions.times import ntz
+from ingestlens.operators import arrivals, growth, headline, ledger, volume
+from ingestlens.operators.counts import label
 from ingestlens.plans.publish import Warehouse
 from ingestlens.session import broadcast_known, cut_lineage
+from ingestlens.sources.jdbc import replace_slices_jdbc
 
 STATUS_TABLE = "status_counts_{grain}"
 TYPE_TABLE = "type_counts_{grain}"
@@ -152,3 +155,99 @@ def backfill(wh: Warehouse, tasks: DataFrame, codes: DataFrame, table: str = "ba
         publish_period_counts(wh, cut_lineage(types), slices, "backfill_" + TYPE_TABLE, "task_schedule_type")
         wh.replace_all(ledger.complete(led, batch, "backfilled", done_status), table)
     return wh.read(table)
+
+
+REOPENED = "late rows arrived"
+
+
+def republish_late_periods(wh: Warehouse, tasks: DataFrame, loads: DataFrame, codes: DataFrame, led: DataFrame,
+                           published_at: datetime) -> DataFrame:
+    """Publish the status counts of finished periods again that got rows after ``published_at``.
+
+    The periods are first set back to pending in the ledger, with a note, and
+    marked done after all tables are written.  A rerun after a stop picks up
+    the noted periods and gives the same tables.  Returns ``(time_type,
+    sta_time, task_status, dic_name, cn, late_cn)``.
+    """
+    late = cut_lineage(ledger.period_rows(arrivals.late_rows(tasks, loads, published_at),
+                                          "status_update_time", "task_status"))
+    reopened = led.where((F.col("status") == ledger.PENDING) & (F.col("info") == REOPENED)).select(*ledger.KEY)
+    periods = _local(late.join(ledger.finished_periods(led).unionByName(reopened), ledger.KEY, "left_semi"))
+    led = wh.replace_all(ledger.reopen(led, periods, REOPENED), LEDGER_TABLE)
+    counts = ledger.pending_counts(tasks, codes, periods, "status_update_time", "task_status")
+    late = late.select("time_type", F.col("statis_time").alias("sta_time"), "task_status", F.col("cn").alias("late_cn"))
+    rows = cut_lineage(counts.join(late, ["time_type", "sta_time", "task_status"], "left")
+                       .select(*counts.columns, F.coalesce("late_cn", F.lit(0)).alias("late_cn")))
+    publish_period_counts(wh, rows, _periods_by_grain(periods), STATUS_TABLE, "task_status")
+    wh.replace_all(ledger.complete(led, periods, "published again"), LEDGER_TABLE)
+    return rows
+
+
+LAUNCH_TABLE = "launch_counts"
+
+
+def daily_launch(wh: Warehouse, arrived: DataFrame, codes: DataFrame, led: DataFrame, launch_time: datetime,
+                 ledger_table: str = LEDGER_TABLE) -> DataFrame:
+    """One morning's launch: publish both reports for every day still pending before its date.
+
+    ``arrived`` (see :func:`arrivals.arrived_counts`) is cut at the launch
+    time: later arrivals are not in the report.  The days are marked done in
+    the ledger only after their rows are written, so a failed launch leaves them
+    to the next, and a launch with nothing pending changes nothing.  Returns the
+    ledger for the next launch.
+    """
+    days = _local(ledger.pending_periods(led, ("day",)).where(F.col("statis_time") < launch_time.date().isoformat()))
+    slices = _periods_by_grain(days)["day"]
+    if not slices and wh.exists(LAUNCH_TABLE):
+        return led
+    seen = (arrived.where(F.col("load_time") <= ntz(launch_time))
+            .join(days.select(F.col("statis_time").alias("sta_time")), "sta_time", "left_semi")
+            .groupBy("report", "sta_time", "code").agg(F.sum("cn").alias("cn")))
+    rows = (label(seen, codes, "code").withColumn("launch_time", ntz(launch_time))
+            .select("report", "sta_time", "code", "dic_name", "launch_time", "cn"))
+    wh.replace_slices(rows, LAUNCH_TABLE, ["sta_time"], slices, prefix=4)
+    return wh.replace_all(ledger.complete(led, days), ledger_table)
+
+
+def serving_publish(tasks: DataFrame, codes: DataFrame, led: DataFrame, url: str | None = None,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Publish the counts of all pending periods to the dashboards' database.
+
+    Its tables are ``status_<grain>`` and ``type_<grain>``.  In each, one
+    transaction replaces the pending periods, so readers never see half of
+    it.  Without ``url`` nothing is written.  Returns ``(table_name, periods,
+    row_count, cn_total)``, one row per table.
+    """
+    pending = _local(ledger.pending_periods(led))
+    slices = _periods_by_grain(pending)
+    sources = {"status": ("status_update_time", "task_status"), "type": ("task_create_time", "task_schedule_type")}
+    totals = None
+    for report, (time_col, code_col) in sources.items():
+        counts = ledger.pending_counts(tasks, codes, pending, time_col, code_col)
+        if url:
+            counts = cut_lineage(counts)
+            for grain in GRAINS:
+                replace_slices_jdbc(counts.where(F.col("time_type") == grain).drop("time_type"), url,
+                                    f"{report}_{grain}", "sta_time", [p for (p,) in slices[grain]], properties)
+        part = counts.groupBy(F.concat(F.lit(f"{report}_"), "time_type").alias("table_name")).agg(
+            F.count(F.lit(1)).alias("row_count"), F.sum("cn").alias("cn_total"))
+        totals = part if totals is None else totals.unionByName(part)
+    tables = tasks.sparkSession.createDataFrame(
+        [(f"{report}_{grain}", len(slices[grain])) for report in sources for grain in GRAINS],
+        "table_name string, periods bigint")
+    return (tables.join(totals, "table_name", "left")
+            .select("table_name", "periods", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("row_count", "cn_total")]))
+
+
+def serving_publish_sql() -> str:
+    """The same result stated in DuckDB SQL, for the tests."""
+    return f"""
+WITH c AS (SELECT 'status_' || time_type AS table_name, cn FROM ({ledger.STATUS_REPORT_SQL})
+           UNION ALL SELECT 'type_' || time_type, cn FROM ({ledger.TYPE_REPORT_SQL})),
+t AS (SELECT r || '_' || g AS table_name, g FROM (SELECT unnest(['status', 'type']) AS r),
+             (SELECT unnest(['day', 'mon', 'week', 'hour']) AS g)),
+p AS (SELECT time_type AS g, count(DISTINCT statis_time) AS n FROM period_ledger WHERE status = 'none' GROUP BY 1),
+s AS (SELECT table_name, count(*) AS n, sum(cn) AS cn FROM c GROUP BY 1)
+SELECT t.table_name, coalesce(p.n, 0) AS periods, coalesce(s.n, 0) AS row_count, coalesce(s.cn, 0) AS cn_total
+FROM t LEFT JOIN p ON t.g = p.g LEFT JOIN s ON t.table_name = s.table_name
+"""

@@ -50,14 +50,14 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
     df.write.jdbc(url, table, mode=mode, properties=props)
 
 
-def replace_slice_jdbc(df: DataFrame, url: str, table: str, slice_col: str, value: str,
-                       properties: dict[str, str] | None = None, staging_table: str | None = None) -> None:
-    """Replace the rows of one slice (``slice_col = value``) of a database table.
+def replace_slices_jdbc(df: DataFrame, url: str, table: str, slice_col: str, values: list[str],
+                        properties: dict[str, str] | None = None, staging_table: str | None = None) -> None:
+    """Replace the rows of some slices (``slice_col`` in ``values``) of a database table.
 
     Spark's JDBC writer cannot delete, so the executors first write ``df`` in
     parallel to a staging table; then one database transaction deletes the
-    slice and copies the staged rows in.  The slice is cleared also when
-    ``df`` is empty, and a failure rolls back, leaving the old rows.
+    slices and copies the staged rows in.  Slices are cleared also when ``df``
+    has no row for them, and a failure rolls back, leaving the old rows.
     """
     props = dict(properties or {})
     staging = staging_table or f"{table}_staging"
@@ -70,8 +70,10 @@ def replace_slice_jdbc(df: DataFrame, url: str, table: str, slice_col: str, valu
     try:
         conn.setAutoCommit(False)
         delete = conn.prepareStatement(f"DELETE FROM {table} WHERE {slice_col} = ?")
-        delete.setString(1, str(value))
-        delete.executeUpdate()
+        for value in values:
+            delete.setString(1, str(value))
+            delete.addBatch()
+        delete.executeBatch()
         cols = ", ".join(df.columns)
         conn.createStatement().executeUpdate(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}")
         conn.commit()

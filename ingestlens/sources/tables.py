@@ -23,6 +23,8 @@ TASKS = _schema(
     ("task_create_time", _TS), ("task_start_time", _TS), ("status_update_time", _TS),
     ("task_msg", _S))
 
+TASK_ARRIVALS = _schema(("task_id", _L), ("status_update_time", _TS), ("load_time", _TS))
+
 DATASOURCES = _schema(
     ("source_id", _L), ("source_name", _S), ("datasource_type", _S), ("host", _S),
     ("port", _I), ("owner_team", _S), ("enabled", _B), ("created_time", _TS))
@@ -43,6 +45,7 @@ TASK_LOGS = _schema(("value", _S))
 
 SCHEMAS: dict[str, T.StructType] = {
     "tasks": TASKS,
+    "task_arrivals": TASK_ARRIVALS,
     "datasources": DATASOURCES,
     "dict_codes": DICT_CODES,
     "period_ledger": PERIOD_LEDGER,

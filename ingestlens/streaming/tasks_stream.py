@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ingestlens.functions.periods import period_key
 from ingestlens.operators.counts import label
+from ingestlens.operators.current_state import TASK_CURRENT_STATE_SQL, merge_latest
 from ingestlens.plans import loads
 from ingestlens.plans.publish import Warehouse, replace_by_keys
 from ingestlens.session import checkpoint_root
@@ -139,6 +140,29 @@ def current_state_upsert(wh: Warehouse, rows: DataFrame, run: StreamRun,
     return _run(run.start(rows.writeStream.foreachBatch(publish)), wait)
 
 
+def live_status_board(wh: Warehouse, rows: DataFrame, run: StreamRun, table: str = "stream_status_board",
+                      wait: bool = True) -> StreamingQuery:
+    """Tasks per data source and status now, published after every batch.
+
+    The latest version of each task is kept in hash buckets; a batch rewrites
+    the buckets it touches and their share of the board, then the board is
+    added up from these shares.  Places that no task holds any more vanish, and
+    a replayed batch writes the same rows.
+    """
+    columns = ["task_id", "source_id", "task_status", T]
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        latest = wh.upsert_by_key(batch.select(*columns), f"{table}_tasks", "task_id", merge_latest)
+        shares = latest.groupBy("_bucket", "source_id", "task_status").agg(
+            F.count(F.lit(1)).alias("task_count"), F.max(T).alias("last_change"))
+        touched = [tuple(r) for r in latest.select("_bucket").distinct().collect()]
+        wh.replace_slices(shares, f"{table}_shares", ["_bucket"], touched)
+        wh.replace_all(wh.read(f"{table}_shares").groupBy("source_id", "task_status").agg(
+            F.sum("task_count").alias("task_count"), F.max("last_change").alias("last_change")), table)
+
+    return _run(run.start(rows.writeStream.foreachBatch(publish)), wait)
+
+
 # The same result stated in DuckDB SQL, for the tests: once the whole table has arrived, each stream's table
 # equals these batch results.
 
@@ -154,3 +178,8 @@ FROM tasks WHERE task_status = '3' AND status_update_time IS NOT NULL GROUP BY 1
 """
 
 DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM tasks"
+
+STATUS_BOARD_SQL = f"""
+SELECT source_id, task_status, count(*) AS task_count, max(status_update_time) AS last_change
+FROM ({TASK_CURRENT_STATE_SQL}) GROUP BY 1, 2
+"""
