@@ -50,7 +50,8 @@ def load_snapshot(wh: Warehouse, source: DataFrame, table: str = "tasks_snapshot
         out = out.repartition(buckets, "task_id")
     elif by_month:
         out = out.hint("rebalance", "update_month")  # files as large as Spark advises, few per month
-    writer = out.write.format("parquet")
+    folder = wh.new_folder(table)
+    writer = out.write.format("parquet").option("path", folder)
     if writer_cols:
         writer = writer.partitionBy(*writer_cols)
     if buckets:
@@ -62,16 +63,17 @@ def load_snapshot(wh: Warehouse, source: DataFrame, table: str = "tasks_snapshot
             raise RowCountMismatch(f"{table}: wrote {written} rows, source has {expected}")
     except Exception:
         wh.drop(candidate)
+        wh.retire(folder)
         raise
     # The old snapshot keeps a name until the new one has taken its place.
     old = f"{table}_old_{uuid.uuid4().hex[:12]}"
-    if wh.exists(table):
+    replaced = wh.location(table) if wh.exists(table) else None
+    if replaced:
         wh.spark.sql(f"ALTER TABLE {wh.name(table)} RENAME TO {wh.name(old)}")
     wh.spark.sql(f"ALTER TABLE {wh.name(candidate)} RENAME TO {wh.name(table)}")
-    wh.drop(old)
-    if writer_cols:
-        # Re-register the partitions under the table's new location.
-        wh.spark.sql(f"ALTER TABLE {wh.name(table)} RECOVER PARTITIONS")
+    if replaced:
+        wh.drop(old)
+        wh.retire(replaced)
     wh.spark.catalog.refreshTable(wh.name(table))
     return wh.read(table).select(*TASK_COLUMNS)
 

@@ -68,17 +68,17 @@ class Warehouse:
 
     # -- folders --------------------------------------------------------------
 
-    def _new_folder(self, table: str) -> str:
+    def new_folder(self, table: str) -> str:
         root = self.spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
         folder = f"{root}/{table}-{uuid.uuid4().hex[:12]}"
         self._made.add(folder)
         return folder
 
-    def _location(self, table: str, spec: str = "") -> str:
+    def location(self, table: str, spec: str = "") -> str:
         rows = self.spark.sql(f"DESCRIBE FORMATTED {self.name(table)} {spec}").where("col_name = 'Location'").collect()
         return rows[-1].data_type if rows else ""
 
-    def _retire(self, folder: str) -> None:
+    def retire(self, folder: str) -> None:
         """Delete a folder that no table uses any more, if this run made it."""
         for made in [m for m in self._made if m.rsplit("/", 1)[-1] == folder.rstrip("/").rsplit("/", 1)[-1]]:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(made)
@@ -92,13 +92,13 @@ class Warehouse:
         returns the rows as written."""
         if self.exists(table):
             df = df.select(*self.read(table).columns)
-        folder = self._new_folder(table)
+        folder = self.new_folder(table)
         df.write.parquet(folder)
         if self.exists(table):
-            old = self._location(table)
+            old = self.location(table)
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_literal(folder)}")
             self.spark.catalog.refreshTable(self.name(table))
-            self._retire(old)
+            self.retire(old)
         else:
             self._create(df, table, folder)
         return self.read(table)
@@ -152,10 +152,10 @@ class Warehouse:
                           properties: dict[str, int] | None = None) -> DataFrame:
         """Write ``df`` to a new folder, then point the ``touched`` partitions at it;
         those without a row are dropped."""
-        folder = self._new_folder(table)
+        folder = self.new_folder(table)
         df.write.partitionBy(*parts).parquet(folder)
         if not self.exists(table):
-            self._create(df, table, self._new_folder(table), parts, properties)
+            self._create(df, table, self.new_folder(table), parts, properties)
         written = self.spark.read.schema(df.schema).parquet(folder)
         found = {tuple(r)[:-1]: r.path.rsplit("/", 1)[0]
                  for r in written.select(*parts, F.col("_metadata.file_path").alias("path")).distinct().collect()}
