@@ -29,7 +29,7 @@ def text_votes(flat: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     kinds = np.zeros((256, 4), np.int64)  # upper case, lower case, symbols, sentence marks
     kinds[65:91, 0] = 1
     kinds[97:123, 1] = 1
-    kinds[[ord(c) for c in "#$%&*+/<=>@\\\\^_`{|}~!"], 2] = 1
+    kinds[[ord(c) for c in "#$%&*+/<=>@\\^_`{|}~!"], 2] = 1
     kinds[[ord(c) for c in ".?;:,"], 3] = 1
     upper, lower, symbols, marks = (sums_between(kinds[:, i][flat], offsets) for i in range(4))
     symbol, after = kinds[:, 2][flat].astype(bool), np.append(flat[1:], 32)[:len(flat)]
@@ -38,7 +38,7 @@ def text_votes(flat: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     words, distinct, lines, distinct_lines = [], [], [], []
     for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         text = flat[a:b].tobytes()
-        own, rows = text.split(), text.split(b"\\n")
+        own, rows = text.split(), text.split(b"\n")
         words.append(len(own))
         distinct.append(len(set(own)))
         lines.append(len(rows))
