@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -180,20 +180,28 @@ def mix(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = S
     return taken, sources.select("source", "source_size", "target")
 
 
+def _copies(taken: DataFrame) -> DataFrame:
+    """How often the mix takes each document; one id can stand in several sources."""
+    return taken.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(F.max("copy").alias("_copies"))
+
+
+def _is_document(docs: DataFrame, copies: DataFrame) -> Column:
+    return docs["doc_id"].eqNullSafe(copies["_id"]) & docs["source"].eqNullSafe(copies["_source"])
+
+
 def words_taken(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the ``documents`` table; per document, how many of its words the mix takes."""
     sized = cut_lineage(sized_documents(spark.read.parquet(f"{data_dir}/documents.parquet")))
     taken, sources = mix(sized)
-    per_doc = taken.groupBy("doc_id").agg(F.sum("size").alias("taken"), F.max("copy").alias("copies"))
-    return (sized.join(sources, sized["source"].eqNullSafe(sources["source"]))
-            .drop(sources["source"]).join(per_doc, "doc_id", "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
-                    F.coalesce("copies", F.lit(0)).alias("copies")))
+    per_doc, copies = _copies(taken), F.coalesce("_copies", F.lit(0))
+    return (sized.join(per_doc, _is_document(sized, per_doc), "left")
+            .join(sources, sized["source"].eqNullSafe(sources["source"]))
+            .select("doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies")))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mixed collection itself: each document as often as the mix takes it, columns unchanged."""
     taken, _ = mix(cut_lineage(sized_documents(docs)))
-    copies = taken.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copy").alias("_copies"))
-    return (docs.join(copies, docs["doc_id"] == copies["_id"])
+    copies = _copies(taken)
+    return (docs.where(F.col("text").rlike(WORD)).join(copies, _is_document(docs, copies))
             .withColumn("_copy", F.explode(F.expr("sequence(1, _copies)"))).select(*[docs[c] for c in docs.columns]))
