@@ -46,11 +46,12 @@ def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
-def row_key(id_col: str, text_col: str) -> Column:
-    """A key for one document row made from its content only, so every scan
-    gives the same one.  Rows that share it are copies of each other."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text, F.lit(1)).alias("a"),
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """A key for one document row made from its id and text only, so every scan
+    gives the same one and rows that share it are copies of each other.  Keys
+    sort by id, null ids last."""
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text, F.lit(1)).alias("a"),
                     F.xxhash64(F.lit(2), text).alias("b"))
 
 

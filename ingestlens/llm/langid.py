@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlens.llm.batches import flat_bytes, slices
+from ingestlens.llm.batches import flat_bytes, row_key, slices
 from ingestlens.llm.grams import BUCKET_BITS, gram_counts, mean_scores
 
 TEXTS_PER_LANGUAGE = 800
@@ -164,6 +164,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_in_known_languages(docs: DataFrame) -> DataFrame:
-    """The documents that language identification does not reject."""
-    rejected = identify_languages(docs, fit_languages(docs, ~held_out())).where("rejected").select("doc_id").distinct()
-    return docs.join(rejected.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    """The documents that language identification does not reject.  Each row is
+    judged by its own text, whatever other rows have its id."""
+    judged = identify_languages(docs.select(row_key().alias("key"), "text"), fit_languages(docs, ~held_out()), "key")
+    rejected = judged.where("rejected").select(F.col("doc_id").alias("_rejected")).distinct()
+    return docs.join(rejected, row_key() == F.col("_rejected"), "left_anti")

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlens.llm.batches import flat_bytes, slices
+from ingestlens.llm.batches import flat_bytes, row_key, slices
 from ingestlens.llm.components import connected_components
 from ingestlens.session import cut_lineage
 
@@ -207,7 +207,12 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    found = near_duplicates(docs)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]), "left_semi")
+    """One document of each near-duplicate group: the one with the smallest id.
+
+    Rows are told apart by id and text, so a repeated id does not keep a second
+    document of a group, and a row that repeats both stays once.
+    """
+    found = near_duplicates(docs.select(row_key().alias("doc_id"), "text"))
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    return (docs.select(F.struct("*").alias("row"), row_key().alias("key")).join(kept, "key", "left_semi")
+            .dropDuplicates(["key"]).select("row.*"))

@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import tiktoken
 import xxhash
@@ -48,6 +49,16 @@ def test_fingerprints_and_groups(spark, odd_docs):
     assert {r.component_id for r in found if r.doc_id in (0, 1, 2, 9)} == {0}
 
 
+def test_one_row_of_each_group_stays_under_repeated_ids(spark):
+    words = " ".join(f"word{i}" for i in range(50))
+    rows = [(3, words), (5, words), (5, "something else"), (5, "something else"), (None, "something else"), (None, "third text")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, key string")
+    found = simhash.distinct_documents(docs)
+    assert found.columns == docs.columns
+    assert collections.Counter((r.doc_id, r.text) for r in found.collect()) == \
+        collections.Counter([(3, words), (5, "something else"), (None, "third text")])
+
+
 def test_trie_join_finds_every_close_pair_once(spark):
     pick = random.Random(1)
     values = {pick.getrandbits(64) for _ in range(150)}
@@ -117,6 +128,13 @@ def test_languages_are_learned_and_held_out(spark, data_root):
     assert found.where("rejected").count() <= 0.02 * docs.count() and found.count() == docs.count()
 
 
+def test_a_rejected_row_does_not_take_others_of_its_id_along(spark):
+    texts = ["the cat and the dog are here", "der Hund und die Katze sind da"] * 40
+    rows = [(i, t, "en" if i % 2 == 0 else "de") for i, t in enumerate(texts)] + [(1, "123", None), (None, "...", None), (None, texts[0], None)]
+    kept = langid.documents_in_known_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert collections.Counter(map(tuple, kept.collect())) == collections.Counter(r for r in rows if r[1] not in ("123", "..."))
+
+
 def test_language_of_texts_without_letters_or_labels(spark, odd_docs):
     model = langid.fit_languages(odd_docs.withColumn("lang", F.lit(None).cast("string")), F.lit(True))
     found = langid.identify_languages(odd_docs, model).collect()
@@ -132,6 +150,13 @@ def test_quality_agrees_with_held_labels(spark, data_root):
     assert judged.where("quality = 1 and not keep").count() <= 0.01 * judged.count()
 
 
+def test_repeated_lines_count_against_a_text():
+    line, other = b"Some words stand here.\n", b"Other words stand there.\n"
+    texts = [line * 8, b"".join(other.replace(b"O", b"%d O" % i) for i in range(8))]
+    votes = quality.text_votes(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+    assert votes[:, quality.LABELLERS.index("line_variety")].tolist() == [quality.BAD, quality.GOOD]
+
+
 def test_quality_of_odd_texts(spark, odd_docs):
     found = quality.score_quality(odd_docs).collect()
     assert len(found) == odd_docs.count() and all(0 <= r.score <= 1 for r in found)
@@ -157,6 +182,17 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.mix(sized.limit(0))[0].count() == 0
 
 
+def test_mix_of_repeated_and_null_ids(spark, tmp_path):
+    rows = [(i % 300 or None, "w " * (i % 23), "abc"[i % 7 % 3]) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = mixing.words_taken(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows) and all(r.taken <= 2 * r["size"] for r in found)
+    assert any(r.taken for r in found if r.doc_id is None)
+    mixed = mixing.mixed_documents(docs).withColumn("n", F.regexp_count("text", F.lit("w"))).agg(F.sum("n")).first()[0]
+    assert mixed == sum(r.taken for r in found)
+
+
 def test_targets_stop_at_the_most_repeats():
     assert mixing.source_targets([10, 100, 0], [3, 1, 2], 165, 2.0) == [20, 145, 0]
 
