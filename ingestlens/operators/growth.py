@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestlens.functions.times import day_lit, ntz
-from ingestlens.session import broadcast_known
+from ingestlens.session import bounded_broadcast
 
 SEGMENT = ["cif_type", "cif_type_name", "account_flag", "active_flag", "area_code"]
 REG = "reg_time"
@@ -115,24 +115,14 @@ def growth_for_days(regs: DataFrame, days: DataFrame, generated_at: datetime) ->
     NULL day are left out; only rows with ``cnt > 0`` and ``sum_cnt > 0`` are
     kept.  Columns ``(f_day, grain, tj, *SEGMENT, cnt, sum_cnt, generated_at)``.
 
-    Plan: registrations are reduced to segment-day counts and a running total
-    per segment (a window partitioned by segment, one row per registration
-    day).  Period counts join the report days on equal day, month or year
-    keys.  For the cumulative count, each running-total row ``[d, next d)``
-    emits the report days inside its interval, taken from the ledger-sized list
-    of report days as a literal array, so no join (and no pairing of rows) is
-    needed.
+    Plan: registrations are reduced to segment-day counts, which join the
+    report days on equal day, month or year keys.  The yearly counts name every
+    pair of report day and segment that can be reported; these pairs take their
+    place among the segment's days as rows without registrations, so one running
+    total per segment answers them all and no row is compared with every day.
     """
     daily = daily_registrations(regs, drop_null_segments=True)
-    report_days = sorted({r.f_day for r in days.select("f_day").distinct().collect()})
-    days = broadcast_known(days.select("f_day").distinct(), len(report_days))
-    per_seg = Window.partitionBy(*SEGMENT).orderBy("d")
-    cum = daily.select(*SEGMENT, "d",
-                       F.sum("n").over(per_seg.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
-                       F.lead("d").over(per_seg).alias("next_d"))
-    candidates = F.array(*[day_lit(d) for d in report_days]) if report_days else F.array().cast("array<date>")
-    inside = F.filter(candidates, lambda x: (x >= F.col("d")) & (F.col("next_d").isNull() | (x < F.col("next_d"))))
-    sums = cum.select(F.explode(inside).alias("f_day"), *SEGMENT, F.col("cum").alias("sum_cnt"))
+    days = bounded_broadcast(days.select("f_day").distinct())
 
     def by(grain: str, parts) -> DataFrame:
         agg = daily.groupBy(*SEGMENT, *[p.alias(f"_{i}") for i, p in enumerate(parts(F.col("d")))]) \
@@ -142,9 +132,13 @@ def growth_for_days(regs: DataFrame, days: DataFrame, generated_at: datetime) ->
                 .select("f_day", F.lit(grain).alias("grain"),
                         _period_key(grain, days["f_day"]).alias("tj"), *SEGMENT, "cnt"))
 
-    counts = (by("day", lambda d: [d])
-              .unionByName(by("mon", lambda d: [F.year(d), F.month(d)]))
-              .unionByName(by("year", lambda d: [F.year(d)])))
+    yearly = by("year", lambda d: [F.year(d)])
+    asked = yearly.select(*SEGMENT, F.col("f_day").alias("d"), F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("asked"))
+    upto = Window.partitionBy(*SEGMENT).orderBy("d").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = (daily.select(*SEGMENT, "d", "n", F.lit(False).alias("asked")).unionByName(asked)
+            .withColumn("sum_cnt", F.sum("n").over(upto)).where("asked")
+            .select(F.col("d").alias("f_day"), *SEGMENT, "sum_cnt"))
+    counts = by("day", lambda d: [d]).unionByName(by("mon", lambda d: [F.year(d), F.month(d)])).unionByName(yearly)
     out = counts.join(sums, ["f_day", *SEGMENT], "inner")
     return out.where((F.col("cnt") > 0) & (F.col("sum_cnt") > 0)).select(
         "f_day", "grain", "tj", *SEGMENT, F.col("cnt").cast("bigint").alias("cnt"),
