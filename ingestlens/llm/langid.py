@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ingestlens.llm.batches import flat_bytes, row_key, slices
 from ingestlens.llm.grams import BUCKET_BITS, gram_counts, mean_scores
+from ingestlens.session import cut_lineage
 
 TEXTS_PER_LANGUAGE = 800
 DIMENSIONS = 8
@@ -167,5 +168,6 @@ def documents_in_known_languages(docs: DataFrame) -> DataFrame:
     """The documents that language identification does not reject.  Each row is
     judged by its own text, whatever other rows have its id."""
     judged = identify_languages(docs.select(row_key().alias("key"), "text"), fit_languages(docs, ~held_out()), "key")
-    rejected = judged.where("rejected").select(F.col("doc_id").alias("_rejected")).distinct()
+    # Stored first: Spark then knows its size and need not shuffle the texts for a short list.
+    rejected = cut_lineage(judged.where("rejected").select(F.col("doc_id").alias("_rejected")).distinct())
     return docs.join(rejected, row_key() == F.col("_rejected"), "left_anti")

@@ -213,6 +213,9 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     document of a group, and a row that repeats both stays once.
     """
     found = near_duplicates(docs.select(row_key().alias("doc_id"), "text"))
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
-    return (docs.select(F.struct("*").alias("row"), row_key().alias("key")).join(kept, "key", "left_semi")
-            .dropDuplicates(["key"]).select("row.*"))
+    kept = found.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_kept")).count()
+    # Only rows that are there several times are compared with each other.
+    repeated = cut_lineage(kept.where("count > 1").select("_kept"))
+    once = docs.join(kept.where("count = 1"), row_key() == F.col("_kept"), "left_semi")
+    several = docs.join(repeated, row_key() == F.col("_kept"), "left_semi").select(F.struct("*").alias("row"), row_key().alias("key"))
+    return once.union(several.dropDuplicates(["key"]).select("row.*"))
