@@ -3,8 +3,10 @@
 A text is the average of the embeddings of its hashed byte n-grams, followed
 by a linear softmax.  The model is trained here by stochastic gradient descent
 on a bounded, balanced sample of labelled texts.  Part of the sample is kept
-back to calibrate the scores and to set the score below which a text is
-rejected.
+back to calibrate the scores and to set when a text is rejected: for a low
+score, or because its n-grams are unusual in the language it comes closest to.
+Scores only compare the learned languages with each other; how usual the
+n-grams are also tells texts in other languages and letter junk.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestlens.llm.batches import flat_bytes, row_key, slices
-from ingestlens.llm.grams import BUCKET_BITS, gram_counts, mean_scores
+from ingestlens.llm.grams import BUCKET_BITS, LENGTHS, gram_counts, mean_scores
 from ingestlens.session import cut_lineage
 
 TEXTS_PER_LANGUAGE = 800
@@ -26,6 +28,12 @@ DIMENSIONS = 8
 EPOCHS = 6
 WANTED_PRECISION = 0.98
 UNKNOWN = "und"
+# Share of the texts kept back that may count as too unusual for their language.
+LOST_SHARE = 0.005
+# A text whose n-grams are on average up to e times rarer than usual always passes.
+_LEAST_MARGIN = 1.0
+# Averages over a text of this many bytes count about 0.7 times, shorter ones less.
+_SHORT_BYTES = 100
 
 
 def _folding() -> np.ndarray:
@@ -44,10 +52,32 @@ class LanguageModel:
     bias: np.ndarray
     sharpness: float
     lowest_score: float
+    log_shares: np.ndarray  # logarithm of every n-gram bucket's share in every language
+    usual: np.ndarray  # mean of these over an ordinary text of the language
+    lowest_familiarity: float
 
-    def scores(self, flat: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Calibrated probability of every language for every text."""
-        return _softmax(self.sharpness * (mean_scores(_folding()[flat], offsets, self.table) + self.bias))
+    def judge(self, flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text: its language, the calibrated probability of it, and whether the text is rejected."""
+        found = mean_scores(_folding()[flat], offsets, np.hstack((self.table, self.log_shares)))
+        n = len(self.languages)
+        scores = _softmax(self.sharpness * (found[:, :n] + self.bias))
+        best, score = scores.argmax(axis=1), scores.max(axis=1)
+        familiar = familiarity(found[:, n:], self.usual, best, np.diff(offsets))
+        return best, score, (score < self.lowest_score) | (familiar < self.lowest_familiarity)
+
+
+def familiarity(means: np.ndarray, usual: np.ndarray, languages: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How usual the n-grams of each text are in its language: about 0 for an
+    ordinary text, negative for a strange one.  Short texts vary more by chance
+    and count less."""
+    return (means[np.arange(len(means)), languages] - usual[languages]) * np.sqrt(lengths / (lengths + _SHORT_BYTES))
+
+
+def _log_shares(texts: list[np.ndarray], grams: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, n: int) -> np.ndarray:
+    counts = np.full((1 << BUCKET_BITS, n), 0.5)
+    for text, (buckets, shares), label in zip(texts, grams, labels):
+        counts[buckets, label] += shares * len(LENGTHS) * len(text)
+    return np.log(counts / counts.sum(axis=0))
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -85,7 +115,8 @@ def fit_languages(docs: DataFrame, learn_from: Column, text_col: str = "text", l
     counts = {r[0]: r[1] for r in labelled.groupBy(label_col).count().collect()}
     languages, spread = sorted(counts), 1 << 30
     if not languages:
-        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0)), np.zeros(0), 1.0, 0.0)
+        none = np.zeros((1 << BUCKET_BITS, 0))
+        return LanguageModel([], none, np.zeros(0), 1.0, 0.0, none, np.zeros(0), -np.inf)
     share = F.create_map(*[F.lit(v) for lang in languages
                            for v in (lang, min(spread, int(spread * texts_per_language / counts[lang])))])
     chosen = labelled.where(F.pmod(F.xxhash64(F.lit(seed), key), F.lit(spread)) < share[F.col(label_col)])
@@ -97,16 +128,23 @@ def fit_languages(docs: DataFrame, learn_from: Column, text_col: str = "text", l
     held = np.arange(len(rows)) % 4 == 3
     learn = np.flatnonzero(~held)
     rng = np.random.default_rng(seed)
-    table, bias = _descend([gram_counts(flats[i]) for i in learn], labels[learn], len(languages), rng, dimensions, epochs)
-    sharpness, lowest = 1.0, 0.0
+    grams = [gram_counts(flats[i]) for i in learn]
+    table, bias = _descend(grams, labels[learn], len(languages), rng, dimensions, epochs)
+    log_shares = _log_shares([flats[i] for i in learn], grams, labels[learn], len(languages))
+    sharpness, lowest, usual, least = 1.0, 0.0, np.zeros(len(languages)), -np.inf
     if held.any():
         own = [flats[i] for i in np.flatnonzero(held)]
-        logits = mean_scores(np.concatenate(own), np.cumsum([0, *map(len, own)]), table) + bias
+        flat, offsets = np.concatenate(own), np.cumsum([0, *map(len, own)])
+        logits = mean_scores(flat, offsets, table) + bias
         right = labels[held]
         loss = lambda s: -np.log(_softmax(s * logits)[np.arange(len(right)), right] + 1e-9).mean()
         sharpness = float(min(2.0 ** np.arange(-4, 5.5, 0.5), key=loss))
         lowest = rejection_score(_softmax(sharpness * logits), right, wanted_precision)
-    return LanguageModel(languages, table, bias, sharpness, lowest)
+        means = mean_scores(flat, offsets, log_shares)
+        in_own = means[np.arange(len(right)), right]
+        usual = np.array([np.median(in_own[right == i] if (right == i).any() else in_own) for i in range(len(languages))])
+        least = min(-_LEAST_MARGIN, float(np.quantile(familiarity(means, usual, right, np.diff(offsets)), LOST_SHARE)))
+    return LanguageModel(languages, table, bias, sharpness, lowest, log_shares, usual, least)
 
 
 def rejection_score(scores: np.ndarray, right: np.ndarray, wanted: float) -> float:
@@ -125,8 +163,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     """``doc_id, lang_pred, score, rejected`` for every whole text.
 
     A text without any letter (a null one too) is ``und`` with score 0 and
-    rejected.  So is every text if the model has seen no labelled one, but then
-    nothing is rejected for its score.  One row comes back for every row.
+    rejected.  So is a text in no learned language, as far as its n-grams tell;
+    ``lang_pred`` is then the closest one.  If the model has seen no labelled
+    text, every text is ``und`` and only those without a letter are rejected.
+    One row comes back for every row.
     """
     has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"),
@@ -137,13 +177,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
         for batch in batches:
             flat, offsets = flat_bytes(batch.column(1))
             letters = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
-            best, score = np.full(len(letters), len(names) - 1), np.zeros(len(letters))
+            best, score, rejected = np.full(len(letters), len(names) - 1), np.zeros(len(letters)), ~letters
             if model.languages:
                 for a, b in slices(offsets):
-                    found = model.scores(flat[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                    best[a:b], score[a:b] = found.argmax(axis=1), found.max(axis=1)
+                    best[a:b], score[a:b], strange = model.judge(flat[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+                    rejected[a:b] |= strange
             best[~letters], score[~letters] = len(names) - 1, 0.0
-            rejected = ~letters | (score < model.lowest_score)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names[best], pa.string()), pa.array(score), pa.array(rejected)],
                 names=["doc_id", "lang_pred", "score", "rejected"])

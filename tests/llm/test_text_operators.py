@@ -128,6 +128,18 @@ def test_languages_are_learned_and_held_out(spark, data_root):
     assert found.where("rejected").count() <= 0.02 * docs.count() and found.count() == docs.count()
 
 
+def test_unlearned_languages_and_letter_junk_are_rejected(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).where("n_chars > 200")
+    model = langid.fit_languages(docs.where("lang != 'de'"), F.lit(True))
+    found = langid.identify_languages(docs, model).join(docs.select("doc_id", "lang"), "doc_id")
+    shares = {r.lang: r.share for r in found.groupBy("lang").agg(F.avg(F.col("rejected").cast("int")).alias("share")).collect()}
+    assert shares.pop("de") > 0.95 and max(shares.values()) < 0.03
+    pick = random.Random(4)
+    # Letters made up at random, no language.
+    junk = [(i, " ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40))) for i in range(20)]
+    assert langid.identify_languages(spark.createDataFrame(junk, "doc_id long, text string"), model).where("not rejected").count() == 0
+
+
 def test_a_rejected_row_does_not_take_others_of_its_id_along(spark):
     texts = ["the cat and the dog are here", "der Hund und die Katze sind da"] * 40
     rows = [(i, t, "en" if i % 2 == 0 else "de") for i, t in enumerate(texts)] + [(1, "123", None), (None, "...", None), (None, texts[0], None)]
