@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from ingestlens.session import cut_lineage
 
@@ -20,12 +21,36 @@ SHARD_BYTES = 8 << 20
 _HASH_BITS = 62
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """Bytes of one value: strings and binaries in full, arrays, maps and structs
+    by what they hold, eight for anything else."""
+    zero = F.lit(0).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(value).cast("long"), zero)
+    if isinstance(kind, VariantType):
+        return F.coalesce(F.octet_length(F.to_json(value)).cast("long"), zero)
+    if isinstance(kind, StructType):
+        return reduce(lambda a, b: a + b, [_value_bytes(value.getField(f.name), f.dataType) for f in kind], zero)
+    if isinstance(kind, MapType):
+        return (_value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+                + _value_bytes(F.map_values(value), ArrayType(kind.valueType)))
+    if isinstance(kind, ArrayType):
+        if isinstance(kind.elementType, (StringType, BinaryType, VariantType, StructType, MapType, ArrayType)):
+            total = F.aggregate(value, zero, lambda sum_, item: sum_ + _value_bytes(item, kind.elementType))
+        else:
+            total = F.size(value).cast("long") * 8
+        return F.when(value.isNull(), zero).otherwise(total)
+    return F.lit(8).cast("long")
+
+
 def row_bytes(df: DataFrame) -> Column:
-    """Bytes of a row: its strings and binaries in full, eight for any other column."""
-    wide = {"string", "binary"}
-    return reduce(lambda a, b: a + b, [
-        F.coalesce(F.octet_length(F.col(f"`{c}`")), F.lit(0)).cast("long") if kind in wide else F.lit(8).cast("long")
-        for c, kind in df.dtypes], F.lit(0).cast("long"))
+    """Bytes of a row, nested columns by all that they hold."""
+    return reduce(lambda a, b: a + b, [_value_bytes(F.col(_quoted(f.name)), f.dataType) for f in df.schema],
+                  F.lit(0).cast("long"))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _address(key: str) -> Column:
@@ -50,8 +75,9 @@ def _directory(rows: DataFrame, base: int, bits: int, limit: int) -> DataFrame:
             .select("cell", "bucket.depth", "bucket.shard_bytes"))
 
 
-def assign_shards(df: DataFrame, key: str, limit: int = SHARD_BYTES) -> DataFrame:
-    """One row per input row: ``key, n_bytes, shard, depth, shard_bytes``.
+def assign_shards(df: DataFrame, key: str, limit: int = SHARD_BYTES, row: str | None = None) -> DataFrame:
+    """One row per input row: ``key, n_bytes, shard, depth, shard_bytes``, and
+    with ``row`` the whole input row as a struct of that name.
 
     ``shard`` is the row's hash prefix as a string of ``depth`` bits (empty if
     all rows fit one shard).  Only a single row larger than the limit exceeds
@@ -59,7 +85,8 @@ def assign_shards(df: DataFrame, key: str, limit: int = SHARD_BYTES) -> DataFram
     gives an empty result.  ``df`` should be a stored table, since rows of one
     key are told apart by their place in it.
     """
-    rows = df.select(F.col(f"`{key}`").alias("key"), row_bytes(df).alias("n_bytes"), _address(f"`{key}`").alias("hash"))
+    whole = [F.struct(*[F.col(_quoted(c)) for c in df.columns]).alias("row")] if row else []
+    rows = df.select(F.col(_quoted(key)).alias("key"), row_bytes(df).alias("n_bytes"), _address(_quoted(key)).alias("hash"), *whole)
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     base, bits, pending, placed = 0, max(1, (total // limit).bit_length() + 3), rows, []
     while True:
@@ -74,13 +101,16 @@ def assign_shards(df: DataFrame, key: str, limit: int = SHARD_BYTES) -> DataFram
     address = F.lpad(F.bin("hash"), _HASH_BITS, "0")
     return reduce(DataFrame.unionByName, placed).select(
         F.col("key").alias(key), "n_bytes", F.substring(address, F.lit(1), F.col("depth")).alias("shard"),
-        "depth", "shard_bytes")
+        "depth", "shard_bytes", *([F.col("row").alias(row)] if row else []))
 
 
 def write_shards(df: DataFrame, key: str, path: str, limit: int = SHARD_BYTES) -> None:
-    """Write ``df``, whose ``key`` is unique and never null, as one Parquet folder per shard."""
-    shards = assign_shards(df, key, limit).select(F.col(key).alias("_key"), "shard")
-    (df.join(shards, df[key] == shards["_key"]).drop("_key")
+    """Write every row of ``df`` once, as one Parquet folder ``shard=b<bits>`` per
+    shard; ``df`` may have repeated and null keys, but no column ``shard``."""
+    if "shard" in map(str.lower, df.columns):
+        raise ValueError("the table has a column named shard, which names the folders")
+    # The letter keeps readers from taking the bits for a number, which would drop leading zeros.
+    (assign_shards(cut_lineage(df), key, limit, row="_row").select("_row.*", F.concat(F.lit("b"), "shard").alias("shard"))
      .repartition("shard").write.partitionBy("shard").parquet(path))
 
 

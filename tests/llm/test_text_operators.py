@@ -219,3 +219,22 @@ def test_shards_fit_their_limit(spark):
     assert len(found) == 20_000 and max(sizes.values()) <= 50_000 and all(r.shard_bytes == sizes[r.shard] for r in found)
     assert not any(a != b and b.startswith(a) for a in sizes for b in sizes)
     assert sharding.assign_shards(rows.limit(0), "k").count() == 0
+
+
+def test_written_shards_hold_every_row_once(spark, tmp_path):
+    key = F.when(F.col("id") < 500, 1).when(F.col("id") < 600, None).otherwise(F.col("id"))
+    vector = F.when(F.col("id") % 10 > 0, F.array_repeat(F.col("id").cast("float"), 50))
+    rows = spark.range(2000).select(key.alias("k"), "id", vector.alias("vector"), F.create_map("id", F.lit("ab")).alias("tags"),
+                                    F.array(F.struct(F.lit("abc").alias("a"), "id")).alias("parts"))
+    sizes = {r.id: r.n for r in rows.select("id", sharding.row_bytes(rows).alias("n")).collect()}
+    assert sizes[10] == 8 + 8 + 0 + 10 + 11 and sizes[11] == sizes[10] + 400
+    free = spark.range(1).select(F.parse_json(F.lit('{"a":1}')).alias("v"))
+    assert free.select(sharding.row_bytes(free)).first()[0] == 7
+    sharding.write_shards(rows, "k", f"{tmp_path}/shards", 20_000)
+    written = spark.read.parquet(f"{tmp_path}/shards").select("k", "id", "vector", "shard").collect()
+    assert sorted((r.id, r.k, r.vector) for r in written) == sorted((r.id, r.k, r.vector) for r in rows.collect())
+    held = collections.Counter()
+    for r in written:
+        held[r.shard] += sizes[r.id]
+    assert max(held.values()) <= 20_000
+    assert not any(a != b and b.startswith(a) for a in held for b in held)
