@@ -1,8 +1,8 @@
 """Mixing sources to target weights.
 
 Every source gets a target number of words.  Its documents are taken as often
-as the target asks (whole passes over the source, then one more pass over the
-documents whose hash lies below a threshold), the taken rows are dealt into
+as the target asks (whole passes over the source, then one more pass in the
+order of a hash that skips what does not fit), the taken rows are dealt into
 random blocks, and a splitting tree shares the exact block quotas of all
 sources among the output shards: at each node the blocks that go left are
 drawn from the multivariate hypergeometric distribution, so every shard is an
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ingestlens.llm.batches import small_table
+from ingestlens.llm.batches import row_key, small_table
 from ingestlens.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -54,56 +54,85 @@ def source_targets(sizes: list[int], weights: list[float], budget: float, most_r
 
 def sized_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     source_col: str = "source") -> DataFrame:
-    """``doc_id, source, size`` with the number of words of each whole text (null: 0)."""
+    """``doc_id, source, size, row_hash`` with the number of words of each whole
+    text (null: 0) and a hash of id and text."""
     return docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                       F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+                       F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                       F.xxhash64(row_key(id_col, text_col)).alias("row_hash"))
 
 
-def _thresholds(rows: DataFrame, extra: dict[int, float]) -> dict[int, tuple[int, float]]:
-    """Per source, the hash below which documents hold up to ``extra`` words,
-    and how many words are then missing (less than the next document has).
+def _thresholds(rows: DataFrame, wanted: dict[int, tuple[int, float, float]]) -> dict[int, tuple[int, int, float]]:
+    """How far each source can be filled in the order of its hashes.
+
+    ``wanted`` has, per source, the hash to begin at, the most words a document
+    may have to count, and the words to fill.  Returns the hash below which all
+    counted documents fit, the hash to go on from, and the words still missing.
 
     A radix search: each level sums the words per hash bin of the source and
-    keeps the bin in which the wanted total is reached.  Only one row per
+    keeps the bin in which the wanted total is exceeded.  Only one row per
     source comes back to the caller.
     """
-    spark, state = rows.sparkSession, {no: (0, need) for no, need in extra.items() if need > 0}
-    found = {no: (0, 0.0) for no in extra}
+    found, state = {}, {no: (0, need) for no, (_, _, need) in wanted.items()}
     for level in range(1, _HASH_BITS // _LEVEL_BITS + 1):
         if not state:
             break
         shift = _HASH_BITS - level * _LEVEL_BITS
-        wanted = small_table(spark, [(no, prefix, float(need)) for no, (prefix, need) in state.items()],
-                                       "no int, prefix long, need double")
-        ordered = Window.partitionBy("no").orderBy("bin")
-        hit = (rows.join(wanted, "no")
-               .where(F.shiftright("hash", shift + _LEVEL_BITS) == F.col("prefix"))
+        limits = small_table(rows.sparkSession, [(no, prefix, float(need), wanted[no][1], wanted[no][0])
+                                                 for no, (prefix, need) in state.items()],
+                             "no int, prefix long, need double, most double, begin long")
+        over = F.col("upto") > F.col("need")
+        hit = (rows.join(limits, "no")
+               .where((F.shiftright("hash", shift + _LEVEL_BITS) == F.col("prefix"))
+                      & (F.col("hash") >= F.col("begin")) & (F.col("size") <= F.col("most")))
                .groupBy("no", "need", F.shiftright("hash", shift).alias("bin"))
                .agg(F.sum("size").alias("words"), F.count("*").alias("docs"))
-               .withColumn("upto", F.sum("words").over(ordered))
-               .where(F.col("upto") >= F.col("need"))
-               .withColumn("rank", F.row_number().over(ordered)).where("rank = 1").collect())
-        seen = {r.no for r in hit}
-        found |= {no: ((prefix + 1) << (shift + _LEVEL_BITS), 0.0) for no, (prefix, _) in state.items() if no not in seen}
+               .withColumn("upto", F.sum("words").over(Window.partitionBy("no").orderBy("bin")))
+               # The first bin that exceeds the need or, if none does, the last one.
+               .withColumn("rank", F.row_number().over(Window.partitionBy("no").orderBy(
+                   over.desc(), F.when(over, F.col("bin")).otherwise(-F.col("bin")))))
+               .where("rank = 1").collect())
         state = {}
         for r in hit:
+            if r.upto <= r.need:
+                found[r.no] = (1 << _HASH_BITS, 1 << _HASH_BITS, r.need - r.upto)
+                continue
             need = r.need - (r.upto - r.words)
             if r.docs == 1 or shift == 0:
-                found[r.no] = (r.bin << shift, need)
+                found[r.no] = (r.bin << shift, (r.bin + 1) << shift, need)
             else:
                 state[r.no] = (r.bin, need)
-    return found
+    return {no: found.get(no, (1 << _HASH_BITS, 1 << _HASH_BITS, need)) for no, (_, _, need) in wanted.items()}
+
 
+def _fill(rows: DataFrame, extra: dict[int, float], ordinary: dict[int, float]) -> DataFrame:
+    """``no, begin, below, most``: hash ranges whose documents of up to ``most``
+    words together fill the ``extra`` words of each source.
 
-def _last_documents(rows: DataFrame, below: dict[int, tuple[int, float]]) -> dict[int, int]:
-    """Per source, the hash of the one document that best fills
-    what its threshold leaves missing."""
-    limits = small_table(rows.sparkSession, [(no, h, float(missing)) for no, (h, missing) in below.items()],
-                         "no int, below long, missing double")
+    A document that does not fit is skipped, and filling goes on behind it with
+    those that do, until less is missing than an ordinary document has.  Then
+    the one document that comes closest to the rest is added, if any does.
+    """
+    ranges, missing = [], {}
+    state = {no: (0, float("inf"), need) for no, need in extra.items() if need > 0}
+    while state:
+        found = _thresholds(rows, state)
+        ranges += [(no, state[no][0], below, state[no][1]) for no, (below, _, _) in found.items()]
+        missing |= {no: rest for no, (_, _, rest) in found.items()}
+        state = {no: (after, rest, rest) for no, (_, after, rest) in found.items()
+                 if after < 1 << _HASH_BITS and rest > ordinary[no]}
+    schema = "no int, begin long, below long, most double"
+    taken, spark = small_table(rows.sparkSession, ranges, schema), rows.sparkSession
+    left = small_table(spark, [(no, float(rest)) for no, rest in missing.items()], "no int, missing double")
     off = F.abs(F.col("size") - F.col("missing"))
-    best = (rows.join(limits, "no").where((F.col("hash") >= F.col("below")) & (off < F.col("missing")))
+    best = (rows.join(taken, _in_range(rows, taken), "left_anti").groupBy("no", "hash").agg(F.sum("size").alias("size"))
+            .join(left, "no").where(off < F.col("missing"))
             .groupBy("no").agg(F.min(F.struct(off.alias("off"), "hash"))["hash"].alias("last")))
-    return {r.no: r["last"] for r in best.collect()}
+    return small_table(spark, ranges + [(r.no, r["last"], r["last"] + 1, float("inf")) for r in best.collect()], schema)
+
+
+def _in_range(rows: DataFrame, ranges: DataFrame) -> Column:
+    return ((rows["no"] == ranges["no"]) & (rows["hash"] >= ranges["begin"]) & (rows["hash"] < ranges["below"])
+            & (rows["size"] <= ranges["most"]))
 
 
 def shard_quotas(spark: SparkSession, blocks: list[int], shards: int, seed: int) -> DataFrame:
@@ -138,18 +167,19 @@ def shard_quotas(spark: SparkSession, blocks: list[int], shards: int, seed: int)
 def mix(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE_OF_ALL,
         most_repeats: float = MOST_REPEATS, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS,
         seed: int = 17) -> tuple[DataFrame, DataFrame]:
-    """Mix ``doc_id, source, size`` rows; returns ``(taken, sources)``.
+    """Mix ``doc_id, source, size, row_hash`` rows; returns ``(taken, sources)``.
 
-    ``taken`` has one row per taken copy: ``doc_id, source, size, copy, shard,
-    position`` (the place in the shard, a seeded hash).  ``sources`` has
+    ``taken`` has one row per taken copy: ``doc_id, source, size, row_hash, copy,
+    shard, position`` (the place in the shard, a seeded hash).  ``sources`` has
     ``source, source_size, target``.  Sources are ordered by code point, null
     last, and take the weights in turn.  One row per source is held by the
     caller's process; everything else stays distributed.  An empty table gives
-    two empty tables; documents without words are never taken; repeated ids
-    are taken or left together.
+    two empty tables; documents without words are never taken; rows of a source
+    with the same id and text are taken or left together.
     """
     spark = sized.sparkSession
-    totals = sorted(sized.groupBy("source").agg(F.sum("size").alias("size")).collect(),
+    totals = sorted(sized.groupBy("source").agg(
+        F.sum("size").alias("size"), F.percentile_approx(F.when(F.col("size") > 0, F.col("size")), 0.5).alias("ordinary")).collect(),
                     key=lambda r: (r.source is None, r.source or ""))
     sizes = [int(r["size"] or 0) for r in totals]
     targets = source_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))],
@@ -159,34 +189,35 @@ def mix(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = S
             for no, (r, size, target, passes) in enumerate(zip(totals, sizes, targets, whole))]
     sources = small_table(spark, rows, "source string, no int, source_size long, target double, passes int")
     hashed = (sized.where("size > 0").join(sources, sized["source"].eqNullSafe(sources["source"]))
-              .select("doc_id", sized["source"], "size", "no", "passes",
-                      F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _HASH_BITS).alias("hash")))
-    below = _thresholds(hashed, {no: t - w * s for no, (t, w, s) in enumerate(zip(targets, whole, sizes))})
-    last = _last_documents(hashed, below)
-    limits = small_table(spark, [(no, h, last.get(no), max(1, round(targets[no] / block_words)))
-                                 for no, (h, _) in sorted(below.items())], "no int, below long, last long, blocks long")
-    extra = (F.col("hash") < F.col("below")) | F.col("hash").eqNullSafe(F.col("last"))
+              .select("doc_id", sized["source"], "size", "row_hash", "no", "passes",
+                      F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_hash"), 64 - _HASH_BITS).alias("hash")))
+    ranges = _fill(hashed, {no: t - w * s for no, (t, w, s) in enumerate(zip(targets, whole, sizes))},
+                   {no: r.ordinary or 0 for no, r in enumerate(totals)})
+    limits = small_table(spark, [(no, max(1, round(t / block_words))) for no, t in enumerate(targets)], "no int, blocks long")
+    extra = ranges["begin"].isNotNull()
     copies = F.col("passes") + extra.cast("int")
-    taken = (hashed.join(limits, "no").withColumn("copies", copies).where("copies > 0")
+    taken = (hashed.join(ranges, _in_range(hashed, ranges), "left").select(*[hashed[c] for c in hashed.columns], copies.alias("copies"))
+             .where("copies > 0").join(limits, "no")
              .withColumn("copy", F.explode(F.expr("sequence(1, copies)")))
-             .withColumn("position", F.xxhash64(F.lit(seed + 1), "doc_id", "copy"))
+             .withColumn("position", F.xxhash64(F.lit(seed + 1), "row_hash", "copy"))
              .withColumn("block", F.expr("pmod(position, blocks)")))
     blocks = [max(1, round(targets[no] / block_words)) for no in range(len(sizes))]
     shards = max(1, min(sum(blocks), round(sum(targets) / shard_words)))
     dealt = shard_quotas(spark, blocks or [1], shards, seed)
     taken = (taken.join(dealt, ["no", "block"])
-             .select("doc_id", "source", "size", "copy", "shard",
+             .select("doc_id", "source", "size", "row_hash", "copy", "shard",
                      F.xxhash64(F.lit(seed + 2), "position").alias("position")))
     return taken, sources.select("source", "source_size", "target")
 
 
 def _copies(taken: DataFrame) -> DataFrame:
-    """How often the mix takes each document; one id can stand in several sources."""
-    return taken.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(F.max("copy").alias("_copies"))
+    """How often the mix takes each document; one document can stand in several sources."""
+    return (taken.groupBy(F.col("row_hash").alias("_row"), F.col("source").alias("_source"))
+            .agg(F.max("copy").alias("_copies")))
 
 
 def _is_document(docs: DataFrame, copies: DataFrame) -> Column:
-    return docs["doc_id"].eqNullSafe(copies["_id"]) & docs["source"].eqNullSafe(copies["_source"])
+    return (docs["row_hash"] == copies["_row"]) & docs["source"].eqNullSafe(copies["_source"])
 
 
 def words_taken(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,5 +234,6 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mixed collection itself: each document as often as the mix takes it, columns unchanged."""
     taken, _ = mix(cut_lineage(sized_documents(docs)))
     copies = _copies(taken)
-    return (docs.where(F.col("text").rlike(WORD)).join(copies, _is_document(docs, copies))
-            .withColumn("_copy", F.explode(F.expr("sequence(1, _copies)"))).select(*[docs[c] for c in docs.columns]))
+    rows = docs.where(F.col("text").rlike(WORD)).withColumn("row_hash", F.xxhash64(row_key()))
+    return (rows.join(copies, _is_document(rows, copies))
+            .withColumn("_copy", F.explode(F.expr("sequence(1, _copies)"))).select(*[rows[c] for c in docs.columns]))

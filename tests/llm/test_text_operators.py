@@ -205,6 +205,16 @@ def test_mix_of_repeated_and_null_ids(spark, tmp_path):
     assert mixed == sum(r.taken for r in found)
 
 
+def test_mix_fills_a_source_behind_documents_that_do_not_fit(spark):
+    # Made-up sizes: a few documents hold much of each source, and a third of the rows have no id.
+    rows = [(i if i % 3 else None, f"t{i} " + "w " * (3000 if i % 250 < 2 else i % 20), "ab"[i % 2]) for i in range(2000)]
+    sized = mixing.sized_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).cache()
+    for seed in range(3):
+        taken, sources = mixing.mix(sized, share=0.7, seed=seed)
+        words = {r.source: r.words for r in taken.groupBy("source").agg(F.sum("size").alias("words")).collect()}
+        assert all(abs(words[r.source] - r.target) <= 10 for r in sources.collect())
+
+
 def test_targets_stop_at_the_most_repeats():
     assert mixing.source_targets([10, 100, 0], [3, 1, 2], 165, 2.0) == [20, 145, 0]
 
