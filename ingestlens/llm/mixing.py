@@ -211,9 +211,10 @@ def mix(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = S
 
 
 def _copies(taken: DataFrame) -> DataFrame:
-    """How often the mix takes each document; one document can stand in several sources."""
+    """How often the mix takes each document, and the shard and position of every
+    copy; one document can stand in several sources."""
     return (taken.groupBy(F.col("row_hash").alias("_row"), F.col("source").alias("_source"))
-            .agg(F.max("copy").alias("_copies")))
+            .agg(F.max("copy").alias("_copies"), F.collect_set(F.struct("copy", "shard", "position")).alias("_places")))
 
 
 def _is_document(docs: DataFrame, copies: DataFrame) -> Column:
@@ -231,9 +232,12 @@ def words_taken(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mixed collection itself: each document as often as the mix takes it, columns unchanged."""
+    """The mixed collection itself: each document as often as the mix takes it,
+    columns unchanged.  The rows of a shard stand together, in the order of
+    their positions."""
     taken, _ = mix(cut_lineage(sized_documents(docs)))
-    copies = _copies(taken)
+    copies = cut_lineage(_copies(taken).drop("_copies"))
     rows = docs.where(F.col("text").rlike(WORD)).withColumn("row_hash", F.xxhash64(row_key()))
     return (rows.join(copies, _is_document(rows, copies))
-            .withColumn("_copy", F.explode(F.expr("sequence(1, _copies)"))).select(*[rows[c] for c in docs.columns]))
+            .select(*[rows[c] for c in docs.columns], F.explode("_places").alias("_place"))
+            .repartition("_place.shard").sortWithinPartitions("_place.shard", "_place.position").drop("_place"))

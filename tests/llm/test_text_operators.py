@@ -215,6 +215,22 @@ def test_mix_fills_a_source_behind_documents_that_do_not_fit(spark):
         assert all(abs(words[r.source] - r.target) <= 10 for r in sources.collect())
 
 
+def test_mixed_documents_stand_in_the_order_of_their_shards(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"t{i} " + "w " * 20, "ab"[i // 500]) for i in range(1000)], "doc_id long, text string, source string")
+    mix, kept = mixing.mix, []
+    monkeypatch.setattr(mixing, "mix", lambda sized: kept.append(mix(sized, block_words=500, shard_words=5000)) or kept[0])
+    found = [r.doc_id for r in mixing.mixed_documents(docs).collect()]
+    shards = collections.defaultdict(list)
+    for r in sorted(kept[0][0].collect(), key=lambda r: r.position):
+        shards[r.shard].append(r.doc_id)
+    assert len(shards) > 3 and len(found) == sum(map(len, shards.values()))
+    begins = {tuple(ids[:5]): ids for ids in shards.values()}
+    while found:
+        ids = begins.pop(tuple(found[:5]))
+        assert found[:len(ids)] == ids
+        found = found[len(ids):]
+
+
 def test_targets_stop_at_the_most_repeats():
     assert mixing.source_targets([10, 100, 0], [3, 1, 2], 165, 2.0) == [20, 145, 0]
 
