@@ -30,17 +30,51 @@ MENTIONS = (
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 )
-# (label, template) of notices with optional and replaceable wording.
+# (label, template) of notices with optional and replaceable wording.  Licenses of
+# a few paragraphs stand here in full, so that one with changed terms does not
+# match; the long ones are known by the notice that names them.
 NOTICES = (
     ("gpl-3", "gnu general public license <<optional>>as published by the free software foundation<</optional>> "
               "<<optional>>either<</optional>> <<optional>>version<</optional>> <<optional>>v<</optional>> 3"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of <<any 12>> to deal in <<any 6>> "
-            "without restriction"),
+    ("gpl-2", "gnu general public license <<optional>>as published by the free software foundation<</optional>> "
+              "<<optional>>either<</optional>> <<optional>>version<</optional>> <<optional>>v<</optional>> 2"),
+    ("lgpl", "gnu lesser general public license"),
+    ("lgpl", "gnu library general public license"),
+    ("mpl-2", "mozilla public license <<optional>>version<</optional>> <<optional>>v<</optional>> 2"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+            "documentation files the software to deal in the software without restriction including without limitation the "
+            "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
+            "persons to whom the software is furnished to do so subject to the following conditions the above copyright "
+            "notice and this permission notice <<optional>>including the next paragraph<</optional>> shall be included in all "
+            "copies or substantial portions of the software the software is provided as is without warranty of any kind "
+            "express or implied including but not limited to the warranties of merchantability fitness for a particular "
+            "purpose and noninfringement in no event shall <<any 12>> be liable for any claim damages or other liability "
+            "whether in an action of contract tort or otherwise arising from out of or in connection with the software or "
+            "the use or other dealings in the software"),
+    ("isc", "permission to use copy modify and <<optional>>or<</optional>> distribute this software for any purpose with or "
+            "without fee is hereby granted provided that the above copyright notice and this permission notice appear in all "
+            "copies the software is provided as is and <<any 12>> disclaims all warranties with regard to this software "
+            "including all implied warranties of merchantability and fitness in no event shall <<any 12>> be liable for any "
+            "special direct indirect or consequential damages or any damages whatsoever resulting from loss of use data or "
+            "profits whether in an action of contract negligence or other tortious action arising out of or in connection "
+            "with the use or performance of this software"),
     ("apache-2", "licensed under the apache license <<optional>>version<</optional>> <<optional>>v<</optional>> 2 "
                  "<<optional>>0<</optional>>"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted "
             "<<optional>>subject to the limitations in the disclaimer below<</optional>> provided that the following "
-            "conditions are met"),
+            "conditions are met <<any 1>> redistributions of source code must retain the above copyright notice this list of "
+            "conditions and the following disclaimer <<any 1>> redistributions in binary form must reproduce the above "
+            "copyright notice this list of conditions and the following disclaimer in the documentation and or other "
+            "materials provided with the distribution <<any 1>> <<optional>>neither the name of <<any 20>> nor the names of "
+            "its contributors may be used to endorse or promote products derived from this software without specific prior "
+            "written permission<</optional>> <<optional>>no express or implied licenses to any party s patent rights are "
+            "granted by this license<</optional>> this software is provided by <<any 12>> as is and any express or implied "
+            "warranties including but not limited to the implied warranties of merchantability and fitness for a particular "
+            "purpose are disclaimed in no event shall <<any 12>> be liable for any direct indirect incidental special "
+            "exemplary or consequential damages including but not limited to procurement of substitute goods or services "
+            "loss of use data or profits or business interruption however caused and on any theory of liability whether in "
+            "contract strict liability or tort including negligence or otherwise arising in any way out of the use of this "
+            "software even if advised of the possibility of such damage"),
     ("cc-by-nc", "creative commons attribution <<any 1>> noncommercial"),
 )
 _ANCHOR_WORDS = 3

@@ -114,6 +114,22 @@ def test_license_templates(spark):
     assert [found[i].n_words for i in (0, 7, 8)] == [9, 0, 0] and found[4].nearest == 1.0 and found[6].nearest < 1.0
 
 
+def test_only_whole_licenses_with_unchanged_terms_match(spark):
+    full = {label: re.sub("<<any 1>>|<</?optional>>", "", t) for label, t in licenses.NOTICES if label in ("mit", "bsd", "isc")}
+    full = {label: re.sub(r"<<any \d+>>", "the authors", t) for label, t in full.items()}
+    # Made-up changes of the terms.
+    changed = {"mit": ("without restriction", "without restriction for research"), "bsd": ("binary form must", "binary form may"),
+               "isc": ("with or without fee", "without fee")}
+    texts = [*full.values(), *(full[k].replace(*v) for k, v in changed.items()), "GNU General Public License, version 2",
+             "the GNU Lesser General Public License", "Mozilla Public License, v. 2.0"]
+    assert not set(texts[:3]) & set(texts[3:6])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.scan_licenses(docs, [licenses.compile_template(*t) for t in licenses.NOTICES]).collect()
+    assert [[m.label for m in r.matches] for r in sorted(found, key=lambda r: r.doc_id)] == \
+        [[k] for k in full] + [[], [], []] + [["gpl-2"], ["lgpl"], ["mpl-2"]]
+    assert all(r.nearest < 1 for r in found if 3 <= r.doc_id < 6)
+
+
 def test_replaceable_region_takes_a_bounded_number_of_words():
     automaton = licenses.compile_template("x", "granted to <<any 2>> by us")
     assert [automaton.match(iter(t.encode().split()))[0] for t in
