@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ingestlens.llm.batches import flat_bytes, row_key, slices
 from ingestlens.llm.grams import BUCKET_BITS, LENGTHS, gram_counts, mean_scores
@@ -108,9 +109,10 @@ def _descend(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, n:
 
 
 def fit_languages(docs: DataFrame, learn_from: Column, text_col: str = "text", label_col: str = "lang",
-                  key: str = "doc_id", texts_per_language: int = TEXTS_PER_LANGUAGE, dimensions: int = DIMENSIONS,
+                  id_col: str = "doc_id", texts_per_language: int = TEXTS_PER_LANGUAGE, dimensions: int = DIMENSIONS,
                   epochs: int = EPOCHS, wanted_precision: float = WANTED_PRECISION, seed: int = 11) -> LanguageModel:
-    """Train on about ``texts_per_language`` labelled texts of each language, chosen by a hash."""
+    """Train on up to ``texts_per_language`` labelled texts of each language,
+    chosen by a hash of id and text."""
     labelled = docs.where(learn_from & F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
     counts = {r[0]: r[1] for r in labelled.groupBy(label_col).count().collect()}
     languages, spread = sorted(counts), 1 << 30
@@ -118,9 +120,16 @@ def fit_languages(docs: DataFrame, learn_from: Column, text_col: str = "text", l
         none = np.zeros((1 << BUCKET_BITS, 0))
         return LanguageModel([], none, np.zeros(0), 1.0, 0.0, none, np.zeros(0), -np.inf)
     share = F.create_map(*[F.lit(v) for lang in languages
-                           for v in (lang, min(spread, int(spread * texts_per_language / counts[lang])))])
-    chosen = labelled.where(F.pmod(F.xxhash64(F.lit(seed), key), F.lit(spread)) < share[F.col(label_col)])
-    rows = chosen.select(label_col, F.encode(text_col, "utf-8"), F.xxhash64(F.lit(seed + 1), key)).collect()
+                           for v in (lang, min(spread, int(spread * 1.2 * texts_per_language / counts[lang])))])
+    key = row_key(id_col, text_col)
+    place = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(spread))
+    # The share keeps the sort short; the rank bounds the sample even if one row has countless copies.
+    chosen = (labelled.select(F.col(label_col).alias("label"), F.col(text_col).alias("text"), place.alias("place"),
+                              F.xxhash64(F.lit(seed + 1), key).alias("order"))
+              .where(F.col("place") < share[F.col("label")])
+              .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("place")))
+              .where(F.col("rank") <= texts_per_language))
+    rows = chosen.select("label", F.encode("text", "utf-8"), "order").collect()
     rows.sort(key=lambda r: (r[2], r[0]))
     fold = _folding()
     flats = [fold[np.frombuffer(bytes(r[1]), np.uint8)] for r in rows]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlens.llm.batches import flat_bytes, slices, sums_between
+from ingestlens.llm.batches import flat_bytes, row_key, slices, sums_between
 from ingestlens.llm.grams import BUCKET_BITS, gram_counts, mean_scores
 
 TRAINING_TEXTS = 3_000
@@ -104,7 +104,7 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``votes`` has a digit per labeller (0 silent, 1 bad, 2 good).  All texts
     count in the estimate of the labellers; only the scorer is trained on a
-    bounded sample of about ``training_texts``, chosen by a hash of the id.
+    sample of at most ``training_texts``, chosen by a hash of id and text.
     Texts without words, null ones too, are bad.  One row comes back for every
     row; an empty table gives none.
     """
@@ -129,8 +129,11 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     known = {r.votes: float(p) for r, p in zip(patterns, labels)}
 
     spread = 1 << 30
-    share = min(spread, int(spread * training_texts / total))
-    sample = rows.where(F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(spread)) < share).where("text is not null")
+    share = min(spread, int(spread * 1.2 * training_texts / total))
+    place = F.pmod(F.xxhash64(F.lit(3), row_key()), F.lit(spread))
+    # The share keeps the sort short; the limit holds even if one row has countless copies.
+    sample = (rows.where("text is not null").select(place.alias("place"), "text").where(F.col("place") < share)
+              .orderBy("place").limit(training_texts))
     texts = [r[1].encode() for r in sorted(sample.select(F.xxhash64("text"), "text").collect())]
     _, _, own = votes_of(pa.array(texts, pa.binary()))
     weights, bias = fit_scorer([np.frombuffer(t, np.uint8) for t in texts], np.array([known.get(v, 0.5) for v in _digits(own)]))

@@ -178,6 +178,20 @@ def test_quality_agrees_with_held_labels(spark, data_root):
     assert judged.where("quality = 1 and not keep").count() <= 0.01 * judged.count()
 
 
+def test_training_samples_stay_bounded_under_a_shared_id(spark, monkeypatch):
+    # Made-up texts, all under one id or none, and one of them with many copies.
+    texts = [f"some words of text number {i if i % 3 else 0}" for i in range(600)]
+    learned, scored = [], []
+    descend, fit = langid._descend, quality.fit_scorer
+    monkeypatch.setattr(langid, "_descend", lambda grams, *more: learned.append(len(grams)) or descend(grams, *more))
+    monkeypatch.setattr(quality, "fit_scorer", lambda found, *more: scored.append(len(found)) or fit(found, *more))
+    for shared in (None, 1, 2):
+        docs = spark.createDataFrame([(shared, t, "en") for t in texts], "doc_id long, text string, lang string")
+        langid.fit_languages(docs, F.lit(True), texts_per_language=40, epochs=1)
+        quality.score_quality(docs, training_texts=40)
+    assert 0 < min(learned) and max(learned) <= 40 and 0 < min(scored) and max(scored) <= 40
+
+
 def test_repeated_lines_count_against_a_text():
     line, other = b"Some words stand here.\n", b"Other words stand there.\n"
     texts = [line * 8, b"".join(other.replace(b"O", b"%d O" % i) for i in range(8))]
