@@ -1,16 +1,16 @@
-"""Removal of long repeated passages, found by external induced sorting.
+"""Removal of long repeated passages, found by hashes of ranges between anchors.
 
 A suffix array of a large collection takes many times its size, and only one
 thing is asked of it: which suffixes share their first ``length`` bytes with a
-neighbour.  So only sampled suffixes are sorted.  They start at anchors that
-the text itself chooses (the smallest hash in every window), hence equal
-passages have equal anchors.  Every other suffix is induced from the anchor to
-its right: an anchor stands for a range of suffixes, with
+neighbour.  So no suffix is sorted; hashes are grouped and counted instead.
+The text itself chooses anchors (the smallest hash in every window), hence equal
+passages have equal anchors.  An anchor stands for a range of suffixes to its
+left, with
 
 * a common prefix, the part that all suffixes of the range contain, and
 * a full prefix, everything that any of them covers.
 
-Tuples of these two go through Spark's external sort and are counted.  If the
+The hashes of these two are counted.  If the
 full prefix occurs again, all suffixes of the range are repeated; if the common
 prefix is unique, none is.  Only the ranges in between, at the edges of a
 repeat, recurse into shorter ranges with longer common prefixes, down to single
