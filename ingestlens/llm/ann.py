@@ -81,13 +81,15 @@ class Tree:
                     waiting.append((child, below))
         return leaf
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves, best bin first."""
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < most:
+    def visits(self, query: np.ndarray, width: int, sizes: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """The first ``width`` leaves, best bin first, and with ``sizes`` (rows by
+        leaf) as many more as it takes to see ``least`` rows."""
+        queue, found, seen = [(0.0, 0)], [], 0
+        while queue and (len(found) < width or (sizes is not None and seen < least)):
             _, node = heapq.heappop(queue)
             if node < 0:
                 found.append(~node)
+                seen += sizes.get(~node, 0) if sizes is not None else 0
                 continue
             distances = ((self.centres[node] - query) ** 2).sum(axis=1)
             for distance, child in zip(distances.tolist(), self.children[node]):
@@ -164,14 +166,16 @@ def nearest_neighbours(df: DataFrame, is_query: Column, id_col: str = "vec_id",
     sizes = {r.cell: r["count"] for r in indexed.groupBy("cell").count().collect()}
     asking = (df.where(is_query).select(F.col(id_col).alias("query_id")).distinct()
               .join(vectors.withColumnRenamed("id", "query_id"), "query_id")
-              .groupBy("query_id").agg(F.min("vector").alias("query")))
+              .groupBy("query_id").agg(F.min("vector").alias("query"), F.count("*").alias("own")))
     asking = cut_lineage(asking)
     width = leaves_to_visit(tree, indexed, asking, k, recall, calibration_queries)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = [tree.visits(query, width) for query in matrix(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.list_(pa.int32()))],
+            # Rows of the query's own id are no candidates.
+            cells = [tree.visits(query, width, sizes, k + own)
+                     for query, own in zip(matrix(batch.column(1)), batch.column(2).to_pylist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(cells, pa.list_(pa.int32()))],
                                              names=["query_id", "query", "cells"])
 
     queries = asking.mapInArrow(ask, "query_id long, query array<double>, cells array<int>")

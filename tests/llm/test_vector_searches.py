@@ -52,3 +52,12 @@ def test_empty_tables_give_empty_results(vectors):
     for rows in (vectors.limit(0), vectors.where("vec_id in (1300, 1310)")):
         assert topk.top_inner_products(rows, F.lit(True)).count() == 0
         assert ann.nearest_neighbours(rows, F.lit(True)).count() == 0
+
+
+def test_queries_in_sparse_regions_find_k_rows(spark):
+    pick = np.random.default_rng(5)
+    # Made-up vectors: tight clusters, and a few lone points far from all.
+    points = np.vstack((np.repeat(pick.normal(0, 10, (20, 8)), 100, axis=0) + pick.normal(0, 0.01, (2000, 8)), pick.normal(0, 500, (10, 8))))
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = ann.nearest_neighbours(rows, F.col("vec_id") % 20 == 0, recall=0.5).groupBy("query_id").count().collect()
+    assert len(found) == 101 and all(r["count"] == 10 for r in found)
