@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,8 +158,10 @@ class Warehouse:
         if not self.exists(table):
             self._create(df, table, self.new_folder(table), parts, properties)
         written = self.spark.read.schema(df.schema).parquet(folder)
-        found = {tuple(r)[:-1]: r.path.rsplit("/", 1)[0]
-                 for r in written.select(*parts, F.col("_metadata.file_path").alias("path")).distinct().collect()}
+        # One row per partition: its values and the path of one of its files, which Spark gives as an encoded URI.
+        files = (written.select(*parts, F.col("_metadata.file_path").alias("_file")).groupBy(*parts)
+                 .agg(F.min("_file")).collect())
+        found = {tuple(r)[:-1]: unquote(r[-1].rsplit("/", 1)[0]) for r in files}
         for values in touched:
             spec = "PARTITION (" + ", ".join(f"`{c}` = {_literal(v)}" for c, v in zip(parts, values)) + ")"
             if values in found:

@@ -2,6 +2,7 @@ from datetime import datetime
 
 import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ingestlens.operators import models
@@ -25,6 +26,16 @@ def test_failure_model_beats_chance_on_later_tasks(spark, sf001):
     assert auc >= 0.60
 
 
+def test_models_work_after_an_observation_in_the_session(spark, sf0001):
+    counted = Observation()
+    spark.range(5).observe(counted, F.count(F.lit(1)).alias("rows")).collect()
+    assert counted.get["rows"] == 5
+    found = jobs.task_failure_model(spark, sf0001).collect()
+    assert found and all(0 <= r.fail_probability <= 1 for r in found)
+    assert jobs.daily_volume_forecast(spark, sf0001).count() == 14
+    assert all(r.cluster >= 0 for r in jobs.source_behaviour_clusters(spark, sf0001).collect())
+
+
 def test_forecast_beats_flat_mean_on_held_out_days(spark, sf001):
     tasks = read_table(spark, sf001, "tasks")
     cutoff = datetime(2026, 11, 1)

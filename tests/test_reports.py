@@ -177,3 +177,17 @@ def test_upsert_keeps_the_tables_bucket_count(spark, wh):
 def test_resumed_launch_reports_nothing_new(spark, sf001, wh):
     assert jobs.type_report(spark, sf001, warehouse=wh).count() > 0
     assert jobs.type_report(spark, sf001, warehouse=wh, resume=True).count() == 0
+
+
+def test_slices_of_any_value_keep_their_rows(spark, scratch):
+    database = f"test_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}/a folder {database}'")
+    wh = Warehouse(spark, database)
+    values = ["a b:c", "50%", "%41", "caf\u00e9 \u624b", "x=1/2", "it's", "plain"]
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "k string, n int")
+    for _ in range(2):
+        wh.replace_slices(df, "odd_slices", ["k"], [(v,) for v in values])
+        assert {(r.k, r.n) for r in wh.read("odd_slices").collect()} == {(v, i) for i, v in enumerate(values)}
+    wh.replace_slice(df.where("n = 1").withColumn("n", F.lit(9)), "odd_slices", "k", "50%")
+    wh.replace_slice(df.limit(0), "odd_slices", "k", "a b:c")
+    assert {(r.k, r.n) for r in wh.read("odd_slices").collect()} == {(v, 9 if i == 1 else i) for i, v in enumerate(values) if i}
