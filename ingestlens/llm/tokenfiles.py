@@ -14,6 +14,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,9 @@ ORC_LAYOUT = {
     "orc.stripe.size": str(16 << 20),
 }
 
+# Byte-level vocabularies write each byte as a printable character: itself, or one from U+0100 on.
+_BYTE_CHARS = {byte: 0x100 + i for i, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
 _SPACE = byte_table([(0x09, 0x0D), (0x20, 0x20)])
 _LETTER = byte_table([(0x41, 0x5A), (0x61, 0x7A)])
 _CAPITAL = byte_table([(0x41, 0x5A)])
@@ -52,6 +56,7 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel already
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._forget()
 
@@ -59,10 +64,16 @@ class WordEncoder:
         self._ids, self._words = Lists(), KnownPieces(self._encode)
 
     def _encode(self, words: list[bytes]) -> None:
-        for first in range(0, len(words), 10_000):
-            part = [word.decode() for word in words[first:first + 10_000]]
-            for found in self._tokenizer.encode_batch_fast(part, add_special_tokens=False):
-                self._ids.append(found.ids)
+        merge, append = self._tokenizer.model.tokenize, self._ids.append
+        for word in words:
+            text = word.decode()
+            # Small Latin letters only: nothing to normalise or to split, so the merges alone decide.
+            if text.isascii() and text.isalpha() and text.islower():
+                append([token.id for token in merge(text)])
+            elif text.isalpha() and max(text) < "\u0180" and text == text.lower() and is_normalized("NFC", text):
+                append([token.id for token in merge(word.decode("latin-1").translate(_BYTE_CHARS))])
+            else:
+                append(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode(self, flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in ``flat``, and where those of each text begin."""
