@@ -1,15 +1,33 @@
-"""Texts cut into pieces, with the work on each distinct piece done once per task."""
+"""Texts cut into pieces, with the work on each distinct piece done once per worker."""
 
 from __future__ import annotations
 
+import sys
 from array import array
 from collections.abc import Callable, Iterable
+from types import SimpleNamespace
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 
-# A task forgets the pieces it knows when they are this many.
-KNOWN_PIECES = 1_000_000
+# A worker forgets the pieces it knows when they are this many.
+KNOWN_PIECES = 600_000
+
+Kept = TypeVar("Kept")
+
+
+def kept_by_worker(key: str, make: Callable[[], Kept]) -> Kept:
+    """What ``make()`` returned when this Python worker first asked for ``key``.
+
+    Spark runs many tasks in one worker but sends each its functions anew, so
+    what a later task shall find can't be a global of this package.  It must
+    not influence results, only save work.
+    """
+    held = sys.modules.setdefault("_ingestlens_worker", SimpleNamespace(found={})).found
+    if key not in held:
+        held[key] = make()
+    return held[key]
 
 
 def byte_table(ranges: Iterable[tuple[int, int]]) -> np.ndarray:

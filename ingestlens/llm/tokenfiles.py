@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ingestlens.llm.batches import flat_bytes, slices
-from ingestlens.llm.pieces import KnownPieces, Lists, byte_table, cut_pieces
+from ingestlens.llm.pieces import KnownPieces, Lists, byte_table, cut_pieces, kept_by_worker
 from ingestlens.session import bounded_broadcast, checkpoint_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -104,7 +104,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before, file = WordEncoder(tokenizer_json), 0, TaskContext.get().partitionId()
+        encoder = kept_by_worker(f"words {zlib.crc32(tokenizer_json.encode())}", lambda: WordEncoder(tokenizer_json))
+        before, file = 0, TaskContext.get().partitionId()
         for batch in batches:
             flat, offsets = flat_bytes(batch.column(1))
             for a, b in slices(offsets, 1 << 20):
