@@ -7,8 +7,9 @@ bytes: a table made beforehand maps every id of A to the id of B with the same
 bytes, so these groups are counted in one vector as long as A's vocabulary.
 Only the links of the other groups are counted by pair in a shuffle.
 
-Both tokenizers always cut before a blank that follows a visible character, so
-each distinct piece between such places is aligned once per worker.
+Both tokenizers always cut before a blank that follows a visible character, and
+between a letter and a mark like a comma, so each distinct piece between such
+places is aligned once per worker.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 import uuid
 import zlib
 from array import array
@@ -30,17 +32,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingestlens.llm.batches import flat_bytes, slices, sums_between
-from ingestlens.llm.pieces import KnownPieces, Lists, cut_pieces, kept_by_worker
+from ingestlens.llm.pieces import KnownPieces, Lists, cut_pieces, kept_by_worker, letters_meet_marks
 from ingestlens.session import checkpoint_dir, cut_lineage
 
 A_FILE, B_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-PACK_BYTES = 16 << 20
+PACK_BYTES = 4 << 20
 # A stored file holds few packs, since readers take in many rows of a file at once.
-PACKS_PER_FILE = 2
+PACKS_PER_FILE = 8
+# A worker starts anew when it knows the alignment of this many pieces.
+KNOWN_ALIGNMENTS = 250_000
 
 # The split pattern of byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BLANK = "▁"
+# A model file is a protobuf message, and what is added at its end takes precedence: normalizer_spec {add_dummy_prefix: false}.
+# Texts are encoded in parts, so the blank before a text is added here, not by the model before every part.
+_NO_PREFIX = b"\x1a\x02\x18\x00"
 
 TOTALS = ["n_a", "n_b", "n_groups", "n_links"]
 # What a pack of documents keeps for the second step, once the counts of all links are known.
@@ -70,10 +77,10 @@ class Aligner:
         ranks = byte_level_vocabulary(a_json)
         self._a = tiktoken.Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._a_bytes = {i: token for token, i in ranks.items()}
-        self._b = sentencepiece.SentencePieceProcessor(model_proto=b_model)
+        self._b = sentencepiece.SentencePieceProcessor(model_proto=b_model + _NO_PREFIX)
         pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
-        if any(_BLANK in piece.lstrip(_BLANK) for piece in pieces):
-            raise ValueError("a piece goes on after a blank, so texts can't be cut before blanks")
+        if any(_BLANK in piece.lstrip(_BLANK) or re.search("[A-Za-z][,.;:!?]|[,.;:!?][A-Za-z]", piece) for piece in pieces):
+            raise ValueError("a piece goes on after a blank or mark, so texts can't be cut there")
         self._b_bytes = [bytes([int(piece[3:-1], 16)]) if self._b.is_byte(i) else piece.replace(_BLANK, " ").encode()
                          for i, piece in enumerate(pieces)]
         of_bytes = {token: i for i, token in reversed(list(enumerate(self._b_bytes))) if not self._b.is_control(i)}
@@ -82,24 +89,25 @@ class Aligner:
         for i, token in self._a_bytes.items():
             self.same[i] = of_bytes.get(token, -1)
         self._same = self.same.tolist()
-        self._blank = self._b.piece_to_id(_BLANK)
         self.forget()
 
     def forget(self) -> None:
-        self._known = KnownPieces(self._align)
+        self._known = KnownPieces(self._align, KNOWN_ALIGNMENTS)
         self.groups: list[bytes] = []  # as text: A's ids|B's ids, and ; between groups
         self._totals = array("q")
         self.same_links, self.other_links = Lists(), Lists()
 
     def _align(self, units: list[bytes]) -> None:
-        texts = [unit.decode() for unit in units]
-        of_b = self._b.encode([text[1:] for text in texts], num_threads=1)
+        texts, same_links, other_links = [unit.decode() for unit in units], [], []
+        of_b = self._b.encode(texts, num_threads=1)
         for unit, text, b in zip(units, texts, of_b):
             a = self._a.encode_ordinary(text)
-            b = b or [self._blank]
             a_bytes, b_bytes = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
             if b"".join(a_bytes) != unit or b"".join(b_bytes) != unit:
-                self._add((-1, 0, 0, 0), b"", (), ())
+                self._totals.extend((-1, 0, 0, 0))
+                self.groups.append(b"")
+                same_links.append([])
+                other_links.append([])
                 continue
             groups, same, other = [], [], []
             i = j = first_a = first_b = 0
@@ -123,13 +131,12 @@ class Aligner:
                     else:
                         j += 1
                         end_b += len(b_bytes[j])
-            self._add((len(a), len(b), len(groups), len(same) + len(other)), ";".join(groups).encode(), same, other)
-
-    def _add(self, totals: tuple, groups: bytes, same, other) -> None:
-        self._totals.extend(totals)
-        self.groups.append(groups)
-        self.same_links.append(same)
-        self.other_links.append(other)
+            self._totals.extend((len(a), len(b), len(groups), len(same) + len(other)))
+            self.groups.append(";".join(groups).encode())
+            same_links.append(same)
+            other_links.append(other)
+        self.same_links.extend(same_links)
+        self.other_links.extend(other_links)
 
     def align(self, flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the aligned pieces of all texts in ``flat``, and where those of each text begin."""
@@ -140,7 +147,8 @@ class Aligner:
         visible = (last > 0x20) & (last != 0x7F)
         # Characters from U+0080 on count as visible unless they may be a kind of blank.
         visible &= (last < 0x80) | ((second != 0xC2) & ~np.isin(third, [0xE1, 0xE2, 0xE3]))
-        units, begins = cut_pieces(full, at, np.ones(len(full), bool), (full == 0x20) & visible)
+        units, begins = cut_pieces(full, at, np.ones(len(full), bool),
+                                   (full == 0x20) & visible | letters_meet_marks(full))
         return self._known.numbers(units), begins
 
     def full(self) -> bool:

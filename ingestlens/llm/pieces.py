@@ -5,14 +5,15 @@ from __future__ import annotations
 import sys
 from array import array
 from collections.abc import Callable, Iterable
+from itertools import accumulate, chain, islice
 from types import SimpleNamespace
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 
-# A worker forgets the pieces it knows when they are this many.
-KNOWN_PIECES = 600_000
+# A worker starts anew when it knows this many pieces.
+KNOWN_PIECES = 800_000
 
 Kept = TypeVar("Kept")
 
@@ -60,6 +61,18 @@ def cut_pieces(flat: np.ndarray, offsets: np.ndarray, inside: np.ndarray,
     return found, np.searchsorted(at, offsets)
 
 
+LETTERS = byte_table([(0x41, 0x5A), (0x61, 0x7A)])
+MARKS = byte_table([(ord(c), ord(c)) for c in ",.;:!?"])
+
+
+def letters_meet_marks(flat: np.ndarray) -> np.ndarray:
+    """The bytes where an ASCII letter follows a mark like a comma, or a mark a letter."""
+    letter, mark = LETTERS[flat], MARKS[flat]
+    found = np.zeros(len(flat), bool)
+    found[1:] = (letter[1:] & mark[:-1]) | (mark[1:] & letter[:-1])
+    return found
+
+
 class Lists:
     """Integer lists by number, gathered without a loop."""
 
@@ -69,9 +82,9 @@ class Lists:
     def __len__(self) -> int:
         return len(self._ends) - 1
 
-    def append(self, values: Iterable[int]) -> None:
-        self._values.extend(values)
-        self._ends.append(len(self._values))
+    def extend(self, lists: list[list[int]]) -> None:
+        self._ends.extend(islice(accumulate(map(len, lists), initial=len(self._values)), 1, None))
+        self._values.extend(chain.from_iterable(lists))
 
     def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lists of ``numbers`` one after another, and their lengths."""
@@ -86,12 +99,13 @@ class Lists:
 class KnownPieces:
     """Numbers for distinct pieces; ``learn`` gets the new ones, in the order of their numbers."""
 
-    def __init__(self, learn: Callable[[list[bytes]], None]) -> None:
+    def __init__(self, learn: Callable[[list[bytes]], None], most: int = KNOWN_PIECES) -> None:
         self._known: dict[bytes, int] = {}
-        self._learn = learn
+        self._learn, self._most = learn, most
 
     def full(self) -> bool:
-        return len(self._known) >= KNOWN_PIECES
+        """Whether it is time to start anew, since memory is bounded."""
+        return len(self._known) >= self._most
 
     def numbers(self, pieces: pa.Array) -> np.ndarray:
         """The number of each piece, from 0 in the order in which they were first seen."""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ingestlens.llm.batches import flat_bytes, slices
-from ingestlens.llm.pieces import KnownPieces, Lists, byte_table, cut_pieces, kept_by_worker
+from ingestlens.llm.pieces import KnownPieces, Lists, byte_table, cut_pieces, kept_by_worker, letters_meet_marks
 from ingestlens.session import bounded_broadcast, checkpoint_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -41,9 +41,7 @@ ORC_LAYOUT = {
 _BYTE_CHARS = {byte: 0x100 + i for i, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 _SPACE = byte_table([(0x09, 0x0D), (0x20, 0x20)])
-_LETTER = byte_table([(0x41, 0x5A), (0x61, 0x7A)])
 _CAPITAL = byte_table([(0x41, 0x5A)])
-_MARK = byte_table([(ord(c), ord(c)) for c in ",.;:!?"])
 
 
 class WordEncoder:
@@ -64,7 +62,8 @@ class WordEncoder:
         self._ids, self._words = Lists(), KnownPieces(self._encode)
 
     def _encode(self, words: list[bytes]) -> None:
-        merge, append = self._tokenizer.model.tokenize, self._ids.append
+        merge, found = self._tokenizer.model.tokenize, []
+        append = found.append
         for word in words:
             text = word.decode()
             # Small Latin letters only: nothing to normalise or to split, so the merges alone decide.
@@ -74,6 +73,7 @@ class WordEncoder:
                 append([token.id for token in merge(word.decode("latin-1").translate(_BYTE_CHARS))])
             else:
                 append(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        self._ids.extend(found)
 
     def encode(self, flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in ``flat``, and where those of each text begin."""
@@ -82,10 +82,7 @@ class WordEncoder:
         if b"<|" not in flat.tobytes():
             alone = np.append(flat[1:] < 0x80, True)
             flat = flat + 32 * (_CAPITAL[flat] & alone).astype(np.uint8)
-        letter, mark = _LETTER[flat], _MARK[flat]
-        cuts = np.zeros(len(flat), bool)
-        cuts[1:] = (letter[1:] & mark[:-1]) | (mark[1:] & letter[:-1])
-        words, at = cut_pieces(flat, offsets, ~_SPACE[flat], cuts)
+        words, at = cut_pieces(flat, offsets, ~_SPACE[flat], letters_meet_marks(flat))
         ids, sizes = self._ids.take(self._words.numbers(words))
         return ids, np.concatenate(([0], np.cumsum(sizes)))[at]
 
@@ -108,7 +105,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         before, file = 0, TaskContext.get().partitionId()
         for batch in batches:
             flat, offsets = flat_bytes(batch.column(1))
-            for a, b in slices(offsets, 1 << 20):
+            for a, b in slices(offsets, 4 << 20):
                 ids, ends = encoder.encode(flat[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                 ids = np.insert(ids, ends[1:], end_id).astype(np.int32)
                 ends = ends + np.arange(b - a + 1)
