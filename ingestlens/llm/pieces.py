@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 from array import array
 from collections.abc import Callable, Iterable
-from itertools import accumulate, chain, islice
+from itertools import accumulate, chain, islice, repeat
 from types import SimpleNamespace
 from typing import TypeVar
 
@@ -112,8 +112,11 @@ class KnownPieces:
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         known = self._known
-        new = [piece for piece in distinct if piece not in known]
-        if new:
-            known.update(zip(new, range(len(known), len(known) + len(new))))
+        found = np.fromiter(map(known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        unknown = np.flatnonzero(found < 0)
+        if len(unknown):
+            new = [distinct[i] for i in unknown.tolist()]
+            found[unknown] = np.arange(len(known), len(known) + len(new))
+            known.update(zip(new, found[unknown].tolist()))
             self._learn(new)
-        return np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        return found[coded.indices.to_numpy()]
