@@ -24,11 +24,15 @@ def first_loads(arrivals: DataFrame) -> DataFrame:
     return arrivals.where(F.col(T).isNotNull()).groupBy(*VERSION).agg(F.min("load_time").alias("load_time"))
 
 
+def distinct_versions(tasks: DataFrame, columns: list[str]) -> DataFrame:
+    """The key and ``columns`` of every version, once however often it was copied."""
+    return (tasks.where(F.col(T).isNotNull()).groupBy(*VERSION)
+            .agg(F.first(F.struct(*columns)).alias("_v")).select(*VERSION, "_v.*"))
+
+
 def arrived_versions(tasks: DataFrame, arrivals: DataFrame, columns: list[str]) -> DataFrame:
     """Versions with a known arrival: their key, ``columns`` and ``load_time``."""
-    versions = (tasks.where(F.col(T).isNotNull()).groupBy(*VERSION)
-                .agg(F.first(F.struct(*columns)).alias("_v")).select(*VERSION, "_v.*"))
-    return versions.join(first_loads(arrivals), VERSION)
+    return distinct_versions(tasks, columns).join(first_loads(arrivals), VERSION)
 
 
 def arrival_lag(tasks: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -45,25 +49,64 @@ def arrival_lag(tasks: DataFrame, arrivals: DataFrame) -> DataFrame:
     return totals.join(ranks, keys).select(*keys, "versions", "lag_p50", "lag_p95", "lag_max")
 
 
-def change_feed(tasks: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Every change of a task's current version, load by load.
+def _current_changes(tasks: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """``task_id, load_time, _new, _old`` wherever a load changed a task's current version.
 
-    ``(task_id, load_time, change, status_update_time, task_status,
-    previous_status)``.  Each load first keeps only its newest version of a
-    task; a row results when that is newer than everything that arrived before.
-    The window thus holds at most one row per load, however many versions a
-    task has.
+    Each load first keeps only its newest version of a task; a row results when
+    that is newer than everything that arrived before.  The window thus holds
+    at most one row per load, however many versions a task has.
     """
     version = F.struct(F.col(T).alias("t"), F.col("task_status").alias("s"))
     per_load = (arrived_versions(tasks, arrivals, ["task_status"])
                 .groupBy("task_id", "load_time").agg(F.max(version).alias("_new")))
     earlier = Window.partitionBy("task_id").orderBy("load_time").rowsBetween(Window.unboundedPreceding, -1)
-    changed = (per_load.withColumn("_old", F.max("_new").over(earlier))
-               .where(F.col("_old").isNull() | (F.col("_new.t") > F.col("_old.t"))))
-    return changed.select("task_id", "load_time",
-                          F.when(F.col("_old").isNull(), "insert").otherwise("update").alias("change"),
-                          F.col("_new.t").alias(T), F.col("_new.s").alias("task_status"),
-                          F.col("_old.s").alias("previous_status"))
+    return (per_load.withColumn("_old", F.max("_new").over(earlier))
+            .where(F.col("_old").isNull() | (F.col("_new.t") > F.col("_old.t"))))
+
+
+def change_feed(tasks: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Every change of a task's current version, load by load.
+
+    ``(task_id, load_time, change, status_update_time, task_status,
+    previous_status)``.
+    """
+    return _current_changes(tasks, arrivals).select(
+        "task_id", "load_time", F.when(F.col("_old").isNull(), "insert").otherwise("update").alias("change"),
+        F.col("_new.t").alias(T), F.col("_new.s").alias("task_status"), F.col("_old.s").alias("previous_status"))
+
+
+def count_corrections(tasks: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """What every load changes in the daily status counts of all tasks.
+
+    ``(load_time, dt, task_status, delta, cn)``.  A task counts on the date of
+    its newest arrived version, under that version's status.  A load that
+    brings a newer one takes the task away from its old place and adds it to
+    the new one, so only places that a load touches are counted; ``cn`` is the
+    running sum of their changes.
+    """
+    place = lambda version, n: F.struct(F.to_date(f"{version}.t").alias("dt"), F.col(f"{version}.s").alias("task_status"), F.lit(n).alias("n"))
+    moves = _current_changes(tasks, arrivals).select("load_time", F.explode(F.array(place("_new", 1), place("_old", -1))).alias("p"))
+    deltas = (moves.where("p.dt IS NOT NULL").groupBy("load_time", "p.dt", "p.task_status")
+              .agg(F.sum("p.n").alias("delta")).where("delta <> 0"))
+    so_far = Window.partitionBy("dt", "task_status").orderBy("load_time").rowsBetween(Window.unboundedPreceding, 0)
+    return deltas.withColumn("cn", F.sum("delta").over(so_far))
+
+
+def missed_versions(tasks: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The newest version of every task of which no load brought that version.
+
+    ``(task_id, problem, status_update_time, task_status, delivered_time,
+    delivered_status)``; the problem is ``missing`` if no version of the task
+    arrived at all, else ``outdated``, with the newest version that did.
+    """
+    version, arrived = F.struct(F.col(T).alias("t"), F.col("task_status").alias("s")), F.col("_arrived").isNotNull()
+    brought = arrivals.select(*VERSION).distinct().withColumn("_arrived", F.lit(True))
+    newest = (distinct_versions(tasks, ["task_status"]).join(brought, VERSION, "left").groupBy("task_id")
+              .agg(F.max(version).alias("_new"), F.max(F.when(arrived, version)).alias("_old")))
+    return (newest.where(F.col("_old").isNull() | (F.col("_new.t") > F.col("_old.t")))
+            .select("task_id", F.when(F.col("_old").isNull(), "missing").otherwise("outdated").alias("problem"),
+                    F.col("_new.t").alias(T), F.col("_new.s").alias("task_status"),
+                    F.col("_old.t").alias("delivered_time"), F.col("_old.s").alias("delivered_status")))
 
 
 def late_rows(tasks: DataFrame, arrivals: DataFrame, published_at: datetime) -> DataFrame:
@@ -117,6 +160,30 @@ FROM m WHERE before IS NULL OR status_update_time > before
 """
 
 
+COUNT_CORRECTIONS_SQL = _ARRIVED + """,
+k AS (SELECT task_id, load_time, max(status_update_time) AS t, arg_max(coalesce(task_status, '~null'), status_update_time) AS s
+      FROM v GROUP BY 1, 2),
+c AS (SELECT task_id, load_time, max(t) OVER w AS t, arg_max(s, t) OVER w AS s, lead(load_time) OVER (PARTITION BY task_id ORDER BY load_time) AS gone
+      FROM k WINDOW w AS (PARTITION BY task_id ORDER BY load_time ROWS UNBOUNDED PRECEDING)),
+m AS (SELECT load_time, CAST(t AS DATE) AS dt, s, 1 AS n FROM c UNION ALL SELECT gone, CAST(t AS DATE), s, -1 FROM c WHERE gone IS NOT NULL),
+d AS (SELECT load_time, dt, s, sum(n) AS delta FROM m GROUP BY 1, 2, 3)
+SELECT load_time, dt, nullif(s, '~null') AS task_status, CAST(delta AS BIGINT) AS delta,
+       CAST(sum(delta) OVER (PARTITION BY dt, s ORDER BY load_time) AS BIGINT) AS cn
+FROM d WHERE delta <> 0
+"""
+
+
+MISSED_VERSIONS_SQL = """
+WITH v AS (SELECT DISTINCT task_id, status_update_time AS t, task_status AS s FROM tasks WHERE status_update_time IS NOT NULL),
+d AS (SELECT v.* FROM v SEMI JOIN task_arrivals a ON v.task_id = a.task_id AND v.t = a.status_update_time),
+n AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY task_id ORDER BY t DESC) = 1),
+l AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY task_id ORDER BY t DESC) = 1)
+SELECT n.task_id, CASE WHEN l.t IS NULL THEN 'missing' ELSE 'outdated' END AS problem, n.t AS status_update_time, n.s AS task_status,
+       l.t AS delivered_time, l.s AS delivered_status
+FROM n LEFT JOIN l ON n.task_id = l.task_id WHERE l.t IS NULL OR n.t > l.t
+"""
+
+
 def late_periods_sql(published_at: datetime) -> str:
     return f"""
 WITH a AS (SELECT task_id, status_update_time, min(load_time) AS load_time FROM task_arrivals GROUP BY 1, 2),

@@ -47,6 +47,29 @@ def failure_incidents(tasks: DataFrame, min_failed: int = 3) -> DataFrame:
                     (seconds_between(F.col("_first.t"), F.col("recovered")) / 3600.0).alias("outage_hours")))
 
 
+def failed_syncs(tasks: DataFrame) -> DataFrame:
+    """Sync jobs whose last run failed and was never made good.
+
+    ``(source_id, task_name, last_task_id, last_success, failures,
+    failed_since, task_msg)``.  A sync job is a source and task name; its runs
+    are the finished tasks, by time and id.  The last run and the last success
+    are found by one aggregation; only failures of jobs that are still broken
+    are then counted after that success.
+    """
+    runs = (current_state(tasks.select("task_id", "source_id", "task_name", "task_status", "task_msg", T))
+            .where(F.col("task_status").isin("2", "3") & F.col("task_name").isNotNull() & F.col(T).isNotNull())
+            .select("source_id", "task_name", F.struct(F.col(T).alias("t"), F.col("task_id").alias("id")).alias("run"),
+                    (F.col("task_status") == "3").alias("failed"), "task_msg"))
+    job = ["source_id", "task_name"]
+    broken = (runs.groupBy(*job).agg(F.max(F.struct("run", "failed", "task_msg")).alias("last"),
+                                     F.max(F.when(~F.col("failed"), F.col("run"))).alias("good")).where("last.failed"))
+    since = (runs.where("failed").select(*job, "run").join(broken.select(*job, "good"), job)
+             .where(F.col("good").isNull() | (F.col("run") > F.col("good")))
+             .groupBy(*job).agg(F.count(F.lit(1)).alias("failures"), F.min("run.t").alias("failed_since")))
+    return broken.join(since, job).select(*job, F.col("last.run.id").alias("last_task_id"), F.col("good.t").alias("last_success"),
+                                          "failures", "failed_since", F.col("last.task_msg").alias("task_msg"))
+
+
 def _moment(t: str) -> F.Column:
     """A wall-clock time as hours since 1970 and microseconds into the hour."""
     hours = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + F.hour(t)
@@ -112,6 +135,21 @@ SELECT source_id, first_task_id, started, last_failure, failed, recovered,
        epoch_us(recovered - started) / 3600000000.0 AS outage_hours FROM g WHERE failed >= 3
 """
 
+FAILED_SYNCS_SQL = f"""
+WITH c AS (SELECT * FROM ({TASK_CURRENT_STATE_SQL})
+           WHERE task_status IN ('2', '3') AND task_name IS NOT NULL AND status_update_time IS NOT NULL),
+r AS (SELECT *, row_number() OVER w AS n, count(*) OVER (PARTITION BY source_id, task_name) AS all_runs FROM c
+      WINDOW w AS (PARTITION BY source_id, task_name ORDER BY status_update_time, task_id)),
+g AS (SELECT source_id, task_name, max(n) FILTER (WHERE task_status = '2') AS good, max(status_update_time) FILTER (WHERE task_status = '2')
+      AS last_success FROM r GROUP BY 1, 2),
+l AS (SELECT * FROM r WHERE n = all_runs AND task_status = '3')
+SELECT l.source_id, l.task_name, l.task_id AS last_task_id, g.last_success, count(*) AS failures,
+       min(r.status_update_time) AS failed_since, l.task_msg
+FROM l JOIN g ON l.source_id = g.source_id AND l.task_name = g.task_name
+JOIN r ON l.source_id = r.source_id AND l.task_name = r.task_name AND r.n > coalesce(g.good, 0)
+GROUP BY 1, 2, 3, 4, 7
+"""
+
 CONCURRENT_TASKS_SQL = f"""
 WITH c AS ({TASK_CURRENT_STATE_SQL}),
 r AS (SELECT task_id, task_start_time AS s, status_update_time AS e FROM c

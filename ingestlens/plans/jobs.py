@@ -14,14 +14,14 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlens.operators import (approx, arrivals, counts, current_state, growth, ledger, models, quality,
+from ingestlens.operators import (approx, arrivals, counts, current_state, growth, history, ledger, models, quality,
                                   sources_activity, text, volume, workload)
-from ingestlens.plans import exports, loads, reports
+from ingestlens.plans import change_table, exports, loads, reports
 from ingestlens.plans.publish import Warehouse
 from ingestlens.session import cut_lineage
 from ingestlens.sources import jdbc
 from ingestlens.sources.tables import TASK_COLUMNS, TASKS, read_table, table_path
-from ingestlens.streaming import tasks_stream
+from ingestlens.streaming import stuck_alerts, tasks_stream
 
 # Report time of the standard runs; every clock-dependent report takes it as
 # ``as_of`` so that results are reproducible.
@@ -462,6 +462,46 @@ def task_change_feed(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return (_wh if resume else _fresh_wh)(spark, warehouse).append_new(feed, "task_changes", ["task_id", "load_time"])
 
 
+def status_count_corrections(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                             resume: bool = False) -> DataFrame:
+    """Correct the stored daily status counts load by load; with ``resume`` those of the last run."""
+    corrections = cut_lineage(arrivals.count_corrections(_t(spark, data_dir, "tasks"), _t(spark, data_dir, "task_arrivals")))
+    return loads.send_count_corrections((_wh if resume else _fresh_wh)(spark, warehouse), corrections)
+
+
+MERGES_FROM = datetime(2026, 12, 20)
+
+
+def nightly_state_merges(spark: SparkSession, data_dir: str, first: datetime = MERGES_FROM, warehouse: Warehouse | None = None,
+                         resume: bool = False) -> DataFrame:
+    return change_table.merge_nightly((_wh if resume else _fresh_wh)(spark, warehouse), _t(spark, data_dir, "tasks"),
+                                      _t(spark, data_dir, "task_arrivals"), first)
+
+
+def snapshot_reconciliation(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, resume: bool = False) -> DataFrame:
+    return loads.redeliver_missed((_wh if resume else _fresh_wh)(spark, warehouse), _t(spark, data_dir, "tasks"),
+                                  _t(spark, data_dir, "task_arrivals"))
+
+
+MONTH_ENDS = (date(2025, 1, 1), date(2026, 12, 1))
+
+
+def task_status_at_month_end(spark: SparkSession, data_dir: str, months: tuple[date, date] = MONTH_ENDS,
+                             warehouse: Warehouse | None = None) -> DataFrame:
+    """Write the history of all tasks and read the month ends from it."""
+    kept = _wh(spark, warehouse).replace_all(history.task_history(_t(spark, data_dir, "tasks")), "task_history")
+    return history.status_at_month_ends(kept, *months)
+
+
+def failed_syncs_to_rerun(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return _wh(spark, warehouse).replace_all(workload.failed_syncs(_t(spark, data_dir, "tasks")), "syncs_to_rerun")
+
+
+def log_events_nearest_task(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = text.log_events(_t(spark, data_dir, "task_logs")).where("event IS NOT NULL").select("event.*")
+    return history.nearest_updates(events, _t(spark, data_dir, "tasks"), _t(spark, data_dir, "datasources"))
+
+
 def log_events_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     return loads.load_log_events(_wh(spark, warehouse), _t(spark, data_dir, "task_logs"))
 
@@ -543,6 +583,13 @@ def stream_live_status_board(spark: SparkSession, data_dir: str, warehouse: Ware
     return wh.read("stream_status_board")
 
 
+def stream_stuck_task_alerts(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME,
+                             warehouse: Warehouse | None = None, resume: bool = False) -> DataFrame:
+    wh, rows, run = _stream(spark, data_dir, "stuck_task_alerts", warehouse, resume)
+    stuck_alerts.stuck_task_alerts(wh, rows, run, as_of)
+    return wh.read("stream_stuck_alerts").drop("_bucket")
+
+
 # --- learned views ------------------------------------------------------------
 
 MODEL_SPLIT = (datetime(2026, 10, 1), datetime(2027, 1, 1))

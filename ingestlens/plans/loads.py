@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ingestlens.operators import current_state, quality, text
+from ingestlens.operators.arrivals import missed_versions
 from ingestlens.plans.publish import Warehouse
+from ingestlens.session import cut_lineage
 from ingestlens.sources.tables import TASKS, TASK_COLUMNS, check_schema
 
 
@@ -109,6 +111,39 @@ def state_upsert_run(wh: Warehouse, tasks: DataFrame, split: datetime,
     return upsert_current_state(wh, after, table)
 
 
+def send_count_corrections(wh: Warehouse, corrections: DataFrame, log_table: str = "status_count_corrections",
+                           counts_table: str = "daily_status_counts") -> DataFrame:
+    """Record the corrections of new loads and apply them to the stored daily counts.
+
+    Loads recorded before are left out, and a count is only replaced by that of
+    a later load, so sending a load again changes nothing.  Returns all
+    corrections recorded so far.
+    """
+    recorded = wh.append_new(corrections, log_table, ["load_time"])
+    place, latest = ["dt", "task_status"], F.max(F.struct("load_time", "cn"))
+
+    def newest(rows: DataFrame) -> DataFrame:
+        others = [c for c in rows.columns if c not in (*place, "load_time", "cn")]
+        return rows.groupBy(*place, *others).agg(latest.alias("_v")).select(*place, *others, "_v.*")
+
+    wh.upsert_by_key(newest(corrections.select(*place, "load_time", "cn")), counts_table, place,
+                     lambda stored, new: newest(stored.unionByName(new)))
+    return recorded
+
+
+def redeliver_missed(wh: Warehouse, tasks: DataFrame, arrivals: DataFrame, table: str = "redelivered_versions") -> DataFrame:
+    """Deliver the newest version of every task that downstream systems miss or hold outdated.
+
+    What ``table`` holds counts as delivered, so a repeated run finds nothing
+    new.  Returns the versions that this run delivered.
+    """
+    if wh.exists(table):
+        arrivals = arrivals.select("task_id", "status_update_time").unionByName(wh.read(table).select("task_id", "status_update_time"))
+    missed = cut_lineage(missed_versions(tasks, arrivals))
+    wh.append_new(missed, table, ["task_id", "status_update_time"])
+    return missed
+
+
 def validate_and_split(wh: Warehouse, tasks: DataFrame, codes: DataFrame, future_after: datetime,
                        clean_table: str = "tasks_clean", quarantine_table: str = "tasks_quarantine") -> DataFrame:
     """Write rows passing every rule to ``clean_table``, the others with their reason

@@ -176,6 +176,15 @@ class Warehouse:
         """Replace one slice (``slice_col = value``) with ``df``, which may be empty."""
         return self.replace_slices(df, table, [slice_col], [(value,)])
 
+    def write_partition(self, df: DataFrame, table: str, column: str, value) -> None:
+        """Make the rows of ``df`` the whole partition ``column = value`` of a table
+        partitioned by ``column`` alone; no other file is read or written."""
+        self._write_partitions(df.withColumn(column, F.lit(value)), table, [column], [(value,)])
+
+    def drop_partition(self, table: str, column: str, value) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION (`{column}` = {_literal(value)})")
+        self.spark.catalog.refreshTable(self.name(table))
+
     def append_new(self, df: DataFrame, table: str, key: list[str]) -> DataFrame:
         """Add the rows of ``df`` whose ``key`` the table lacks, as one new partition.
 

@@ -42,8 +42,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured.rstrip("/") if configured else checkpoint_dir(spark).rstrip("/")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as Parquet in the shared checkpoint folder and read it back.
+def cut_lineage(df: DataFrame, *partition_by: str) -> DataFrame:
+    """Materialise ``df`` as Parquet in the shared checkpoint folder and read it back,
+    if asked partitioned by columns that later steps select on.
 
     Used before a result is written to several places or replaces the table
     it was derived from: later steps read the stored rows, so a lost executor
@@ -52,7 +53,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/staged/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
