@@ -38,6 +38,7 @@ class ChangeTable:
     def __init__(self, wh: Warehouse, name: str, key: str = "task_id", merge=merge_latest, buckets: int = 32) -> None:
         self.wh, self.name, self.key, self.merge, self.buckets = wh, name, key, merge, buckets
         self.changes, self.folded = f"{name}_changes", f"{name}_folded"
+        self._done: list[str] | None = None
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with one row for each key."""
@@ -46,8 +47,10 @@ class ChangeTable:
         self.wh.upsert_by_key(rows, self.name, self.key, lambda stored, new: new, self.buckets)
 
     def _folded(self) -> list[str]:
-        """Names of the batches that the base holds, one row per batch."""
-        return [r.batch for r in self.wh.read(self.folded).collect()] if self.wh.exists(self.folded) else []
+        """Names of the batches that the base holds, one row per batch.  A table has one writer at a time."""
+        if self._done is None:
+            self._done = [r.batch for r in self.wh.read(self.folded).collect()] if self.wh.exists(self.folded) else []
+        return self._done
 
     def _pending(self) -> DataFrame | None:
         """Changes that the base lacks, with the name of their batch."""
@@ -95,6 +98,7 @@ class ChangeTable:
             return
         self.wh.upsert_by_key(changes.drop("batch"), self.name, self.key, self.merge, self.buckets)
         self.wh.append_new(self.wh.spark.createDataFrame([(n,) for n in names], "batch string"), self.folded, ["batch"])
+        self._done = None
         for name in names:
             self.wh.drop_partition(self.changes, "batch", name)
 

@@ -586,8 +586,8 @@ def stream_live_status_board(spark: SparkSession, data_dir: str, warehouse: Ware
 def stream_stuck_task_alerts(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME,
                              warehouse: Warehouse | None = None, resume: bool = False) -> DataFrame:
     wh, rows, run = _stream(spark, data_dir, "stuck_task_alerts", warehouse, resume)
-    stuck_alerts.stuck_task_alerts(wh, rows, run, as_of)
-    return wh.read("stream_stuck_alerts").drop("_bucket")
+    stuck_alerts.stuck_task_alerts(wh, rows, run)
+    return stuck_alerts.raised_alerts(wh, as_of)
 
 
 # --- learned views ------------------------------------------------------------

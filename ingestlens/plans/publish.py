@@ -165,8 +165,7 @@ class Warehouse:
         for values in touched:
             spec = "PARTITION (" + ", ".join(f"`{c}` = {_literal(v)}" for c, v in zip(parts, values)) + ")"
             if values in found:
-                self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {spec} LOCATION {_literal(found[values])}")
-                self.spark.sql(f"ALTER TABLE {self.name(table)} {spec} SET LOCATION {_literal(found[values])}")
+                self._point(table, spec, found[values])
             else:
                 self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {spec}")
         self.spark.catalog.refreshTable(self.name(table))
@@ -179,7 +178,16 @@ class Warehouse:
     def write_partition(self, df: DataFrame, table: str, column: str, value) -> None:
         """Make the rows of ``df`` the whole partition ``column = value`` of a table
         partitioned by ``column`` alone; no other file is read or written."""
-        self._write_partitions(df.withColumn(column, F.lit(value)), table, [column], [(value,)])
+        folder = self.new_folder(table)
+        df.write.parquet(folder)
+        if not self.exists(table):
+            self._create(df.withColumn(column, F.lit(value)), table, self.new_folder(table), [column])
+        self._point(table, f"PARTITION (`{column}` = {_literal(value)})", folder)
+        self.spark.catalog.refreshTable(self.name(table))
+
+    def _point(self, table: str, partition: str, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {partition} LOCATION {_literal(folder)}")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} {partition} SET LOCATION {_literal(folder)}")
 
     def drop_partition(self, table: str, column: str, value) -> None:
         self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION (`{column}` = {_literal(value)})")

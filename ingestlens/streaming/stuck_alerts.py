@@ -1,25 +1,24 @@
 """Alerts for tasks that wait or run without any update, kept right by a stream.
 
-The stream keeps the versions of every task as state.  A queued or running
-version whose task has no later version within the patience is stuck, and its
-alert is raised when the time runs out: if that moment has passed when the
-version arrives, at once, else by a timer, without waiting for another row of
-the task.  A late version may show that a task wasn't stuck, or when it moved
-on; whenever the alerts of a task change they are published anew and replace
-the earlier ones.  The same versions give the same alerts in any order, and a
-replayed batch publishes the same rows.
+A queued or running version whose task has no later version within the
+patience is stuck.  The stream keeps the versions of every task as state.
+When one arrives, the alerts of its task are set anew, each with the moment at
+which its time runs out, also when that moment is still to come.  An alert is
+raised when that moment passes, by the clock alone: no further row and no
+running stream is needed.  A version that comes in time, or late, takes back
+the alerts that it disproves or says when the task moved on.
+
+The same versions give the same alerts in any order, and a replayed batch
+writes the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import datetime, timedelta
+from datetime import datetime
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ingestlens.functions.times import ntz
 from ingestlens.operators.current_state import T
@@ -27,94 +26,49 @@ from ingestlens.plans.publish import Warehouse
 from ingestlens.session import cut_lineage
 from ingestlens.streaming.tasks_stream import StreamRun
 
-OPEN_STATUSES = ("0", "1")
-START = datetime(1970, 1, 1)
-NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+OPEN_STATUSES = ["0", "1"]
 
-ALERTS = "task_id long, since long, source_id long, task_status string, resolved long"
-STATE = "times array<long>, statuses array<string>, sources array<long>, published string"
 
+def schedule_alerts(versions: DataFrame, hours: float = 6.0) -> DataFrame:
+    """The alerts of every task from its set of ``versions`` (structs ``t, task_status, source_id``).
 
-def _micros(t: str) -> Column:
-    """A wall-clock time as microseconds since 1970, whatever the session's time zone."""
-    return ((F.col(t) - ntz(START)).cast("interval second").cast("decimal(24,6)") * 1_000_000).cast("long")
-
-
-def _time(micros: str) -> Column:
-    return ntz(START) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (F.col(micros) / F.lit(1_000_000)).cast("decimal(18,6)"))
-
-
-def stuck_versions(versions: dict[int, tuple[str, int]], patience: int, now: int) -> tuple[list[tuple], int | None]:
-    """The alerts of one task at the time ``now``, and when its next one is due.
-
-    ``versions`` gives status and source by time.  An alert is ``(since,
-    source_id, task_status, time of the next version)``.
-    """
-    order, alerts, due = sorted(versions), [], None
-    for t, after in zip(order, [*order[1:], None]):
-        status, source = versions[t]
-        if status in OPEN_STATUSES and (after is None or after - t >= patience):
-            if t + patience <= now:
-                alerts.append((t, source, status, after))
-            elif due is None:
-                due = t + patience
-    return alerts, due
-
-
-def stuck_task_alerts(wh: Warehouse, rows: DataFrame, run: StreamRun, as_of: datetime | None = None, hours: float = 6.0,
-                      clock_ahead: timedelta = timedelta(0), table: str = "stream_stuck_alerts", wait: bool = True) -> StreamingQuery:
-    """Keep the alerts ``(task_id, since, source_id, task_status, alert_time, resolved_time)`` in ``table``.
-
-    With ``as_of`` the alerts are those of that moment.  Without it the clock
-    is the cluster's in UTC plus ``clock_ahead``, for task times of another
-    zone, and timers raise alerts between the arrivals of rows.
+    ``(task_id, since, source_id, task_status, alert_time, resolved_time)``; a
+    task that is never stuck has one row without times.  Tasks that were never
+    open give no row.
     """
-    patience = round(hours * 3_600_000_000)
-    fixed = None if as_of is None else (as_of - START) // timedelta(microseconds=1)
-    ahead = clock_ahead // timedelta(microseconds=1)
-
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        times, statuses, sources, published = state.get if state.exists else ([], [], [], "[]")
-        versions = dict(zip(times, zip(statuses, sources)))
-        if not state.hasTimedOut:
-            for frame in frames:
-                versions.update(zip(frame["t"].tolist(), zip(frame["task_status"].tolist(), frame["source_id"].tolist())))
-        now = fixed if fixed is not None else state.getCurrentProcessingTimeMs() * 1000 + ahead
-        alerts, due = stuck_versions(versions, patience, now)
-        order = sorted(versions)
-        state.update((order, [versions[t][0] for t in order], [versions[t][1] for t in order], str(alerts)))
-        if due is not None and fixed is None:
-            state.setTimeoutDuration((due - now) // 1000 + 1)
-        if str(alerts) != published:
-            # A row without a time withdraws what was published before.
-            found = [(key[0], *alert) for alert in alerts] or [(key[0], None, None, None, None)]
-            yield pd.DataFrame(found, columns=["task_id", "since", "source_id", "task_status", "resolved"]).astype(
-                {"since": "Int64", "source_id": "Int64", "resolved": "Int64"})
-
-    versions = rows.where(F.col(T).isNotNull()).select("task_id", _micros(T).alias("t"), "task_status", "source_id")
-    alerts = versions.groupBy("task_id").applyInPandasWithState(update, ALERTS, STATE, "update", GroupStateTimeout.ProcessingTimeTimeout)
+    patience = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(hours * 3600).cast("decimal(18,6)"))
+    order = versions.where(F.exists("versions", lambda v: v["task_status"].isin(OPEN_STATUSES))).select(
+        "task_id", F.array_sort("versions").alias("v"))
+    with_next = F.transform("v", lambda v, i: F.struct(v["t"].alias("since"), v["source_id"].alias("source_id"),
+                                                       v["task_status"].alias("task_status"), (v["t"] + patience).alias("alert_time"),
+                                                       F.get("v", i + 1)["t"].alias("resolved_time")))
+    stuck = F.filter(with_next, lambda a: a["task_status"].isin(OPEN_STATUSES)
+                     & (a["resolved_time"].isNull() | (a["resolved_time"] >= a["alert_time"])))
+    return order.select("task_id", F.explode_outer(stuck).alias("a")).select("task_id", "a.*")
+
+
+def stuck_task_alerts(wh: Warehouse, rows: DataFrame, run: StreamRun, hours: float = 6.0, table: str = "stream_stuck_alerts",
+                      wait: bool = True) -> StreamingQuery:
+    """Keep the alerts of all tasks, raised and to come, in ``table``; see :func:`raised_alerts`."""
+    versions = (rows.where(F.col(T).isNotNull()).groupBy("task_id")
+                .agg(F.collect_set(F.struct(F.col(T).alias("t"), "task_status", "source_id")).alias("versions")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Stored first: what follows reads the rows several times, and each time would run the update again.
-        found = cut_lineage(batch.withColumn("due", F.col("since") + patience)).select(
-            "task_id", _time("since").alias("since"), "source_id", "task_status", _time("due").alias("alert_time"),
-            _time("resolved").alias("resolved_time"))
+        found = cut_lineage(schedule_alerts(batch, hours))  # the state is updated once, however often the rows are read
         wh.upsert_by_key(found, table, "task_id", lambda stored, new: stored.join(
             new.select("task_id").distinct(), "task_id", "left_anti").unionByName(new.where(F.col("since").isNotNull())))
 
-    # Batches without rows serve the timers; a run that ends with its input has none to wait for.
-    conf = rows.sparkSession.conf
-    before = conf.get(NO_DATA_BATCHES)
-    conf.set(NO_DATA_BATCHES, str(not run.available_now).lower())
-    try:
-        query = run.start(alerts.writeStream.outputMode("update").foreachBatch(publish))
-    finally:
-        conf.set(NO_DATA_BATCHES, before)
+    query = run.start(versions.writeStream.outputMode("update").foreachBatch(publish))
     if wait:
         query.awaitTermination()
     return query
 
 
+def raised_alerts(wh: Warehouse, now: datetime, table: str = "stream_stuck_alerts") -> DataFrame:
+    """The alerts whose time has run out at ``now``."""
+    return wh.read(table).drop("_bucket").where(F.col("alert_time") <= ntz(now))
+
+
 # The same result stated in DuckDB SQL, for the tests.
 
 def stuck_alerts_sql(as_of: datetime) -> str:

@@ -1,9 +1,8 @@
 """Change tables, corrections, histories and alerts: results, reruns and restarts."""
 
 import os
-import time
 import uuid
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,25 +143,17 @@ def test_alerts_are_withdrawn_resolved_and_survive_a_restart(spark, wh, tmp_path
     run = tasks_stream.StreamRun(tasks_stream.stream_location(spark, "test_alerts"))
 
     def alerts():
-        stuck_alerts.stuck_task_alerts(wh, tasks_stream.task_stream(spark, str(tmp_path)), run, D + 24 * H)
-        return sorted((r.task_id, r.since, r.alert_time, r.resolved_time) for r in wh.read("stream_stuck_alerts").collect())
+        stuck_alerts.stuck_task_alerts(wh, tasks_stream.task_stream(spark, str(tmp_path)), run)
+        return raised(D + 24 * H)
+
+    def raised(now):
+        return sorted((r.task_id, r.since, r.alert_time, r.resolved_time) for r in stuck_alerts.raised_alerts(wh, now).collect())
 
     _arrive(spark, str(tmp_path), [_task(1, "0", D), _task(2, "1", D), _task(3, "1", D), _task(4, "1", D + 20 * H), _task(5, "2", D)])
     assert alerts() == [(i, D, D + 6 * H, None) for i in (1, 2, 3)]
     _arrive(spark, str(tmp_path), [_task(1, "2", D + 5 * H), _task(2, "2", D + 9 * H), _task(2, "1", D)])
     want = [(2, D, D + 6 * H, D + 9 * H), (3, D, D + 6 * H, None)]
     assert alerts() == want and alerts() == want
-
-
-def test_an_alert_is_raised_when_its_time_runs_out(spark, wh, tmp_path):
-    run = tasks_stream.StreamRun(tasks_stream.stream_location(spark, "test_timers"), available_now=False, processing_time="1 second")
-    since = datetime.now(timezone.utc).replace(tzinfo=None) - 6 * H + timedelta(seconds=12)
-    _arrive(spark, str(tmp_path), [_task(1, "1", since), _task(2, "1", D)])
-    query = stuck_alerts.stuck_task_alerts(wh, tasks_stream.task_stream(spark, str(tmp_path)), run, wait=False)
-    seen, until = [], time.time() + 90
-    while time.time() < until and 1 not in (seen[-1] if seen else []):
-        if wh.exists("stream_stuck_alerts"):
-            seen.append(sorted(r.task_id for r in wh.read("stream_stuck_alerts").collect()))
-        time.sleep(0.5)
-    query.stop()
-    assert seen[-1] == [1, 2]
+    # Task 4 is still to come: its alert is raised when its time runs out, without another row.
+    assert raised(D + 26 * H - timedelta(microseconds=1)) == want
+    assert raised(D + 26 * H) == [*want, (4, D + 20 * H, D + 26 * H, None)]
