@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,29 @@ def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
                     F.xxhash64(F.lit(2), text).alias("b"))
 
 
+def tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``work`` for ``mapInArrow``, which gives unused memory back when a task ends.
+
+    Spark keeps Python workers for later tasks, idle ones too, and each would
+    otherwise hold on to the most that it ever needed.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU systems have it
+        if trim:
+            trim(0)
+    return run
+
+
+def unused_name(name: str, columns: list[str] | tuple[str, ...]) -> str:
+    """``name``, lengthened until no column has it in any case."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A table of a few rows that Spark keeps in the plan."""
     names = [column.split()[0] for column in schema.split(", ")]

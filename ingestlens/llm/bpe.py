@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlens.llm.batches import SLICE_BYTES, flat_bytes, slices
+from ingestlens.llm.batches import flat_bytes, slices, tidy, SLICE_BYTES
 
 PACK_BYTES = 8 << 20
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -238,9 +238,9 @@ def _encoded(docs: DataFrame, ranks: bytes, id_col: str, text_col: str, digest:
     schema = f"doc_id {kind}, " + ("n_tokens long, ids_sha256 string, decoded_sha256 string" if digest
                                    else "ids binary, decoded binary")
     names = [column.split()[0] for column in schema.split(", ")]
-    answers = (docs.mapInArrow(words, "pack long, address int, counts binary, body binary")
-               .repartition(addresses, "address").mapInArrow(encode, "pack long, address int, counts binary, body binary"))
-    return (docs.mapInArrow(places, f"pack long, ids array<{kind}>, counts binary, body binary").groupBy("pack")
+    answers = (docs.mapInArrow(tidy(words), "pack long, address int, counts binary, body binary")
+               .repartition(addresses, "address").mapInArrow(tidy(encode), "pack long, address int, counts binary, body binary"))
+    return (docs.mapInArrow(tidy(places), f"pack long, ids array<{kind}>, counts binary, body binary").groupBy("pack")
             .cogroup(answers.groupBy("pack")).applyInArrow(reassemble, schema))
 
 

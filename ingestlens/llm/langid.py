@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ingestlens.llm.batches import flat_bytes, row_key, slices
+from ingestlens.llm.batches import flat_bytes, row_key, slices, tidy
 from ingestlens.llm.grams import BUCKET_BITS, LENGTHS, gram_counts, mean_scores
 from ingestlens.session import cut_lineage
 
@@ -197,7 +197,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
                 names=["doc_id", "lang_pred", "score", "rejected"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double, rejected boolean")
+    return rows.mapInArrow(tidy(predict), f"doc_id {kind}, lang_pred string, score double, rejected boolean")
 
 
 def held_out(key: str = "doc_id") -> Column:

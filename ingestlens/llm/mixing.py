@@ -237,7 +237,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     their positions."""
     taken, _ = mix(cut_lineage(sized_documents(docs)))
     copies = cut_lineage(_copies(taken).drop("_copies"))
-    rows = docs.where(F.col("text").rlike(WORD)).withColumn("row_hash", F.xxhash64(row_key()))
-    return (rows.join(copies, _is_document(rows, copies))
-            .select(*[rows[c] for c in docs.columns], F.explode("_places").alias("_place"))
-            .repartition("_place.shard").sortWithinPartitions("_place.shard", "_place.position").drop("_place"))
+    rows = docs.where(F.col("text").rlike(WORD)).select(
+        F.struct("*").alias("document"), F.xxhash64(row_key()).alias("row_hash"), "source")
+    return (rows.join(copies, _is_document(rows, copies)).select("document", F.explode("_places").alias("place"))
+            .repartition("place.shard").sortWithinPartitions("place.shard", "place.position").select("document.*"))

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlens.llm.batches import OUTPUT_BYTES, flat_bytes, slices
+from ingestlens.llm.batches import flat_bytes, slices, tidy, unused_name, OUTPUT_BYTES
 from ingestlens.session import cut_lineage
 
 LENGTH = 400
@@ -180,16 +180,16 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                np.array(low, np.int32), np.array(top, np.int32), np.array(common, np.int64), list(full))
         return divide
 
-    tuples = cut_lineage(keyed.mapInArrow(sample, schema))
+    tuples = cut_lineage(keyed.mapInArrow(tidy(sample), schema))
     repeated, open_ = _counted(tuples)
     found = [repeated]
     by_text = open_.groupBy(F.col("ref.id").alias("id"), F.col("ref.text").alias("text_key")).agg(F.collect_list("ref").alias("refs"))
     around = (_same_row(keyed, by_text).select("text", "refs")
-              .mapInArrow(cut_out, schema.split(", common")[0] + ", around binary"))
+              .mapInArrow(tidy(cut_out), schema.split(", common")[0] + ", around binary"))
     around = cut_lineage(around)
     wanted = around.select("ref", "around", F.array(F.struct("ref.low", "ref.high")).alias("parts"))
     for size in ranges:
-        tuples = cut_lineage(wanted.mapInArrow(narrowed(size), schema))
+        tuples = cut_lineage(wanted.mapInArrow(tidy(narrowed(size)), schema))
         repeated, open_ = _counted(tuples)
         found.append(repeated)
         if size > 1:
@@ -219,7 +219,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     order; ``row`` holds the columns named in ``carry``.  All copies of a passage go, and all rows come back; a null text is
     empty.  Rows with equal or null ids each keep their own result.
     """
-    keyed = _keyed(docs, id_col, text_col, F.struct(F.lit(length).alias("length"), *[F.col(f"`{c}`") for c in carry]).alias("row"))
+    filler = F.lit(0).alias(unused_name("_", carry))  # a struct can't be empty
+    keyed = _keyed(docs, id_col, text_col, F.struct(filler, *[F.col(f"`{c}`") for c in carry]).alias("row"))
     spans = repeated_spans(docs, id_col, text_col, length, anchor)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,7 +246,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     kind, row = (keyed.schema[c].dataType.simpleString() for c in ("id", "row"))
     return _same_row(keyed, spans, "left").select("id", "text", "spans", "row").mapInArrow(
-        cut, f"doc_id {kind}, n_bytes long, removed array<struct<begin:bigint,end:bigint>>, kept binary, row {row}")
+        tidy(cut), f"doc_id {kind}, n_bytes long, removed array<struct<begin:bigint,end:bigint>>, kept binary, row {row}")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,6 +269,6 @@ def documents_without_repeats(docs: DataFrame) -> DataFrame:
 
     found = remove_repeats(docs, carry=tuple(c for c in docs.columns if c != "text"))
     texts = (found.where(F.octet_length("kept") > 0).select("kept", "row")
-             .mapInArrow(decode, f"text string, row {found.schema['row'].dataType.simpleString()}"))
+             .mapInArrow(tidy(decode), f"text string, row {found.schema['row'].dataType.simpleString()}"))
     now = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return texts.select(*[now.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlens.llm.batches import flat_bytes, row_key, slices
+from ingestlens.llm.batches import flat_bytes, row_key, slices, tidy
 from ingestlens.llm.components import connected_components
 from ingestlens.session import cut_lineage
 
@@ -86,7 +86,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(found).view(np.int64))],
                                              names=["doc_id", "bits"])
 
-    return docs.mapInArrow(scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, bits long")
+    return docs.mapInArrow(tidy(scan), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, bits long")
 
 
 def trie_pairs(left: np.ndarray, right: np.ndarray, same: bool, depth: int,

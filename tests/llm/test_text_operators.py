@@ -294,3 +294,15 @@ def test_written_shards_hold_every_row_once(spark, tmp_path):
         held[r.shard] += sizes[r.id]
     assert max(held.values()) <= 20_000
     assert not any(a != b and b.startswith(a) for a in held for b in held)
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    # Columns named like what the operators use inside.
+    names = ["length", "row_hash", "row", "size", "key", "_", "spans", "_place", "document", "kept"]
+    rows = [(i, f"word{i} and some other words of text {i * i}", "ab"[i % 2], *[f"{n} {i}" for n in names]) for i in range(60)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names]).withColumn("lang", F.lit("en"))
+    for stage in (langid.documents_in_known_languages, simhash.distinct_documents, repeats.documents_without_repeats, mixing.mixed_documents):
+        found = stage(docs)
+        assert found.columns == docs.columns and found.count() >= 40
+        assert {tuple(r)[3:-1] for r in found.collect()} <= {r[3:] for r in rows}
+    assert bpe.encoded_documents(docs).count() == 60
