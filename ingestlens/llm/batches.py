@@ -56,18 +56,23 @@ def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
                     F.xxhash64(F.lit(2), text).alias("b"))
 
 
-def tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """``work`` for ``mapInArrow``, which gives unused memory back when a task ends.
+def release_memory() -> None:
+    """Give unused memory of this Python worker back.
 
-    Spark keeps Python workers for later tasks, idle ones too, and each would
+    Spark keeps workers for later tasks, idle ones too, and each would
     otherwise hold on to the most that it ever needed.
     """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU systems have it
+    if trim:
+        trim(0)
+
+
+def tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``work`` for ``mapInArrow``, followed by :func:`release_memory`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(batches)
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU systems have it
-        if trim:
-            trim(0)
+        release_memory()
     return run
 
 

@@ -25,9 +25,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlens.llm.batches import flat_bytes, slices, tidy, SLICE_BYTES
+from ingestlens.llm.batches import flat_bytes, release_memory, slices, tidy, SLICE_BYTES
 
-PACK_BYTES = 8 << 20
+PACK_BYTES = 4 << 20
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # Character classes of the split pattern.
@@ -233,6 +233,7 @@ def _encoded(docs: DataFrame, ranks: bytes, id_col: str, text_col: str, digest:
                 rows.append((hi - lo, hashlib.sha256(found).hexdigest(), hashlib.sha256(text).hexdigest())
                             if digest else (found.tobytes(), text.tobytes()))
         columns = list(zip(*rows))
+        release_memory()
         return pa.table([places["ids"].chunk(0).flatten(), *map(pa.array, columns)], names=names)
 
     schema = f"doc_id {kind}, " + ("n_tokens long, ids_sha256 string, decoded_sha256 string" if digest
