@@ -14,8 +14,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlens.operators import (approx, arrivals, counts, current_state, growth, history, ledger, models, quality,
-                                  sources_activity, text, volume, workload)
+from ingestlens.operators import (approx, arrivals, corrections, counts, current_state, growth, history, ledger, levels, models,
+                                  quality, sources_activity, sync_jobs, text, volume, workload)
 from ingestlens.plans import change_table, exports, loads, reports
 from ingestlens.plans.publish import Warehouse
 from ingestlens.session import cut_lineage
@@ -253,6 +253,17 @@ def concurrent_tasks_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.concurrent_tasks(_t(spark, data_dir, "tasks"))
 
 
+def status_paths_before_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sync_jobs.paths_before_outcomes(_t(spark, data_dir, "tasks"))
+
+
+LEVEL_DAYS = (date(2025, 1, 1), date(2026, 12, 31))
+
+
+def volume_level_shifts(spark: SparkSession, data_dir: str, days: tuple[date, date] = LEVEL_DAYS) -> DataFrame:
+    return levels.volume_levels(_t(spark, data_dir, "tasks"), *days)
+
+
 def size_threshold_filter(spark: SparkSession, data_dir: str, predicate: str = "task_in_size > 100") -> DataFrame:
     return sources_activity.size_threshold(_t(spark, data_dir, "tasks"), predicate)
 
@@ -267,6 +278,10 @@ def unmet_search_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.unmet_demand(_t(spark, data_dir, "category_words"))
 
 
+def search_word_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corrections.word_corrections(_t(spark, data_dir, "category_words"))
+
+
 # --- approximate --------------------------------------------------------------
 
 def approx_distinct_tasks_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,6 +296,12 @@ def approx_distinct_customers_by_area(spark: SparkSession, data_dir: str) -> Dat
     return approx.distinct_customers_by_area(_t(spark, data_dir, "registrations"))
 
 
+def approx_active_syncs_by_range(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Keep one sketch per day in a table and answer from these alone."""
+    kept = _wh(spark, warehouse).replace_all(sync_jobs.daily_sync_sketches(_t(spark, data_dir, "tasks")), "daily_sync_sketches")
+    return sync_jobs.active_syncs(kept)
+
+
 # --- published reports --------------------------------------------------------
 #
 # These runs write their results into a Warehouse (by default the session's
