@@ -13,7 +13,7 @@ run that stopped can simply be repeated.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -126,7 +126,7 @@ def _account(table: ChangeTable, batch: DataFrame, name: str) -> tuple[int, ...]
     """How the table takes a batch: versions, inserted, updated, ignored and the change in open tasks."""
     stored = (table.read(batch, but_batch=name)
               .select("task_id", F.struct(F.col(T).alias("t"), F.col("task_status").alias("s")).alias("_old")))
-    new, older = F.col("_old").isNull(), F.col(f"_old.t") < F.col(T)
+    new, older = F.col("_old").isNull(), F.col("_old.t") < F.col(T)
 
     def is_open(status: str) -> F.Column:
         return F.coalesce(F.col(status).isin(OPEN_STATUSES), F.lit(False)).cast("long")
@@ -157,7 +157,7 @@ def merge_nightly(wh: Warehouse, tasks: DataFrame, arrivals: DataFrame, first: d
         last = done[max(done)]
         rows, open_tasks = last.table_rows, last.open_tasks
     else:
-        rows, open_tasks = state.read(None, None).agg(F.count(F.lit(1)), F.count_if(F.col("task_status").isin(OPEN_STATUSES))).first()
+        rows, open_tasks = state.read().agg(F.count(F.lit(1)), F.count_if(F.col("task_status").isin(OPEN_STATUSES))).first()
     nights = sorted(r.batch_date for r in batches.select("batch_date").distinct().where("batch_date IS NOT NULL").collect())
     for i, night in enumerate(nights):
         if night in done:
