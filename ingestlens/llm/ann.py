@@ -178,8 +178,8 @@ def nearest_neighbours(df: DataFrame, is_query: Column, id_col: str = "vec_id",
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(cells, pa.list_(pa.int32()))],
                                              names=["query_id", "query", "cells"])
 
-    queries = asking.mapInArrow(ask, "query_id long, query array<double>, cells array<int>")
-    found = search_blocks(indexed, queries, [sizes.get(leaf, 0) for leaf in range(tree.leaves)], asking.count(),
+    queries = cut_lineage(asking.mapInArrow(ask, "query_id long, query array<double>, cells array<int>"))
+    found = search_blocks(indexed, queries, [sizes.get(leaf, 0) for leaf in range(tree.leaves)],
                           lambda block, asked: _nearest(block, asked, k), _FOUND)
     return ranked(found, k, F.col("score"))
 

@@ -25,7 +25,7 @@ SCALE = 64
 K = 20
 PIVOTS = 32
 SAMPLE_ROWS = 2_000
-_CHUNK = 256
+_PAIRS = 1_000_000  # scores held at a time
 
 
 def choose_pivots(points: np.ndarray, count: int) -> np.ndarray:
@@ -46,30 +46,59 @@ def _lengthened(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack((vectors, np.sqrt(np.maximum(longest - (vectors ** 2).sum(axis=1), 0))))
 
 
-def _upper(query_square: np.ndarray | float, longest: float, low: np.ndarray) -> np.ndarray:
-    """The largest inner product at a distance of at least ``low``, with room for rounding."""
-    slack = 1e-6 * (query_square + longest) + 1e-6
-    return (query_square + longest - low ** 2) / 2 + slack
-
-
-def best_in_block(candidates: np.ndarray, ids: np.ndarray, table: np.ndarray, query: np.ndarray, own: int,
-                  to_pivots: np.ndarray, longest: float, floor: float, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of the ``k`` best candidates that score at least ``floor``, and their scores."""
-    upper = _upper(float(query @ query), longest, np.abs(table - to_pivots).max(axis=1))
-    open_ = np.flatnonzero((upper >= floor) & (ids != own))
-    open_ = open_[np.argsort(-upper[open_], kind="stable")]
-    rows, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for first in range(0, len(open_), _CHUNK):
-        if upper[open_[first]] < floor:
-            break
-        part = open_[first:first + _CHUNK]
-        rows = np.concatenate((rows, part))
-        scores = np.concatenate((scores, candidates[part] @ query))
-        best = np.lexsort((ids[rows], -scores))[:k]
-        rows, scores = rows[best], scores[best]
-        if len(rows) == k:
-            floor = max(floor, scores[-1])
-    return rows[scores >= floor], scores[scores >= floor]
+def _slack(query_square: np.ndarray, longest: float) -> np.ndarray:
+    """Room for the rounding of distances."""
+    return 1e-5 * (query_square + longest) + 1e-5
+
+
+def _upper(query_square: np.ndarray, longest: float, low: np.ndarray) -> np.ndarray:
+    """The largest inner product at a distance of at least ``low``."""
+    return (query_square + longest - low ** 2) / 2 + _slack(query_square, longest)
+
+
+def exact_type(longest: float) -> type:
+    """The fastest number type in which sums of integer products up to ``longest`` stay exact."""
+    return np.float32 if longest < 2 ** 24 else np.float64 if longest < 2 ** 53 else np.int64
+
+
+def best_in_block(candidates: np.ndarray, ids: np.ndarray, table: np.ndarray, queries: np.ndarray, own: np.ndarray,
+                  to_pivots: np.ndarray, longest: float, floor: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, row and score of the candidates that can be among the ``k`` best of each query.
+
+    Candidates come in the order of their bounds.  The first ones of each query
+    raise its threshold ``floor``; of the rest only those are scored whose bound
+    reaches it.  ``table`` and ``to_pivots`` hold distances to the pivots.
+    """
+    near = np.zeros((len(queries), len(candidates)), np.float32)
+    gap = np.empty_like(near)
+    for ours, theirs in zip(to_pivots.T.astype(np.float32), table.T.astype(np.float32)):
+        np.subtract(theirs, ours[:, None], out=gap)
+        np.maximum(near, np.abs(gap, out=gap), out=near)
+    if len(candidates) > 4 * k:
+        first = np.argpartition(near, 2 * k, axis=1)[:, :2 * k]
+        scores = np.einsum("qd,qcd->qc", queries, candidates[first]).astype(np.float64)
+        scores[ids[first] == own[:, None]] = -np.inf
+        floor = np.maximum(floor, np.partition(scores, k, axis=1)[:, k])
+    # The bound reaches the threshold up to this distance.
+    squares = (queries.astype(np.float64) ** 2).sum(axis=1)
+    most = np.sqrt(np.maximum(squares + longest - 2 * (floor - _slack(squares, longest)), 0))
+    open_ = near <= most.astype(np.float32)[:, None]
+    if open_.mean() < 0.1:
+        query, row = np.nonzero(open_)
+        scores = np.concatenate([np.einsum("pd,pd->p", queries[q], candidates[r]) for q, r in zip(
+            np.array_split(query, 1 + len(query) // _PAIRS), np.array_split(row, 1 + len(row) // _PAIRS))])
+        good = scores >= floor[query]
+        query, row, scores = query[good], row[good], scores[good]
+    else:
+        whole = queries @ candidates.T
+        query, row = np.nonzero(open_ & (whole >= floor[:, None]))
+        scores = whole[query, row]
+    other = ids[row] != own[query]
+    query, row, scores = query[other], row[other], scores[other].astype(np.int64)
+    order = np.lexsort((ids[row], -scores, query))
+    query, row, scores = query[order], row[order], scores[order]
+    best = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[best], row[best], scores[best]
 
 
 def top_inner_products(df: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -93,7 +122,8 @@ def top_inner_products(df: DataFrame, is_query: Column, id_col: str = "vec_id",
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     longest = float(vectors.agg(F.max(square)).first()[0])
     points = choose_pivots(_lengthened(sample, longest), pivots)
-    whole = sample.astype(np.int64)
+    exact = exact_type(longest)
+    whole = sample.astype(exact)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,43 +138,43 @@ def top_inner_products(df: DataFrame, is_query: Column, id_col: str = "vec_id",
     cells = {r.cell: r for r in placed.groupBy("cell").agg(
         F.count("*").alias("rows"), F.array(*[F.min(F.col("table")[i]) for i in range(n)]).alias("low"),
         F.array(*[F.max(F.col("table")[i]) for i in range(n)]).alias("high")).collect()}
-    known = sorted(cells)
-    low = np.array([cells[c].low for c in known])
-    high = np.array([cells[c].high for c in known])
+    known = np.array(sorted(cells))
+    low = np.array([cells[c].low for c in known.tolist()])
+    high = np.array([cells[c].high for c in known.tolist()])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            asked, floors, tables = [], [], []
-            for own, query in zip(batch.column(0).to_pylist(), matrix(batch.column(1))):
-                scores = np.sort((whole @ query)[sample_ids != own])[::-1]
-                floor = float(scores[k - 1]) if len(scores) >= k else -np.inf
-                flat = query.astype(np.float64)
-                to_pivots = _distances(np.append(flat, 0.0)[None], points)[0]
-                gap = np.maximum(np.maximum(low - to_pivots, to_pivots - high), 0).max(axis=1)
-                near = _upper(float(flat @ flat), longest, gap) >= floor
-                asked.append([c for c, keep in zip(known, near) if keep])
-                floors.append(floor)
-                tables.append(to_pivots)
+            if not batch.num_rows:
+                continue
+            own, query = batch.column(0).to_numpy(), matrix(batch.column(1))
+            scores = (query.astype(exact) @ whole.T).astype(np.float64)
+            scores[own[:, None] == sample_ids] = -np.inf
+            floor = -np.partition(-scores, k - 1, axis=1)[:, k - 1] if len(whole) >= k else np.full(len(own), -np.inf)
+            to_pivots = _distances(np.column_stack((query, np.zeros(len(query)))).astype(np.float64), points)
+            gap = np.maximum(np.maximum(low - to_pivots[:, None], to_pivots[:, None] - high), 0).max(axis=2)
+            squares = (query.astype(np.float64) ** 2).sum(axis=1)[:, None]
+            asked = [known[near].tolist() for near in _upper(squares, longest, gap) >= floor[:, None]]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(asked, pa.list_(pa.int32())), pa.array(floors, pa.float64()),
-                 pa.array(tables, pa.list_(pa.float64()))], names=["query_id", "query", "cells", "floor", "to_pivots"])
+                [*batch.columns, pa.array(asked, pa.list_(pa.int32())), pa.array(floor, pa.float64()),
+                 pa.array(list(to_pivots), pa.list_(pa.float64()))], names=["query_id", "query", "cells", "floor", "to_pivots"])
 
     def search(block: pa.Table, queries: pa.Table) -> pa.Table:
         out = [np.zeros((3, 0), np.int64)]
         if block.num_rows and queries.num_rows:
-            ids, rows, table = block["id"].to_numpy(), matrix(block["vector"]), matrix(block["table"])
-            for own, query, floor, to_pivots in zip(queries["query_id"].to_pylist(), matrix(queries["query"]),
-                                                    queries["floor"].to_pylist(), matrix(queries["to_pivots"])):
-                best, scores = best_in_block(rows, ids, table, query, own, to_pivots, longest, floor, k)
-                out.append(np.stack((np.full(len(best), own), ids[best], scores)))
-        return pa.table(list(np.concatenate(out, axis=1).astype(np.int64)), names=["query_id", "vec_id", "score"])
+            ids, rows, table = block["id"].to_numpy(), matrix(block["vector"]).astype(exact), matrix(block["table"])
+            own, query = queries["query_id"].to_numpy(), matrix(queries["query"]).astype(exact)
+            floor, to_pivots = queries["floor"].to_numpy(), matrix(queries["to_pivots"])
+            for part in np.array_split(np.arange(len(own)), 1 + len(own) * len(ids) // _PAIRS):
+                asking, best, scores = best_in_block(rows, ids, table, query[part], own[part], to_pivots[part], longest, floor[part], k)
+                out.append(np.stack((own[part][asking], ids[best], scores)))
+        return pa.table(list(np.concatenate(out, axis=1)), names=["query_id", "vec_id", "score"])
 
     asking = (df.where(is_query).select(F.col(id_col).alias("id")).distinct()
               .join(vectors, "id").groupBy("id").agg(F.min("vector").alias("vector")))
     queries = cut_lineage(asking.mapInArrow(
         ask, "query_id long, query array<long>, cells array<int>, floor double, to_pivots array<double>"))
     sizes = [cells[c].rows if c in cells else 0 for c in range(n)]
-    return ranked(search_blocks(placed, queries, sizes, queries.count(), search, schema), k, F.desc("score"))
+    return ranked(search_blocks(placed, queries, sizes, search, schema), k, F.desc("score"))
 
 
 def embedding_top_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Searches of a stated query set against all vectors, block by block.
 
 Vectors lie in cells, each with a known number of rows.  A large cell is cut
-into blocks and a large query set into slices, so that a task holds one block
-and one slice however the vectors are spread; every query meets every block
-of the cells it asks for.
+into blocks and the queries that ask for it, if many, into slices, so that a
+task holds one block and one slice however the vectors are spread; every query
+meets every block of the cells it asks for.
 """
 
 from __future__ import annotations
@@ -51,21 +51,23 @@ def _per_cell(values: list[int], cell: Column) -> Column:
     return F.element_at(F.array(*[F.lit(int(v)).cast("long") for v in values]), cell + 1)
 
 
-def search_blocks(candidates: DataFrame, queries: DataFrame, rows_per_cell: list[int], n_queries: int,
+def search_blocks(candidates: DataFrame, queries: DataFrame, rows_per_cell: list[int],
                   search: Callable[[pa.Table, pa.Table], pa.Table], schema: str,
                   block_rows: int = BLOCK_ROWS, slice_queries: int = SLICE_QUERIES) -> DataFrame:
     """Call ``search(candidates, queries)`` for every block and slice that meet.
 
     ``candidates`` has ``id, cell``; ``queries`` has ``query_id, cells``, the
-    cells to search; other columns are passed through.
+    cells to search; other columns are passed through.  ``queries`` is read
+    twice, so it should be stored.
     """
     blocks = [max(1, -(-n // block_rows)) for n in rows_per_cell]
-    slices = max(1, -(-n_queries // slice_queries))
+    asked = {r.cell: r["count"] for r in queries.select(F.explode("cells").alias("cell")).groupBy("cell").count().collect()}
+    slices = [max(1, -(-asked.get(cell, 0) // slice_queries)) for cell in range(len(blocks))]
     left = (candidates.withColumn("block", F.pmod(F.xxhash64("id"), _per_cell(blocks, F.col("cell"))))
-            .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))))
+            .withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), _per_cell(slices, F.col("cell")) - 1))))
     right = (queries.withColumn("cell", F.explode("cells")).drop("cells")
              .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), _per_cell(blocks, F.col("cell")) - 1)))
-             .withColumn("slice", F.pmod(F.xxhash64("query_id"), F.lit(slices)).cast("int")))
+             .withColumn("slice", F.pmod(F.xxhash64("query_id"), _per_cell(slices, F.col("cell")))))
     keys = ["cell", "block", "slice"]
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, schema)
 
