@@ -16,10 +16,11 @@ import uuid
 from collections.abc import Iterable
 from urllib.parse import unquote
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlens.session import broadcast_known, cut_lineage
+from ingestlens.session import broadcast_known
 
 
 def _literal(value) -> str:
@@ -29,6 +30,7 @@ def _literal(value) -> str:
 
 
 DEFAULT_DATABASE = "ingestlens_reports"
+_OUTSIDE = "rows outside the reported slices"
 
 
 def default_database(spark: SparkSession) -> str:
@@ -135,9 +137,10 @@ class Warehouse:
         """
         wanted = sorted({tuple(s) for s in slices})
         keys = broadcast_known(self.spark.createDataFrame(wanted, df.select(*slice_cols).schema), len(wanted))
-        new = cut_lineage(df)  # computed once, then checked and written
-        if not new.join(keys, slice_cols, "left_anti").isEmpty():
-            raise ValueError("rows outside the reported slices")
+        # The write itself finds rows outside the slices and fails before any slice changes.
+        checked = F.when(F.col("_reported"), F.col(slice_cols[0])).otherwise(F.raise_error(F.lit(_OUTSIDE)))
+        new = (df.join(keys.withColumn("_reported", F.lit(True)), slice_cols, "left").withColumn(slice_cols[0], checked)
+               .select(*df.columns))
         parts = slice_cols
         if prefix is not None:
             (col,) = slice_cols
@@ -146,7 +149,12 @@ class Warehouse:
         if prefix is not None and self.exists(table):
             old = self.read(table).where(F.col("_part").isin([p for (p,) in touched])).join(keys, slice_cols, "left_anti")
             new = old.unionByName(new.select(*old.columns))
-        written = self._write_partitions(new, table, parts, touched)
+        try:
+            written = self._write_partitions(new, table, parts, touched)
+        except PySparkException as error:
+            if _OUTSIDE in str(error):
+                raise ValueError(_OUTSIDE) from error
+            raise
         return written.join(keys, slice_cols, "left_semi").select(*df.columns)
 
     def _write_partitions(self, df: DataFrame, table: str, parts: list[str], touched: list[tuple],
@@ -158,19 +166,29 @@ class Warehouse:
         if not self.exists(table):
             self._create(df, table, self.new_folder(table), parts, properties)
         written = self.spark.read.schema(df.schema).parquet(folder)
-        # One row per partition: its values and the path of one of its files, which Spark gives as an encoded URI.
-        files = (written.select(*parts, F.col("_metadata.file_path").alias("_file")).groupBy(*parts)
-                 .agg(F.min("_file")).collect())
-        found = {tuple(r)[:-1]: unquote(r[-1].rsplit("/", 1)[0]) for r in files}
+        found = self._partition_folders(folder, len(parts))
         for values in touched:
             spec = "PARTITION (" + ", ".join(f"`{c}` = {_literal(v)}" for c, v in zip(parts, values)) + ")"
-            if values in found:
-                self._point(table, spec, found[values])
+            if tuple(map(str, values)) in found:
+                self._point(table, spec, found[tuple(map(str, values))])
             else:
                 self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {spec}")
         self.spark.catalog.refreshTable(self.name(table))
         return written
 
+    def _partition_folders(self, folder: str, levels: int) -> dict[tuple[str, ...], str]:
+        """The folders of a partitioned write by their partition values, as text."""
+        found = {(): self.spark._jvm.org.apache.hadoop.fs.Path(folder)}
+        for _ in range(levels):
+            below = {}
+            for values, path in found.items():
+                for entry in path.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(path):
+                    _, is_value, value = entry.getPath().getName().partition("=")
+                    if is_value:
+                        below[(*values, unquote(value))] = entry.getPath()
+            found = below
+        return {values: path.toString() for values, path in found.items()}
+
     def replace_slice(self, df: DataFrame, table: str, slice_col: str, value) -> DataFrame:
         """Replace one slice (``slice_col = value``) with ``df``, which may be empty."""
         return self.replace_slices(df, table, [slice_col], [(value,)])
