@@ -61,3 +61,22 @@ def test_queries_in_sparse_regions_find_k_rows(spark):
     rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
     found = ann.nearest_neighbours(rows, F.col("vec_id") % 20 == 0, recall=0.5).groupBy("query_id").count().collect()
     assert len(found) == 101 and all(r["count"] == 10 for r in found)
+
+
+@pytest.mark.parametrize("spread, size", [(3, 1), (300, 1), (300, 1000), (300, 1_000_000)])
+def test_a_block_gives_every_candidate_that_counts(spread, size):
+    pick = np.random.default_rng(6)
+    # Made-up vectors around 40 centres, close together or far apart, with small or very large components.
+    points = np.repeat(pick.integers(-spread, spread, (40, 6)), 50, axis=0) + pick.integers(-3, 4, (2000, 6))
+    points, ids = points * size, pick.permutation(2000)
+    longest = float((points.astype(float) ** 2).sum(axis=1).max())
+    pivots = topk.choose_pivots(topk._lengthened(points.astype(float), longest), 16)
+    table = topk._distances(topk._lengthened(points.astype(float), longest), pivots)
+    to_pivots = topk._distances(np.column_stack((points[::40], np.zeros(50))).astype(float), pivots)
+    rows = points.astype(topk.exact_type(longest))
+    query, row, scores = topk.best_in_block(rows, ids, table, rows[::40], ids[::40], to_pivots, longest, np.full(50, -np.inf), 20)
+    for i, own in enumerate(ids[::40]):
+        exact, other = points @ points[::40][i], ids != own
+        best = np.lexsort((ids[other], -exact[other]))[:20]
+        assert ids[row[query == i]].tolist() == ids[other][best].tolist()
+        assert scores[query == i].tolist() == exact[other][best].tolist()
