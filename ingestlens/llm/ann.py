@@ -1,6 +1,8 @@
 """Approximate nearest neighbours with a hierarchical k-means tree.
 
 The tree is fitted on a bounded sample; every vector then belongs to a leaf.
+Leaves that turn out too large are split again, each by a bounded sample of its
+own vectors, so that leaves stay as small however many vectors there are.
 A query walks the tree best bin first: a priority queue holds the branches not
 yet taken by the distance of their centres, and leaves are visited in the
 order in which they come off it.  How many leaves a query visits is widened
@@ -17,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ingestlens.llm.vectors import bounded_sample, matrix, ranked, search_blocks, usable_vectors
 from ingestlens.session import cut_lineage
@@ -25,6 +28,8 @@ K = 10
 RECALL = 0.97
 BRANCHES = 8
 LEAF_SAMPLE = 64
+LEAF_ROWS = 8_192
+MOST_SPLITS = 20
 FIT_ROWS = 16_384
 CALIBRATION_QUERIES = 200
 
@@ -68,6 +73,16 @@ class Tree:
             nearest = _squares(own, centres).argmin(axis=1)
             waiting += [(own[nearest == i], node, i) for i in range(len(centres))]
 
+    def split(self, centres: dict[int, np.ndarray]) -> None:
+        """Turn leaves into nodes with these centres; the first child keeps the leaf's number."""
+        places = {~child: (node, i) for node, own in enumerate(self.children) for i, child in enumerate(own) if child < 0}
+        for leaf, own in centres.items():
+            node, i = places[leaf]
+            self.children[node][i] = len(self.centres)
+            self.centres.append(own)
+            self.children.append([~leaf, *(~n for n in range(self.leaves, self.leaves + len(own) - 1))])
+            self.leaves += len(own) - 1
+
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         leaf, waiting = np.zeros(len(points), np.int32), [(0, np.arange(len(points)))]
         while waiting:
@@ -138,15 +153,44 @@ def leaves_to_visit(tree: Tree, indexed: DataFrame, queries: DataFrame, k: int,
     return needed[min(len(needed), int(np.ceil(recall * len(needed)))) - 1] if needed else 1
 
 
+def split_centres(indexed: DataFrame, leaves: list[int], branches: int, sample_rows: int) -> dict[int, np.ndarray]:
+    """Centres that split each of the leaves, from at most ``sample_rows`` of its rows.
+
+    Leaves whose sampled vectors are all the same are left out.
+    """
+    if not leaves:
+        return {}
+    order = Window.partitionBy("cell").orderBy(F.xxhash64(F.lit(11), "id"), "id")
+    sample = (indexed.where(F.col("cell").isin(leaves)).withColumn("n", F.row_number().over(order))
+              .where(F.col("n") <= sample_rows).select("cell", "vector"))
+
+    def centres(group: pa.Table) -> pa.Table:
+        points = np.unique(matrix(group["vector"]), axis=0)
+        found = k_means(points, min(branches, len(points)), np.random.default_rng(3)) if len(points) > 1 else points[:0]
+        return pa.table([pa.array([group["cell"][0].as_py()] * len(found), pa.int32()),
+                         pa.array(list(found), pa.list_(pa.float64()))], names=["cell", "centre"])
+
+    rows = sample.groupBy("cell").applyInArrow(centres, "cell int, centre array<double>").collect()
+    own: dict[int, list] = {}
+    for r in rows:
+        own.setdefault(r.cell, []).append(r.centre)
+    return {cell: np.array(found) for cell, found in own.items()}
+
+
+def _rows_by_leaf(indexed: DataFrame) -> dict[int, int]:
+    return {r.cell: r["count"] for r in indexed.groupBy("cell").count().collect()}
+
+
 def nearest_neighbours(df: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding",
                        k: int = K, recall: float = RECALL, branches: int = BRANCHES, leaf_sample: int = LEAF_SAMPLE,
-                       fit_rows: int = FIT_ROWS, calibration_queries: int = CALIBRATION_QUERIES) -> DataFrame:
+                       leaf_rows: int = LEAF_ROWS, fit_rows: int = FIT_ROWS, calibration_queries: int = CALIBRATION_QUERIES) -> DataFrame:
     """``query_id, rank, vec_id, score``: about the ``k`` nearest rows of another id
     for every query (a row for which ``is_query`` holds); ``score`` is the distance.
 
     All rows are indexed; ``fit_rows`` rows shape the tree and
     ``calibration_queries`` queries set its width, both chosen by a hash of the
-    id.  Unusable vectors (see ``usable_vectors``) and zero vectors take no
+    id.  Leaves with over ``leaf_rows`` rows are split until only equal vectors
+    share a larger one.  Unusable vectors (see ``usable_vectors``) and zero vectors take no
     part; of a repeated id, one row asks and every row can be found.  Ties go to
     the smaller id.
     """
@@ -163,7 +207,14 @@ def nearest_neighbours(df: DataFrame, is_query: Column, id_col: str = "vec_id",
                                                  names=["id", "vector", "cell"])
 
     indexed = cut_lineage(vectors.mapInArrow(place, "id long, vector array<double>, cell int"))
-    sizes = {r.cell: r["count"] for r in indexed.groupBy("cell").count().collect()}
+    sizes = _rows_by_leaf(indexed)
+    for _ in range(MOST_SPLITS):
+        centres = split_centres(indexed, [cell for cell, n in sizes.items() if n > leaf_rows], branches, branches * leaf_sample)
+        if not centres:
+            break
+        tree.split(centres)
+        indexed = cut_lineage(indexed.select("id", "vector").mapInArrow(place, "id long, vector array<double>, cell int"))
+        sizes = _rows_by_leaf(indexed)
     asking = (df.where(is_query).select(F.col(id_col).alias("query_id")).distinct()
               .join(vectors.withColumnRenamed("id", "query_id"), "query_id")
               .groupBy("query_id").agg(F.min("vector").alias("query"), F.count("*").alias("own")))

@@ -9,7 +9,8 @@ are dealt out as tasks; below them each task walks its own pair of subtrees.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ from ingestlens.session import cut_lineage
 SHINGLE_WORDS = 3
 MOST_BITS = 2
 NODE_FINGERPRINTS = 50_000
+DEEPER_BITS = 4
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
@@ -154,30 +156,59 @@ def _split(values: np.ndarray, first: np.ndarray, last: np.ndarray, bit: np.uint
 def near_fingerprints(bits: DataFrame, most_bits: int = MOST_BITS,
                       node_size: int = NODE_FINGERPRINTS) -> DataFrame:
     """``a, b``: pairs of the distinct fingerprints in column ``bits`` that differ in
-    one to ``most_bits`` bits, each pair once."""
-    count = bits.count()
-    depth = max(0, (count // node_size).bit_length())
-    nodes = np.arange(1 << depth, dtype=np.uint64)
-    # Differences of a prefix that stay within the budget.
-    steps = nodes[np.bitwise_count(nodes) <= most_bits].tolist()
+    one to ``most_bits`` bits, each pair once.
 
+    The trie is cut where its nodes hold about ``node_size`` fingerprints if they
+    are spread evenly.  Pairs of nodes that hold over four times as many are cut
+    again, a few bits deeper, until none is left; the others stay as they are.
+    """
+    depth = max(0, (bits.count() // node_size).bit_length())
+    # ``step`` holds the bits in which the two nodes of a pair differ.
+    rows, deeper, parts = bits.select("bits", F.lit(0).cast("long").alias("step")), depth, []
+    while True:
+        dealt = _node_pairs(_at_node(rows, depth), deeper, most_bits)
+        sizes = _node_pairs(_at_node(rows, depth).groupBy("node", "step").agg(F.count("*").alias("n")), deeper, most_bits)
+        large = cut_lineage(sizes.groupBy("low", "high").agg(F.sum("n").alias("n"))
+                            .where((F.col("n") > 4 * node_size) & F.lit(depth < 64)).select("low", "high"))
+        last = large.isEmpty()
+        small = dealt if last else dealt.join(large, ["low", "high"], "left_anti")
+        parts.append(small.groupBy("low", "high").applyInPandas(_pairs_at(depth, most_bits), "a long, b long"))
+        if last:
+            return reduce(DataFrame.union, parts)
+        rows = cut_lineage(dealt.join(large, ["low", "high"], "left_semi").select("bits", "step"))
+        deeper = min(DEEPER_BITS, 64 - depth)
+        depth += deeper
+
+
+def _at_node(rows: DataFrame, depth: int) -> DataFrame:
+    return rows.withColumn("node", F.shiftrightunsigned("bits", 64 - depth) if depth else F.lit(0).cast("long"))
+
+
+def _node_pairs(rows: DataFrame, deeper: int, most_bits: int) -> DataFrame:
+    """Every row once for each pair of nodes, ``deeper`` bits below the last, that it
+    belongs to and whose prefixes differ in at most ``most_bits`` bits."""
+    children = np.arange(1 << deeper)
+    steps = children[np.bitwise_count(children) <= most_bits].tolist()
+    other = F.col("node").bitwiseXOR(F.col("step"))
+    return (rows.withColumn("more", F.explode(F.array(*[F.lit(s).cast("long") for s in steps])))
+            .withColumn("step", F.shiftleft("step", deeper).bitwiseOR(F.col("more"))).drop("more")
+            .where(F.bit_count("step") <= most_bits)
+            .withColumn("low", F.least("node", other)).withColumn("high", F.greatest("node", other)).drop("node"))
+
+
+def _pairs_at(depth: int, most_bits: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
     def pairs(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        low, high = key
         values = group["bits"].to_numpy().view(np.uint64)
         values.sort()
-        if low == high:
+        if key[0] == key[1]:
             a, b = trie_pairs(values, values, True, depth, most_bits)
         else:
+            low, high = np.array(key, np.int64).view(np.uint64)
             node = values >> np.uint64(64 - depth)
             a, b = trie_pairs(values[node == low], values[node == high], False, depth, most_bits)
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    node = F.shiftrightunsigned("bits", 64 - depth) if depth else F.lit(0).cast("long")
-    return (bits.select("bits", node.alias("node"))
-            .withColumn("step", F.explode(F.array(*[F.lit(s).cast("long") for s in steps])))
-            .withColumn("other", F.col("node").bitwiseXOR(F.col("step")))
-            .groupBy(F.least("node", "other").alias("low"), F.greatest("node", "other").alias("high"))
-            .applyInPandas(pairs, "a long, b long"))
+    return pairs
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -69,6 +69,30 @@ def test_trie_join_finds_every_close_pair_once(spark):
     assert len(found) == len(set(found)) and set(found) == wanted
 
 
+def test_a_crowded_prefix_is_split_and_loses_no_pair(spark, monkeypatch):
+    pick = random.Random(5)
+    # Made-up fingerprints: most begin with the same 20 bits.
+    values = {0xABCDE << 44 | pick.getrandbits(44) for _ in range(400)} | {pick.getrandbits(64) for _ in range(100)}
+    values |= {v ^ (1 << pick.randrange(64)) ^ (1 << pick.randrange(64)) for v in list(values) for _ in range(2)}
+    values |= {0xABCDE << 44 | i for i in range(64)}
+    held, at = [], simhash._pairs_at
+
+    def recorded(depth, most_bits):
+        held.append(depth)
+        pairs = at(depth, most_bits)
+
+        def bounded(key, group):
+            assert len(group) <= 80
+            return pairs(key, group)
+        return bounded
+
+    monkeypatch.setattr(simhash, "_pairs_at", recorded)
+    bits = spark.createDataFrame([(v - 2**64 if v >> 63 else v,) for v in values], "bits long")
+    found = [tuple(sorted((r.a % 2**64, r.b % 2**64))) for r in simhash.near_fingerprints(bits, 2, node_size=20).collect()]
+    wanted = {(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= 2}
+    assert len(held) > 3 and len(found) == len(set(found)) and set(found) == wanted
+
+
 def test_long_chain_is_one_component(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 102), (7, 7)]
     random.Random(2).shuffle(links)

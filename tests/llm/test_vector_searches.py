@@ -63,6 +63,23 @@ def test_queries_in_sparse_regions_find_k_rows(spark):
     assert len(found) == 101 and all(r["count"] == 10 for r in found)
 
 
+def test_a_crowded_region_is_split_into_small_leaves(spark, monkeypatch):
+    pick = np.random.default_rng(7)
+    # Made-up vectors: most lie close together, where a small sample sees one leaf, and 300 are equal.
+    points = np.vstack((pick.normal(0, 0.01, (3000, 8)), pick.normal(0, 10, (300, 8)), np.full((300, 8), 5.0)))
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    held, search = [], ann.search_blocks
+    monkeypatch.setattr(ann, "search_blocks", lambda a, b, sizes, *more: held.extend(sizes) or search(a, b, sizes, *more))
+    found = ann.nearest_neighbours(rows, F.col("vec_id") % 40 == 0, fit_rows=100, leaf_rows=150).collect()
+    assert sum(held) == 3600 and sorted(held)[-2] <= 150 and max(held) == 300
+    hits = 0
+    for query in range(0, 3600, 40):
+        distances = np.sqrt(((points - points[query]) ** 2).sum(axis=1))
+        distances[query] = np.inf
+        hits += len(set(np.lexsort((np.arange(3600), distances))[:10]) & {r.vec_id for r in found if r.query_id == query})
+    assert hits >= 0.9 * 900
+
+
 @pytest.mark.parametrize("spread, size", [(3, 1), (300, 1), (300, 1000), (300, 1_000_000)])
 def test_a_block_gives_every_candidate_that_counts(spread, size):
     pick = np.random.default_rng(6)
