@@ -9,6 +9,10 @@ Templates are compiled into token automata.  A place in a text matches if its
 words take an automaton to its end: mandatory words must stand there exactly,
 optional ones may, and a replaceable region takes up to the given number of
 arbitrary words.
+
+The long licenses stand as templates in the folder ``templates``.  A text that
+begins like one of them and then departs from its terms is not labelled by
+notices that merely name the license.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +35,12 @@ MENTIONS = (
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 )
+# (label, file) of long licenses in full, up to the end of their terms.
+TEXTS = (("apache-2", "apache-2.txt"), ("gpl-2", "gpl-2.txt"), ("gpl-3", "gpl-3.txt"), ("lgpl", "lgpl-2.1.txt"),
+         ("lgpl", "lgpl-3.txt"), ("mpl-2", "mpl-2.txt"))
 # (label, template) of notices with optional and replaceable wording.  Licenses of
 # a few paragraphs stand here in full, so that one with changed terms does not
-# match; the long ones are known by the notice that names them.
+# match; notices of the long ones name them.
 NOTICES = (
     ("gpl-3", "gnu general public license <<optional>>as published by the free software foundation<</optional>> "
               "<<optional>>either<</optional>> <<optional>>version<</optional>> <<optional>>v<</optional>> 3"),
@@ -78,7 +86,9 @@ NOTICES = (
     ("cc-by-nc", "creative commons attribution <<any 1>> noncommercial"),
 )
 _ANCHOR_WORDS = 3
-_MARK = re.compile(r"<<(optional|/optional|any (\d+))>>|([^\s<]+)")
+# A text that follows a long license for so many words is meant to be that license.
+_OPENING_WORDS = 20
+_MARK = re.compile(rb"<<(optional|/optional|any (\d+))>>|([0-9a-z\x80-\xff]+)")
 
 
 @dataclass
@@ -89,6 +99,7 @@ class Automaton:
     base: bool
     words: list[bytes | None]
     skips: dict[int, int]
+    whole: bool = False  # a long license in full
 
     def closure(self, states: set[int]) -> set[int]:
         reached, waiting = set(states), list(states)
@@ -123,23 +134,30 @@ class Automaton:
         return 0, far / len(self.words)
 
 
-def compile_template(label: str, template: str, base: bool = False) -> Automaton:
-    """The automaton of one template; its fixed wording is lower case, without punctuation."""
+def compile_template(label: str, template: str, base: bool = False, whole: bool = False) -> Automaton:
+    """The automaton of one template; letter case and punctuation do not count."""
     words: list[bytes | None] = []
     skips: dict[int, int] = {}
     opened: list[int] = []
-    for mark, most, word in _MARK.findall(template):
+    for mark, most, word in _MARK.findall(template.encode().lower()):
         if word:
-            words.append(word.encode())
-        elif mark == "optional":
+            words.append(word)
+        elif mark == b"optional":
             opened.append(len(words))
-        elif mark == "/optional":
+        elif mark == b"/optional":
             skips[opened.pop()] = len(words)
         else:
             end = len(words) + int(most)
             skips |= {state: end for state in range(len(words), end)}
             words += [None] * int(most)
-    return Automaton(label, base, words, skips)
+    return Automaton(label, base, words, skips, whole)
+
+
+def known_licenses() -> list[Automaton]:
+    """Automata of all mentions, notices and long licenses."""
+    folder = resources.files(__package__) / "templates"
+    return ([compile_template(*t, base=True) for t in MENTIONS] + [compile_template(*t) for t in NOTICES]
+            + [compile_template(label, (folder / file).read_text(encoding="utf-8"), whole=True) for label, file in TEXTS])
 
 
 def _folding() -> np.ndarray:
@@ -153,11 +171,14 @@ def _folding() -> np.ndarray:
 
 def scan_licenses(docs: DataFrame, automata: list[Automaton], id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """``doc_id, n_words, matches, nearest`` for every whole text.
+    """``doc_id, n_words, matches, nearest, changed`` for every whole text.
 
     ``matches`` holds ``label, base, word, words``: where each match starts,
     counted in words from 0, and its length.  ``nearest`` is the largest part
-    of a template that the text follows, 1 with a match.  A null or empty text
+    of a template that the text follows, 1 with a match.  ``changed`` holds the
+    long licenses that the text begins to state but only states with other terms;
+    notices of these, and notices inside the terms of a license that matches,
+    are no matches.  A null or empty text
     has no words and no matches; one row comes back for every row.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -180,7 +201,7 @@ def scan_licenses(docs: DataFrame, automata: list[Automaton], id_col: str = "doc
         fold = _folding()
         for batch in batches:
             flat, offsets = flat_bytes(batch.column(1))
-            n_words, matches, nearest = [], [], []
+            n_words, matches, nearest, changed = [], [], [], []
             for a, b in slices(offsets):
                 texts = [flat[lo:hi].tobytes() for lo, hi in zip(offsets[a:b].tolist(), offsets[a + 1:b + 1].tolist())]
                 padded = np.frombuffer(b"\n " + b"\n ".join(texts) + b"\n", np.uint8)
@@ -196,6 +217,7 @@ def scan_licenses(docs: DataFrame, automata: list[Automaton], id_col: str = "doc
                 first_word = np.searchsorted(blanks, breaks)
                 n_words += np.diff(first_word).tolist()
                 own, far, text = [[] for _ in texts], [0.0] * len(texts), packed.tobytes()
+                stated: list[list[tuple[str, int, int]]] = [[] for _ in texts]  # long licenses: label, first word, words
                 seen: set[tuple[int, int]] = set()
                 for anchor, group in anchors:
                     for found in anchor.finditer(text):
@@ -208,28 +230,35 @@ def scan_licenses(docs: DataFrame, automata: list[Automaton], id_col: str = "doc
                             seen.add((place, id(automaton)))
                             length, part = automaton.match(words_from(text, place))
                             far[doc] = max(far[doc], part)
+                            if automaton.whole and part * len(automaton.words) >= _OPENING_WORDS:
+                                stated[doc].append((automaton.label, word, length))
                             if length:
                                 own[doc].append({"label": automaton.label, "base": automaton.base, "word": word, "words": length})
+                for doc, licenses in enumerate(stated):
+                    other = {label for label, _, _ in licenses} - {label for label, _, length in licenses if length}
+                    own[doc] = [m for m in own[doc] if m["base"] or m["label"] not in other and not any(
+                        begin <= m["word"] < begin + length and m["words"] < length for _, begin, length in licenses)]
+                    changed.append(sorted(other))
                 matches += own
                 nearest += far
             kind = pa.list_(pa.struct([("label", pa.string()), ("base", pa.bool_()), ("word", pa.int64()), ("words", pa.int32())]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n_words, pa.int64()), pa.array(matches, kind), pa.array(nearest, pa.float64())],
-                names=["doc_id", "n_words", "matches", "nearest"])
+                [batch.column(0), pa.array(n_words, pa.int64()), pa.array(matches, kind), pa.array(nearest, pa.float64()),
+                 pa.array(changed, pa.list_(pa.string()))],
+                names=["doc_id", "n_words", "matches", "nearest", "changed"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     match = "struct<label:string,base:boolean,word:bigint,words:int>"
-    return rows.mapInArrow(scan, f"doc_id {kind}, n_words long, matches array<{match}>, nearest double")
+    return rows.mapInArrow(scan, f"doc_id {kind}, n_words long, matches array<{match}>, nearest double, changed array<string>")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licenses named or granted in every document, with the places of plain mentions."""
-    automata = [compile_template(*t, base=True) for t in MENTIONS] + [compile_template(*t) for t in NOTICES]
-    found = scan_licenses(spark.read.parquet(f"{data_dir}/documents.parquet"), automata)
+    found = scan_licenses(spark.read.parquet(f"{data_dir}/documents.parquet"), known_licenses())
     base = F.filter("matches", lambda m: m["base"])
     places = F.transform(base, lambda m: m["word"])
     labels = lambda m: F.array_join(F.array_sort(F.array_distinct(F.transform(m, lambda x: x["label"]))), ",")
     return found.select("doc_id", "n_words", F.size(base).cast("long").alias("n_base"),
                         F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
                         labels(base).alias("base_labels"), labels(F.col("matches")).alias("labels"),
-                        F.col("nearest").alias("score"))
+                        F.col("nearest").alias("score"), F.array_join("changed", ",").alias("changed_terms"))

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+from importlib import resources
 
 import numpy as np
 import pytest
@@ -154,6 +155,22 @@ def test_only_whole_licenses_with_unchanged_terms_match(spark):
     assert all(r.nearest < 1 for r in found if 3 <= r.doc_id < 6)
 
 
+def test_long_licenses_match_as_a_whole_and_not_with_changed_terms(spark):
+    folder = resources.files(licenses.__package__) / "templates"
+    full = [(label, re.sub(r"<<any 1>>", "lesser", (folder / file).read_text())) for label, file in licenses.TEXTS]
+    full = [(label, re.sub(r"<<any \d+>>", "<https://fsf.org/>", text)) for label, text in full]
+    # Made-up changes of the terms, late in the text; notices that name the license follow.
+    notices = "\nLicensed under the GNU General Public License, version 3, or the Mozilla Public License, version 2."
+    changed = [re.sub(r"(?s)\b(not|no)\b(?!.*\b(not|no)\b)", "hardly", text) for _, text in full]
+    texts = [t for _, t in full] + changed + [full[2][1] + notices, changed[2] + notices, changed[2] + full[2][1]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [({m.label for m in r.matches if not m.base}, r.changed) for r in
+             sorted(licenses.scan_licenses(docs, licenses.known_licenses()).collect(), key=lambda r: r.doc_id)]
+    assert found[:6] == [({label}, []) for label, _ in full]
+    assert all(label not in labels and other == [label] for (labels, other), (label, _) in zip(found[6:12], full))
+    assert found[12:] == [({"gpl-3", "mpl-2"}, []), ({"mpl-2"}, ["gpl-3"]), ({"gpl-3"}, [])]
+
+
 def test_replaceable_region_takes_a_bounded_number_of_words():
     automaton = licenses.compile_template("x", "granted to <<any 2>> by us")
     assert [automaton.match(iter(t.encode().split()))[0] for t in
