@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ingestlens.llm import bpe, langid, mixing, repeats, simhash
 from ingestlens.session import cut_lineage
 
+# Passages of over 50 words are removed where they repeat: a word with its space is counted as five bytes.
+PASSAGE_BYTES = 50 * 5
+# Short anchors leave fewer of them in passages of this length.
+PASSAGE_ANCHOR = 32
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return langid.documents_in_known_languages(docs)
@@ -23,7 +28,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return repeats.documents_without_repeats(docs)
+    return repeats.documents_without_repeats(docs, PASSAGE_BYTES, PASSAGE_ANCHOR)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -103,3 +103,15 @@ def test_pipeline_gives_token_ids_of_what_is_kept(spark, folder):
     # Exact copies are gone; plain documents that are there have their whole text.
     assert not set(texts) & {42, 43, 44} and len(texts) >= 20
     assert all(texts[i] == {TEXTS[i]} for i in texts if 6 <= i < 30)
+
+
+def test_pipeline_removes_repeated_passages_of_over_50_words(spark):
+    pick = random.Random(11)
+    words = lambda n: " ".join("".join(pick.choice("abcdefgh") for _ in range(pick.randrange(3, 8))) for _ in range(n))  # made up
+    passage, own = words(55), [words(80) for _ in range(6)]
+    assert 250 < len(passage) < 400
+    # Other letters beside the passage in every text, so that no match goes beyond it.
+    texts = [f"{a}{edge} {passage} {edge}{b}" for a, b, edge in zip(own[:3], own[3:], "xyz")] + [words(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in corpus_pipeline.repeated_passages(spark, docs, "").collect()}
+    assert found == {**{i: own[i] + 2 * "xyz"[i] + own[i + 3] for i in range(3)}, 3: texts[3]}
