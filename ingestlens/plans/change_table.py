@@ -1,6 +1,7 @@
 """A large keyed table that takes small batches without being rewritten.
 
-The table has two parts.  The base holds one row per key in hash buckets.
+The table has two parts.  The base holds one row per key in Spark's buckets, so
+that it is never shuffled: only changes and their keys move to its buckets.
 Changes go to a second table, one partition per batch, and files written
 before are never touched.  Readers see both: the newest row of every key.
 From time to time the collected changes are folded into the base; that changes
@@ -36,15 +37,18 @@ class ChangeTable:
     """
 
     def __init__(self, wh: Warehouse, name: str, key: str = "task_id", merge=merge_latest, buckets: int = 32) -> None:
-        self.wh, self.name, self.key, self.merge, self.buckets = wh, name, key, merge, buckets
+        self.wh, self.name, self.key, self.merge = wh, name, key, merge
+        # Spark shuffles a table whose buckets are fewer than its shuffle partitions.
+        self.buckets = max(buckets, int(wh.spark.conf.get("spark.sql.shuffle.partitions")))
         self.changes, self.folded = f"{name}_changes", f"{name}_folded"
         self._done: list[str] | None = None
 
     def create(self, rows: DataFrame) -> None:
-        """Start the table with one row for each key."""
+        """Start the table with the row that holds for each key in ``rows``."""
         if self.wh.exists(self.name):
             raise ValueError(f"{self.name} already exists")
-        self.wh.upsert_by_key(rows, self.name, self.key, lambda stored, new: new, self.buckets)
+        rows = rows.repartition(self.buckets, self.key)
+        self.wh.replace_bucketed(self.merge(rows.limit(0), rows), self.name, self.key, self.buckets)
 
     def _folded(self) -> list[str]:
         """Names of the batches that the base holds, one row per batch.  A table has one writer at a time."""
@@ -58,17 +62,23 @@ class ChangeTable:
             return None
         return self.wh.read(self.changes).where(~F.col("batch").isin(self._folded()))
 
+    def _keys(self, rows: DataFrame) -> DataFrame:
+        """The keys of ``rows`` for a join with the base, which is neither shuffled nor sorted for it."""
+        keys = rows.select(self.key).distinct()
+        small = bounded_broadcast(keys)
+        return keys.hint("shuffle_hash") if small is keys else small
+
     def read(self, keys: DataFrame | None = None, but_batch: str | None = None) -> DataFrame:
         """The row that holds for every key, or for those in ``keys`` only.
 
         Only keys with a change go through a merge; all other rows come
         straight from the base.  ``but_batch`` leaves the changes of one batch out.
         """
-        base, changes = self.wh.read(self.name).drop("_bucket"), self._pending()
+        base, changes = self.wh.read(self.name), self._pending()
         if changes is not None and but_batch is not None:
             changes = changes.where(F.col("batch") != but_batch)
         if keys is not None:
-            keys = bounded_broadcast(keys.select(self.key))
+            keys = self._keys(keys)
             base = base.join(keys, self.key, "left_semi")
             changes = None if changes is None else changes.join(keys, self.key, "left_semi")
         if changes is None:
@@ -76,7 +86,7 @@ class ChangeTable:
         changes = changes.select(*base.columns)
         if keys is not None:
             return self.merge(base, changes)
-        changed = bounded_broadcast(changes.select(self.key).distinct())
+        changed = self._keys(changes)
         return (base.join(changed, self.key, "left_anti")
                 .unionByName(self.merge(base.join(changed, self.key, "left_semi"), changes)))
 
@@ -96,7 +106,7 @@ class ChangeTable:
         names = [] if changes is None else sorted(r.batch for r in changes.select("batch").distinct().collect())
         if not names:
             return
-        self.wh.upsert_by_key(changes.drop("batch"), self.name, self.key, self.merge, self.buckets)
+        self.wh.replace_bucketed(self.read(), self.name, self.key, self.buckets)
         self.wh.append_new(self.wh.spark.createDataFrame([(n,) for n in names], "batch string"), self.folded, ["batch"])
         self._done = None
         for name in names:
@@ -108,16 +118,23 @@ class ChangeTable:
 MERGES_TABLE = "task_state_merges"
 
 
-def nightly_batches(tasks: DataFrame, arrivals: DataFrame, first: datetime) -> DataFrame:
-    """The newest version that each night brought of a task: ``batch_date, versions`` and all task columns.
+def nightly_versions(tasks: DataFrame, arrivals: DataFrame, first: datetime) -> DataFrame:
+    """Every arrived version with the night that brought it: ``batch_date`` and all task columns.
 
-    ``versions`` counts how many versions of the task arrived that night.
     Everything that arrived before ``first`` has a NULL ``batch_date``.
     """
     night = F.when(F.col("load_time") >= ntz(first), F.to_date("load_time"))
     rest = [c for c in TASK_COLUMNS if c not in ("task_id", T)]
-    newest = F.max(F.struct(T, *rest))
-    return (arrived_versions(tasks, arrivals, rest).groupBy("task_id", night.alias("batch_date"))
+    return arrived_versions(tasks, arrivals, rest).select(night.alias("batch_date"), *TASK_COLUMNS)
+
+
+def nightly_batches(versions: DataFrame) -> DataFrame:
+    """The newest version that each night brought of a task: ``batch_date, versions`` and all task columns.
+
+    ``versions`` counts how many versions of the task arrived that night.
+    """
+    newest = F.max(F.struct(T, *[c for c in TASK_COLUMNS if c not in ("task_id", T)]))
+    return (versions.where("batch_date IS NOT NULL").groupBy("task_id", "batch_date")
             .agg(newest.alias("_v"), F.count(F.lit(1)).alias("versions"))
             .select("batch_date", "versions", "task_id", "_v.*").select("batch_date", "versions", *TASK_COLUMNS))
 
@@ -149,16 +166,17 @@ def merge_nightly(wh: Warehouse, tasks: DataFrame, arrivals: DataFrame, first: d
     that have an account and goes on with the others.
     """
     state = ChangeTable(wh, table)
-    batches = cut_lineage(nightly_batches(tasks, arrivals, first), "batch_date")
+    arrived = cut_lineage(nightly_versions(tasks, arrivals, first), "batch_date")
+    batches = cut_lineage(nightly_batches(arrived), "batch_date")
     if not wh.exists(table):
-        state.create(batches.where(F.col("batch_date").isNull()).select(*TASK_COLUMNS))
+        state.create(arrived.where(F.col("batch_date").isNull()).select(*TASK_COLUMNS))
     done = {r.batch_date: r for r in wh.read(MERGES_TABLE).collect()} if wh.exists(MERGES_TABLE) else {}
     if done:
         last = done[max(done)]
         rows, open_tasks = last.table_rows, last.open_tasks
     else:
         rows, open_tasks = state.read().agg(F.count(F.lit(1)), F.count_if(F.col("task_status").isin(OPEN_STATUSES))).first()
-    nights = sorted(r.batch_date for r in batches.select("batch_date").distinct().where("batch_date IS NOT NULL").collect())
+    nights = sorted(r.batch_date for r in batches.select("batch_date").distinct().collect())
     for i, night in enumerate(nights):
         if night in done:
             continue

@@ -157,3 +157,17 @@ def test_alerts_are_withdrawn_resolved_and_survive_a_restart(spark, wh, tmp_path
     # Task 4 is still to come: its alert is raised when its time runs out, without another row.
     assert raised(D + 26 * H - timedelta(microseconds=1)) == want
     assert raised(D + 26 * H) == [*want, (4, D + 20 * H, D + 26 * H, None)]
+
+
+def test_a_change_table_is_not_shuffled_to_find_or_fold_changes(spark, wh, monkeypatch):
+    monkeypatch.setattr(change_table, "bounded_broadcast", lambda keys: keys)  # as with very many keys
+    table = change_table.ChangeTable(wh, "state", buckets=8)
+    table.create(spark.createDataFrame([_task(i, "1", D) for i in range(200)], TASKS))
+    changes = spark.createDataFrame([_task(i, "2", D + H) for i in range(150, 250)], TASKS)
+    keys = table._keys(changes)
+    plan = wh.read("state").join(keys, "task_id", "left_anti")._jdf.queryExecution().executedPlan().toString()
+    # One exchange, that of the changed keys: the table is read by its buckets.
+    assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan and "SortMergeJoin" not in plan
+    table.add(changes, "first")
+    table.fold()
+    assert sorted((r.task_id, r.task_status) for r in table.read().collect()) == [(i, "2" if i >= 150 else "1") for i in range(250)]
