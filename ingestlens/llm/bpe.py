@@ -37,7 +37,8 @@ _LETTER, _NUMBER, _SPACE, _OTHER, _END = 1, 2, 3, 4, 5
 def char_classes() -> np.ndarray:
     """The class of every code point."""
     table = np.full(0x110000, _OTHER, np.uint8)
-    every = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
+    codes = np.arange(0x110000, dtype="<u4")
+    every = np.delete(codes, slice(0xD800, 0xE000)).tobytes().decode("utf-32-le")
     for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\p{White_Space}+")):
         for m in regex.finditer(pattern, every):
             table[ord(m[0][0]):ord(m[0][-1]) + 1] = kind

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from importlib import resources
 
 import numpy as np
@@ -14,6 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from ingestlens.llm import bpe, components, langid, licenses, mixing, quality, repeats, sharding, simhash
+from ingestlens.session import checkpoint_dir
 
 # Made-up texts: empty, null, odd characters, long, and repeated.
 ODD_TEXTS = ["", None, " ", "  a", "\n\n b", "don't I've we'll 'sabc ''s ' s", "x 's y'rea\n'd", "\u624b\u673a 12\u00b3 \u2167 a\u00a0b\u3000 c",
@@ -36,6 +38,15 @@ def test_encoding_equals_the_library_and_decodes_back(odd_docs):
     assert found == wanted
 
 
+def test_table_of_character_classes_needs_little_memory():
+    tracemalloc.start()
+    classes = bpe.char_classes()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [classes[ord(c)] for c in "a\u00e91 ."] == [1, 1, 2, 3, 4]
+    assert peak < 32 << 20  # every task makes its own
+
+
 def _fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 3]).encode(), 42) for i in range(max(1, len(words) - 2))] if words else []
@@ -127,6 +138,27 @@ def test_repeated_passages_are_removed_exactly(spark):
     assert repeats.documents_without_repeats(docs.withColumn("n_chars", F.lit(0))).columns == ["doc_id", "text", "id", "n_chars"]
 
 
+def test_large_rows_between_steps_do_not_stay_on_disk(spark):
+    texts = ["".join(random.Random(i).choices("abcdefgh", k=3000)) for i in range(50)]  # made up, nothing repeats
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    root = checkpoint_dir(spark).removeprefix("file:") + "/staged"
+    folders = lambda: set(os.listdir(root)) if os.path.isdir(root) else set()
+    before = folders()
+    spans = repeats.repeated_spans(docs)
+    left = [f"{root}/{folder}" for folder in folders() - before]
+    assert left and all(spark.read.parquet(folder).count() == 0 for folder in left)
+    assert spans.count() == 0
+
+
+def test_texts_without_repeats_come_from_one_python_step(spark):
+    passage = "".join(random.Random(5).choices("abcdefgh", k=130))
+    # Made-up texts: the last byte of the characters before the passage is the same, so it cuts them in two.
+    docs = spark.createDataFrame([(1, "one \u00e9" + passage), (2, "two \u0129" + passage), (3, passage), (4, None)], "doc_id long, text string")
+    found = repeats.documents_without_repeats(docs, 100, 16)
+    assert found._jdf.queryExecution().sparkPlan().toString().count("MapInArrow") == 1
+    assert {r.doc_id: r.text for r in found.collect()} == {1: "one ", 2: "two "}
+
+
 def test_license_templates(spark):
     texts = ["Released UNDER the MIT-License, under the mit license.", "cc by nc nc", "apache license\nversion 2", "apache license version 3",
              "GNU General Public License, version 3", "gnu general public license 3", "gnu general strict license 3", None, "", "under the mit"]
