nightly_state_merges: search the state table once for all nights until a fold

Symptom: every night's merge read the whole current-state table again, only to count what it inserted, updated or ignored.
Evidence: 13 nights over 0.14 GB of tasks and arrivals read 49.5 million rows, 9 times the 5.6 million of the input; the same search ran once per night.
Fix: the accounts of all nights up to the next fold come from one read of the table; a window over each task's nights gives what every batch met. Batches are still merged, written and recorded one by one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1080 -> 1221 s, shuffle 4.77 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 21.52 -> 7.16 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3960 -> 3445 s, shuffle 29.12 -> 28.65 GB, spill 0.00 -> 0.00 GB, read 128.47 -> 42.58 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 983 -> 829 s, shuffle 4.65 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 20.84 -> 6.96 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -14,9 +14,10 @@ run that stopped can simply be repeated.
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestlens.functions.times import ntz
@@ -68,15 +69,15 @@ class ChangeTable:
         small = bounded_broadcast(keys)
         return keys.hint("shuffle_hash") if small is keys else small
 
-    def read(self, keys: DataFrame | None = None, but_batch: str | None = None) -> DataFrame:
+    def read(self, keys: DataFrame | None = None, but_batches: Iterable[str] = ()) -> DataFrame:
         """The row that holds for every key, or for those in ``keys`` only.
 
         Only keys with a change go through a merge; all other rows come
-        straight from the base.  ``but_batch`` leaves the changes of one batch out.
+        straight from the base.  The changes of ``but_batches`` are left out.
         """
-        base, changes = self.wh.read(self.name), self._pending()
-        if changes is not None and but_batch is not None:
-            changes = changes.where(F.col("batch") != but_batch)
+        base, changes, without = self.wh.read(self.name), self._pending(), list(but_batches)
+        if changes is not None and without:
+            changes = changes.where(~F.col("batch").isin(without))
         if keys is not None:
             keys = self._keys(keys)
             base = base.join(keys, self.key, "left_semi")
@@ -139,19 +140,27 @@ def nightly_batches(versions: DataFrame) -> DataFrame:
             .select("batch_date", "versions", "task_id", "_v.*").select("batch_date", "versions", *TASK_COLUMNS))
 
 
-def _account(table: ChangeTable, batch: DataFrame, name: str) -> tuple[int, ...]:
-    """How the table takes a batch: versions, inserted, updated, ignored and the change in open tasks."""
-    stored = (table.read(batch, but_batch=name)
-              .select("task_id", F.struct(F.col(T).alias("t"), F.col("task_status").alias("s")).alias("_old")))
-    new, older = F.col("_old").isNull(), F.col("_old.t") < F.col(T)
+def _accounts(table: ChangeTable, batches: DataFrame, nights: list[date]) -> dict[date, tuple[int, ...]]:
+    """How the table takes the batches of ``nights``, one after the other: versions, inserted, updated,
+    ignored and the change in open tasks.
+
+    The table is read once for all these batches.  What a batch meets of a task is the newest version
+    in the table and in the batches before it, so a window holds one row per night at most.
+    """
+    due = batches.where(F.col("batch_date").isin(nights))
+    version = F.struct(F.col(T).alias("t"), F.col("task_status").alias("s")).alias("_new")
+    stored = table.read(due, but_batches=[night.isoformat() for night in nights]).select("task_id", version)
+    before = Window.partitionBy("task_id").orderBy(F.asc_nulls_first("batch_date")).rowsBetween(Window.unboundedPreceding, -1)
+    met = (due.select("task_id", version, "batch_date", "versions").unionByName(stored, allowMissingColumns=True)
+           .withColumn("_old", F.max("_new").over(before)).where("batch_date IS NOT NULL"))
+    new, newer = F.col("_old").isNull(), F.coalesce(F.col("_old.t") < F.col("_new.t"), F.lit(False))
 
     def is_open(status: str) -> F.Column:
         return F.coalesce(F.col(status).isin(OPEN_STATUSES), F.lit(False)).cast("long")
 
-    opened = F.when(new | older, is_open("task_status") - F.when(older, is_open("_old.s")).otherwise(0)).otherwise(0)
-    return tuple(batch.join(stored, "task_id", "left").agg(
-        F.sum("versions"), F.count_if(new), F.count_if(older), F.count_if(~new & ~F.coalesce(older, F.lit(False))),
-        F.sum(opened)).first())
+    opened = F.when(new | newer, is_open("_new.s") - is_open("_old.s")).otherwise(0)
+    found = met.groupBy("batch_date").agg(F.sum("versions"), F.count_if(new), F.count_if(newer), F.count_if(~new & ~newer), F.sum(opened))
+    return {night: tuple(account) for night, *account in found.collect()}
 
 
 def merge_nightly(wh: Warehouse, tasks: DataFrame, arrivals: DataFrame, first: datetime, table: str = "task_state",
@@ -177,16 +186,17 @@ def merge_nightly(wh: Warehouse, tasks: DataFrame, arrivals: DataFrame, first: d
     else:
         rows, open_tasks = state.read().agg(F.count(F.lit(1)), F.count_if(F.col("task_status").isin(OPEN_STATUSES))).first()
     nights = sorted(r.batch_date for r in batches.select("batch_date").distinct().collect())
-    for i, night in enumerate(nights):
-        if night in done:
-            continue
-        batch, name = batches.where(F.col("batch_date") == F.lit(night)), night.isoformat()
-        versions, inserted, updated, ignored, opened = _account(state, batch, name)
-        state.add(batch.select(*TASK_COLUMNS), name)
-        rows, open_tasks = rows + inserted, open_tasks + opened
-        account = wh.spark.createDataFrame([(versions, inserted, updated, ignored, rows, open_tasks)], ACCOUNT_SCHEMA)
-        wh.write_partition(account, MERGES_TABLE, "batch_date", night)
-        if (i + 1) % fold_every == 0:
+    for start in range(0, len(nights), fold_every):
+        until_fold = nights[start:start + fold_every]
+        due = [night for night in until_fold if night not in done]
+        accounts = _accounts(state, batches, due) if due else {}
+        for night in due:
+            versions, inserted, updated, ignored, opened = accounts[night]
+            state.add(batches.where(F.col("batch_date") == F.lit(night)).select(*TASK_COLUMNS), night.isoformat())
+            rows, open_tasks = rows + inserted, open_tasks + opened
+            account = wh.spark.createDataFrame([(versions, inserted, updated, ignored, rows, open_tasks)], ACCOUNT_SCHEMA)
+            wh.write_partition(account, MERGES_TABLE, "batch_date", night)
+        if len(until_fold) == fold_every and until_fold[-1] in due:
             state.fold()
     return wh.read(MERGES_TABLE).select("batch_date", "versions", "inserted", "updated", "ignored", "table_rows", "open_tasks")
 

@@ -92,6 +92,28 @@ def test_nightly_merges_go_on_after_a_stop(spark, sf0001, wh, monkeypatch):
     assert {r.task_id: r.status_update_time for r in change_table.ChangeTable(wh, "task_state").read().collect()} == newest
 
 
+def test_the_table_is_searched_once_for_all_nights_until_it_is_folded(spark, wh, monkeypatch):
+    nights = [D + 24 * H * n for n in range(4)]
+    brought = [(_task(1, "1", D), 0), (_task(1, "2", D + 2 * H), 1), (_task(2, None, D), 1), (_task(1, "0", D + H), 2), (_task(2, "0", D + 3 * H), 2),
+               (_task(3, "1", D), 2), (_task(3, "2", D + H), 2), (_task(2, None, D + 4 * H), 3)]
+    tasks = spark.createDataFrame([*[task for task, _ in brought] * 2, _task(4, "0", None)], TASKS)
+    loads_seen = spark.createDataFrame([(task[0], task[9], nights[n]) for task, n in brought] * 2,
+                                       "task_id long, status_update_time timestamp_ntz, load_time timestamp_ntz")
+    read, searches = change_table.ChangeTable.read, []
+
+    def counted(self, keys=None, *args, **kwargs):
+        searches.extend([] if keys is None else [keys])
+        return read(self, keys, *args, **kwargs)
+
+    monkeypatch.setattr(change_table.ChangeTable, "read", counted)
+    accounts = change_table.merge_nightly(wh, tasks, loads_seen, nights[1], fold_every=2)
+    assert sorted(map(tuple, accounts.collect())) == [
+        (nights[1].date(), 2, 1, 1, 0, 2, 0), (nights[2].date(), 4, 1, 1, 1, 3, 1), (nights[3].date(), 1, 0, 1, 0, 3, 0)]
+    assert len(searches) == 2
+    held = change_table.ChangeTable(wh, "task_state").read().collect()
+    assert sorted((r.task_id, r.task_status, r.status_update_time) for r in held) == [(1, "2", D + 2 * H), (2, None, D + 4 * H), (3, "2", D + H)]
+
+
 def test_corrections_add_up_to_a_recount_and_are_sent_once(spark, odd, wh):
     tasks, loaded = read_table(spark, odd, "tasks"), read_table(spark, odd, "task_arrivals")
     everything = arrivals.count_corrections(tasks, loaded)
