@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ingestlens.operators import growth, headline, ledger, volume
 from ingestlens.plans import jobs, reports
-from ingestlens.plans.publish import Warehouse, replace_by_keys
+from ingestlens.plans.publish import Warehouse, _touched_buckets, replace_by_keys
 from ingestlens.sources.tables import read_table
 from tests.oracle import assert_same, duck_rows, spark_rows
 
@@ -174,6 +174,28 @@ def test_upsert_keeps_the_tables_bucket_count(spark, wh):
     assert wh.read("keyed").count() == 100 and wh.read("keyed").where("v = 2").count() == 50
 
 
+def test_an_upsert_computes_a_large_batch_once(spark, wh):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            seen.add(len(part))
+            yield part
+
+    rows = spark.range(0, 80_000, 1, 8).withColumn("v", F.lit(1)).mapInPandas(counted, "id long, v int")
+    for times in (1, 2):  # into a new table, then into a stored one
+        wh.upsert_by_key(rows, "counted", "id", lambda old, new: new, buckets=4)
+        assert times * 80_000 <= seen.value <= times * 80_000 + 10_000
+    assert wh.read("counted").count() == 80_000
+
+
+def test_touched_buckets_are_found_whatever_comes_first(spark):
+    bucket = F.when(F.col("id") < 5000, 1).otherwise(F.col("id") % 7).alias("_bucket")
+    assert _touched_buckets(spark.range(0, 6000, 1, 2).select(bucket), 8) == [0, 1, 2, 3, 4, 5, 6]
+    assert _touched_buckets(spark.range(0, 3).select(bucket), 8) == [1]
+    assert _touched_buckets(spark.range(0).select(bucket), 8) == []
+
+
 def test_resumed_launch_reports_nothing_new(spark, sf001, wh):
     assert jobs.type_report(spark, sf001, warehouse=wh).count() > 0
     assert jobs.type_report(spark, sf001, warehouse=wh, resume=True).count() == 0
