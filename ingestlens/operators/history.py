@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ingestlens.functions.times import day_lit, seconds_between
 from ingestlens.operators.arrivals import T, distinct_versions
 from ingestlens.operators.text import LOG_EVENTS_SQL
-from ingestlens.session import bounded_broadcast
+from ingestlens.session import bounded_broadcast, cut_lineage
 
 HELD = ["source_id", "task_status"]
 
@@ -91,17 +91,27 @@ def nearest_updates(events: DataFrame, tasks: DataFrame, sources: DataFrame, hou
     smallest task id.  Time is cut into parts as long as the reach: an event
     sees its own part, the last update of the part before and the first of the
     part after.  Sources are matched by name, ignoring the case of A-Z.
+
+    Events see few parts of few sources, unless they are very many.  Then the
+    other task rows are dropped before any is shuffled.
     """
     def part(t: str) -> Column:
         return F.floor((F.datediff(F.to_date(t), day_lit("1970-01-01")) * 24 + F.hour(t)) / hours)
 
+    events = cut_lineage(events.select("event_time", "level", "source_name", "task_id"))  # lines are parsed once
     asked = events.select(_small_letters("source_name").alias("_name"), part("event_time").alias("_part"),
                           F.col("event_time").alias("_t"), F.lit(True).alias("_asked"),
                           F.struct("event_time", "level", "source_name", F.col("task_id").alias("logged_task_id")).alias("_event"))
     cells = asked.select("_name", F.explode(F.sequence(F.col("_part") - 1, F.col("_part") + 1)).alias("_part")).distinct()
     named = bounded_broadcast(sources.select("source_id", _small_letters("source_name").alias("_name")).distinct())
-    updates = (distinct_versions(tasks, HELD).join(named, "source_id").withColumn("_part", part(T))
-               .join(cells, ["_name", "_part"], "left_semi").groupBy("_name", "_part", F.col(T).alias("_t"))
+    few = bounded_broadcast(cells)
+
+    def seen(rows: DataFrame) -> DataFrame:
+        return rows.join(named, "source_id").withColumn("_part", part(T)).join(few, ["_name", "_part"], "left_semi")
+
+    if few is not cells:
+        tasks = seen(tasks).select(*tasks.columns)
+    updates = (seen(distinct_versions(tasks, HELD)).groupBy("_name", "_part", F.col(T).alias("_t"))
                .agg(F.min(F.struct("task_id", "task_status")).alias("_w"))
                .select("_name", "_part", "_t", F.struct(F.col("_t").alias("t"), "_w.task_id", "_w.task_status").alias("_v")))
     ends = (updates.groupBy("_name", "_part").agg(F.min("_v").alias("first"), F.max("_v").alias("last"))

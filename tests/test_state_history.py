@@ -156,6 +156,23 @@ def test_nearest_update_by_hand(spark):
     assert {r.gap_seconds for r in found if r.task_id == 6} == {3 * 3600.0, -6 * 3600.0}
 
 
+@pytest.mark.parametrize("few", [True, False])
+def test_only_task_rows_that_an_event_can_see_are_shuffled(spark, monkeypatch, few):
+    if not few:  # as with very many events
+        monkeypatch.setattr(history, "bounded_broadcast", lambda rows: rows)
+    rows = [_task(i, "1", D + 24 * H * i, i % 2) for i in range(40)] * 2
+    tasks = spark.createDataFrame([*rows, _task(50, "1", None, 1), _task(51, None, D + H, 1), _task(52, "1", D, 9)], TASKS)
+    sources = spark.createDataFrame([(0, "even"), (1, "odd")], "source_id long, source_name string")
+    events = spark.createDataFrame([(D + 2 * H, "INFO", 1, "odd"), (D + 2 * H, None, None, None), (None, "INFO", 1, "odd"), (D, "INFO", 1, "even")],
+                                   "event_time timestamp_ntz, level string, task_id long, source_name string")
+    taken, distinct_versions = [], history.distinct_versions
+    monkeypatch.setattr(history, "distinct_versions", lambda rows, columns: taken.append(rows) or distinct_versions(rows, columns))
+    found = history.nearest_updates(events, tasks, sources).collect()
+    assert sorted(map(str, ((r.event_time, r.source_name, r.task_id, r.task_status) for r in found))) == sorted(map(str, [
+        (D + 2 * H, "odd", 51, None), (D + 2 * H, None, None, None), (None, "odd", None, None), (D, "even", 0, "1")]))
+    assert sorted(r.task_id for r in taken[0].collect()) == ([0, 0, 51] if few else sorted(r.task_id for r in tasks.collect()))
+
+
 def _arrive(spark, folder, rows):
     part = os.path.join(folder, f"part-{uuid.uuid4().hex[:8]}.parquet")
     spark.createDataFrame(rows, TASKS).toPandas().to_parquet(part, coerce_timestamps="us", index=False)
